@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from termlens import schemas
-from termlens.functions.conversion import parse_as, parse_decimal_comma, parse_number
+from termlens.functions.conversion import parse_decimal_comma, parse_number
 from termlens.functions.numeric import finite
 from termlens.operators.reshape import as_rows
-from termlens.operators.retyping import retype
+from termlens.operators.retyping import retype, with_parsed_values
 
 
 class TypeRepair:
@@ -32,20 +32,20 @@ class TypeRepair:
 
     def report(self) -> DataFrame:
         """One row per column with both types, its ``non_null`` values and the ``bad_values`` among them."""
-        records = []
-        for ordinal, (name, before, after) in enumerate(self.column_types(), start=1):
-            repaired = F.col(name) if before == after else parse_as(F.col(name), self._schema[name].dataType)
-            records.append(
+        widened, parsed = with_parsed_values(self._loose, self._schema)
+        return widened.select(
+            as_rows(
                 {
                     "ordinal": ordinal,
                     "column_name": name,
                     "type_before": before,
                     "type_after": after,
                     "non_null": F.count(name),
-                    "bad_values": F.count(name) - F.count(repaired),
+                    "bad_values": F.count(name) - F.count(parsed.get(name, name)),
                 }
+                for ordinal, (name, before, after) in enumerate(self.column_types(), start=1)
             )
-        return self._loose.select(as_rows(records))
+        )
 
 
 def repaired_mean(loose: DataFrame, column: str = "s_all_avg") -> DataFrame:

@@ -7,7 +7,7 @@ matrix, one entry for every two courses with a common student, is never formed:
 joins with the enrolments. All vectors are DataFrames and only their dot products are collected.
 """
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termlens.enrolments import summarize, valid_grade
@@ -69,21 +69,18 @@ def _with_product(courses: DataFrame, enrolled: DataFrame, penalty: float) -> Da
 
 
 def _solve(courses: DataFrame, enrolled: DataFrame, penalty: float, tolerance: float) -> DataFrame:
-    """Conjugate gradients, preconditioned by the diagonal. A step's dot products ride on its one write."""
+    """Conjugate gradients, preconditioned by the diagonal, with all dot products of a step in one aggregate."""
     residual, direction, product, diagonal = map(F.col, ("residual", "direction", "product", "diagonal"))
+    measures = [
+        F.max(F.abs(residual) / F.col("margin")).alias("error_bound"),
+        F.sum(direction * product).alias("curvature"),
+        F.sum(residual * residual / diagonal).alias("residual_norm"),
+        F.sum(residual * product / diagonal).alias("mixed"),
+        F.sum(product * product / diagonal).alias("product_norm"),
+    ]
     for _ in range(_MAX_STEPS):
-        observation = Observation()
-        courses = stored(
-            _with_product(courses, enrolled, penalty).observe(
-                observation,
-                F.max(F.abs(residual) / F.col("margin")).alias("error_bound"),
-                F.sum(direction * product).alias("curvature"),
-                F.sum(residual * residual / diagonal).alias("residual_norm"),
-                F.sum(residual * product / diagonal).alias("mixed"),
-                F.sum(product * product / diagonal).alias("product_norm"),
-            )
-        )
-        sums = observation.get
+        courses = stored(_with_product(courses, enrolled, penalty))
+        sums = courses.agg(*measures).collect()[0]
         if sums["error_bound"] <= tolerance:
             return courses
 

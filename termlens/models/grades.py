@@ -1,7 +1,7 @@
 """Grades explained and predicted from activity."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -66,17 +66,22 @@ def predict_failures(logs: DataFrame) -> DataFrame:
     """Each held-out enrolment's probability of failing, by logistic regression on its first four weeks."""
     outcomes = summarize(logs).select(*ENROLMENT_KEY, (valid_grade() == codebooks.FAILING).alias("failed"))
     examples = checkpointed(outcomes.where(F.isnotnull("failed")).join(_early_activity(logs), list(ENROLMENT_KEY)))
-    examples = examples.withColumns({"features": array_to_vector("features"), "label": F.col("failed").cast("double")})
-    training, held_out = examples.where(~_held_out()), examples.where(_held_out())
+    training = examples.where(~_held_out()).select(
+        array_to_vector("features").alias("features"), F.col("failed").cast("double").alias("label")
+    )
+    probability = _fit_logistic(training).alias("fail_probability")
+    return examples.where(_held_out()).select(*ENROLMENT_KEY, "failed", "early_events", probability)
+
 
-    failed_share = training.agg(F.avg("label")).first()[0] or 0.0
-    if 0 < failed_share < 1:
-        # The slight penalty keeps the coefficients finite when the outcomes are separable.
-        held_out = LogisticRegression(regParam=1e-3, tol=1e-4).fit(training).transform(held_out)
-        probability = vector_to_array(F.col("probability"))[1]
-    else:
-        probability = F.lit(failed_share)
-    return held_out.select(*ENROLMENT_KEY, "failed", "early_events", probability.alias("fail_probability"))
+def _fit_logistic(training: DataFrame) -> Column:
+    """The fitted probability of label 1, as an expression over an array of ``features``."""
+    share = training.agg(F.avg("label")).first()[0] or 0.0
+    if share in (0.0, 1.0):
+        return F.lit(share)
+    # The slight penalty keeps the coefficients finite when the outcomes are separable.
+    model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(training)
+    terms = [weight * F.col("features")[place] for place, weight in enumerate(model.coefficients.toArray().tolist())]
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
 
 def _early_activity(logs: DataFrame) -> DataFrame:

@@ -11,26 +11,42 @@ one row or followed by a tie-breaker.
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from termlens.sources.scratch import checkpointed
 
 
-def with_tiles(rows: DataFrame, order: Sequence[Column | str], tiles: int, name: str) -> DataFrame:
+def with_tiles(rows: DataFrame, order: Sequence[str], tiles: int, name: str) -> DataFrame:
     """Add ``name``: the row's equal-count tile, 1 to ``tiles``, as ``ntile`` over the whole table gives it.
 
-    Earlier tiles take the remainder. One count per range is collected.
+    The order is ascending with null last, and earlier tiles take the remainder. Only the ``order`` columns
+    are sorted, to find the key at which each tile starts; the rows are labelled where they lie. One count per
+    range and one key per tile are collected.
     """
-    ranged = checkpointed(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
+    rows = checkpointed(rows)
+    ascending = [F.asc_nulls_last(column) for column in order]
+    keys = checkpointed(
+        rows.select(*order)
+        .repartitionByRange(*ascending)
+        .sortWithinPartitions(*ascending)
         .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )
-    ranges = ranged.groupBy("_range").agg(F.min("_serial"), F.count("*")).drop("_range").collect()
-    starts = _tile_starts(sorted(ranges), tiles)
-    tile = sum(((F.col("_serial") >= start).cast("int") for start in starts), F.lit(1))
-    return ranged.withColumn(name, tile).drop("_range", "_serial")
+    ranges = keys.groupBy("_range").agg(F.min("_serial"), F.count("*")).drop("_range").collect()
+    first_keys = keys.where(F.col("_serial").isin(_tile_starts(sorted(ranges), tiles))).select(*order).collect()
+    return rows.withColumn(name, sum((_at_or_after(key).cast("int") for key in first_keys), F.lit(1)))
+
+
+def _at_or_after(key: Row) -> Column:
+    """Whether a row's columns of the same names sort at or after ``key``, with null last."""
+    rest = F.lit(True)
+    for name, value in reversed(key.asDict().items()):
+        column = F.col(name)
+        if value is None:
+            rest = column.isNull() & rest
+        else:
+            rest = column.isNull() | (column > value) | ((column == value) & rest)
+    return rest
 
 
 def _tile_starts(ranges: Sequence[tuple[int, int]], tiles: int) -> list[int]:
@@ -76,5 +92,5 @@ def with_running_totals(
     )
 
 
-def _sum_before(weight: str, window) -> Column:
+def _sum_before(weight: str, window: WindowSpec) -> Column:
     return F.sum(weight).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col(weight)

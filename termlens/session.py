@@ -10,6 +10,11 @@ SETTINGS = {
     # even when that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column expression triples the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Nightly, streaming and iterative jobs repeat their plans; let them share and keep the compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -6,9 +6,10 @@ one task. Line numbers are worked out afterwards from the number of lines in eac
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from termlens.sources.filesystem import absolute
 from termlens.sources.scratch import stored
 
 LINES_PER_PART = 1_000_000
@@ -35,6 +36,12 @@ def _with_origin(text: DataFrame) -> DataFrame:
     )
 
 
+def entry_under(spark: SparkSession, folder: str) -> Column:
+    """The path of the file or subfolder directly under ``folder`` to which a line's ``file`` belongs."""
+    depth = len([segment for segment in absolute(spark, folder).split("/") if segment])
+    return F.regexp_extract("file", f"^(?:[^/]++/++){{{depth}}}[^/]++", 0)
+
+
 def with_position(lines: DataFrame) -> DataFrame:
     """Add ``position``, which counts up within each block. Apply it before any shuffle or filter."""
     return lines.withColumn("position", F.monotonically_increasing_id())

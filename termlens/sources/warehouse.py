@@ -9,7 +9,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from termlens.sources.filesystem import make_folder
+from termlens.sources.filesystem import absolute, make_folder
 from termlens.sources.scratch import scratch_folder
 from termlens.sources.versions import Versions
 
@@ -103,7 +103,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, folder: str, namespace: str = "termlens"):
         self.spark = spark
-        self.folder = folder.rstrip("/")
+        self.folder = absolute(spark, folder)
         self.namespace = namespace
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_identifier(namespace)} LOCATION {_literal(self.folder)}")
 

@@ -1,7 +1,9 @@
 """Building small tables and comparing results."""
 
+import io
 import math
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import date
 from pathlib import Path
 
@@ -97,3 +99,17 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     columns, rows = duckdb_result(sql, data_dir)
     assert result.dtypes == columns, f"got {result.dtypes}, expected {columns}"
     assert_same_rows(result, rows)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The formatted physical plan."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def assert_scalable_plan(rows: DataFrame) -> None:
+    """The plan has no join without keys and sends no row through Python."""
+    plan = plan_of(rows)
+    for operator in ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas", "InArrow"):
+        assert operator not in plan, f"{operator} in\n{plan}"
