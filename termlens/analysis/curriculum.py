@@ -40,6 +40,22 @@ def course_blocks(logs: DataFrame, min_jaccard: float = 0.25) -> DataFrame:
     )
 
 
+def assessment_clashes(logs: DataFrame) -> DataFrame:
+    """For each assessment day, its students and how many of them are assessed in several courses at once."""
+    return (
+        identified(logs)
+        .where(F.isnotnull("date_vatt"))
+        .groupBy("date_vatt", "userid")
+        .agg(F.count_distinct("courseid").alias("assessments"))
+        .groupBy("date_vatt")
+        .agg(
+            F.count("*").alias("students"),
+            F.count_if(F.col("assessments") > 1).alias("clashing_students"),
+            F.max("assessments").alias("most_assessments"),
+        )
+    )
+
+
 def co_teaching(logs: DataFrame, departments: DataFrame) -> DataFrame:
     """Every two department names that share courses, with the number of those courses and of their students.
 

@@ -121,6 +121,13 @@ WITH RECURSIVE links AS (
 SELECT courseid, min(other) AS block_id, count(*) AS block_courses FROM reachable GROUP BY courseid
 """
 
+ASSESSMENT_CLASHES_SQL = f"""
+SELECT date_vatt, count(*) AS students, count(*) FILTER (n > 1) AS clashing_students, max(n) AS most_assessments
+FROM (SELECT date_vatt, userid, count(DISTINCT courseid) AS n FROM user_logs
+      WHERE {IDENTIFIED} AND date_vatt IS NOT NULL GROUP BY ALL)
+GROUP BY date_vatt
+"""
+
 CO_TEACHING_SQL = """
 WITH teaches AS (SELECT DISTINCT courseid, name FROM user_logs JOIN departments ON depart = id)
 SELECT a.name AS name_a, b.name AS name_b, count(DISTINCT a.courseid) AS shared_courses,

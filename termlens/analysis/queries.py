@@ -56,6 +56,11 @@ def course_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     return curriculum.course_blocks(read_logs(spark, data_dir))
 
 
+def assessment_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which students face more than one assessment."""
+    return curriculum.assessment_clashes(read_logs(spark, data_dir))
+
+
 def co_teaching_departments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of departments that teach courses together, and how many courses and students that concerns."""
     return curriculum.co_teaching(read_logs(spark, data_dir), read_departments(spark, data_dir))

@@ -1,6 +1,6 @@
 """What the chart datasets hold, in DuckDB SQL."""
 
-from termlens.duckdb_sql import SMALLEST_NAMES_SQL
+from termlens.duckdb_sql import SMALLEST_NAMES_SQL, hazen_quantile
 
 _GRADE_NAME = """
 CASE namer_level WHEN 2 THEN 'Двоечники' WHEN 3 THEN 'Троечники' WHEN 4 THEN 'Хорошисты' WHEN 5 THEN 'Отличники' END
@@ -79,17 +79,11 @@ MELTED_METRICS_SQL = " UNION ALL ".join(
 
 PLOTTED_VALUES_SQL = f"SELECT * FROM ({MELTED_METRICS_SQL}) WHERE funding IS NOT NULL AND isfinite(value)"
 
-
-def _quantile(p: float) -> str:
-    at = f"least(greatest(n * {p}::DOUBLE + 0.5, 1), n)"
-    below, above = f"sorted[floor({at})::BIGINT]", f"sorted[ceil({at})::BIGINT]"
-    return f"{below} + ({at} - floor({at})) * ({above} - {below})"
-
-
 _FENCED = f"""
 SELECT *, value < q1 - 1.5 * (q3 - q1) - 1e-9 OR value > q3 + 1.5 * (q3 - q1) + 1e-9 AS outlier
 FROM ({PLOTTED_VALUES_SQL})
-JOIN (SELECT funding, metric, n, {_quantile(0.25)} AS q1, {_quantile(0.5)} AS median, {_quantile(0.75)} AS q3
+JOIN (SELECT funding, metric, n,
+             {hazen_quantile(0.25)} AS q1, {hazen_quantile(0.5)} AS median, {hazen_quantile(0.75)} AS q3
       FROM (SELECT funding, metric, count(*) AS n, list(value ORDER BY value) AS sorted
             FROM ({PLOTTED_VALUES_SQL}) GROUP BY ALL)) USING (funding, metric)
 """

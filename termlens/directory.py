@@ -24,8 +24,8 @@ def smallest_names(departments: DataFrame) -> DataFrame:
 
 
 def name_lists(departments: DataFrame) -> DataFrame:
-    """One row per listed code, with its distinct non-null ``names``."""
-    return _entries(departments).groupBy("depart").agg(F.collect_set("name").alias("names"))
+    """One row per listed code, with its distinct non-null ``names`` in order."""
+    return _entries(departments).groupBy("depart").agg(F.sort_array(F.collect_set("name")).alias("names"))
 
 
 def listings(departments: DataFrame) -> DataFrame:

@@ -17,6 +17,13 @@ MESSAGES_SQL = "SELECT DISTINCT * FROM log_feed"
 SMALLEST_NAMES_SQL = "SELECT id, min(name) AS name FROM departments GROUP BY id"
 
 
+def hazen_quantile(p: float) -> str:
+    """Quantile ``p`` of the list ``sorted``, which has ``n`` values."""
+    at = f"least(greatest(n * {p}::DOUBLE + 0.5, 1), n)"
+    below, above = f"sorted[floor({at})::BIGINT]", f"sorted[ceil({at})::BIGINT]"
+    return f"{below} + ({at} - floor({at})) * ({above} - {below})"
+
+
 def latest_rows_sql(logs: str) -> str:
     """The row of each enrolment in the table ``logs`` that gives it its department and grade."""
     return f"""

@@ -24,3 +24,13 @@ LEFT JOIN (SELECT * FROM log_feed
            QUALIFY row_number() OVER (PARTITION BY userid, courseid ORDER BY sent_at DESC, message_id DESC) = 1) f
        ON l.userid = f.userid AND l.courseid = f.courseid
 """
+
+FEED_DAILY_SUMMARY_SQL = f"""
+SELECT sent_at::DATE AS day, count(DISTINCT message_id) AS messages, count(*) - messages AS redeliveries,
+       count(DISTINCT message_id) FILTER (NOT ({IDENTIFIED} AND num_week IS NOT NULL)) AS keyless,
+       count(DISTINCT message_id) FILTER (logged) AS restating, messages - keyless - restating AS new
+FROM (SELECT *, EXISTS (SELECT 1 FROM user_logs l
+                        WHERE l.userid = f.userid AND l.courseid = f.courseid AND l.num_week = f.num_week) AS logged
+      FROM log_feed f)
+GROUP BY day
+"""

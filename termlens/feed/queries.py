@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termlens.feed import merging
+from termlens.feed import merging, summary
 from termlens.sources.tables import read_feed, read_logs
 from termlens.sources.warehouse import Warehouse
 
@@ -26,3 +26,8 @@ def upsert_log_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_grade_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overwrite grade and assessment date throughout the log with the feed's newest values."""
     return merging.correct_grades(_working_copy(spark, data_dir), read_feed(spark, data_dir))
+
+
+def feed_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's messages: how many were redelivered, lack a key, restate a logged week or bring a new one."""
+    return summary.daily_summary(read_logs(spark, data_dir), read_feed(spark, data_dir))

@@ -5,8 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+Label = Column | str | int
 
-def decode(code: Column, codebook: Mapping[int, str | int], default: Column | str | int | None = None) -> Column:
+
+def decode(code: Column, codebook: Mapping[int, Label], default: Label | None = None) -> Column:
     """The label of ``code``; unlisted and null codes get ``default``."""
     (first_code, first_label), *others = codebook.items()
     decoded = F.when(code == first_code, first_label)

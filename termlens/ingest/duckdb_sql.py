@@ -37,6 +37,11 @@ def _any_fails(schema: StructType) -> str:
     return " OR ".join(_fails(f"t.{name}", kind) for name, kind in _types(schema).items())
 
 
+def _bad_columns(types: dict[str, str]) -> str:
+    names = ", ".join(f"CASE WHEN {_fails(f't.{name}', kind)} THEN '{name}' END" for name, kind in types.items())
+    return f"nullif(concat_ws(',', {names}), '')"
+
+
 def _records(lines: str, schema: StructType) -> str:
     fields = ", ".join(
         f"""CASE WHEN starts_with(f[{i}], '"') THEN replace(f[{i}][2:-2], '""', '"') ELSE nullif(f[{i}], '') END"""
@@ -68,15 +73,25 @@ STAGED_LINES_SQL = f"SELECT * EXCLUDE (well_formed) FROM ({_records('log_csv_lin
 
 VALID_LINES_SQL = f"SELECT {_typed_columns(LOGS)} FROM ({STAGED_LINES_SQL}) t WHERE NOT ({_any_fails(LOGS)})"
 
+EXPORT_AUDIT_SQL = f"""
+SELECT file_id, count(*) AS records, count(problem) AS bad_lines,
+       min(line_no) FILTER (problem IS NOT NULL) AS first_bad_line,
+       first(problem ORDER BY line_no) FILTER (problem IS NOT NULL) AS first_problem, bad_lines = 0 AS accepted
+FROM (SELECT file_id, line_no,
+             CASE WHEN trim(line_text, ' ') = '' THEN 'blank line'
+                  WHEN NOT regexp_full_match(line_text, '{_FIELD}(,{_FIELD})*') THEN 'unclosed or misplaced quote'
+                  WHEN NOT well_formed THEN 'wrong field count'
+                  ELSE 'invalid value in ' || {_bad_columns(_types(LOGS))} END AS problem
+      FROM ({_records("log_csv_lines", LOGS)}) t JOIN log_csv_lines USING (file_id, line_no))
+GROUP BY file_id
+"""
+
 CONVERTED_STAGED_LOGS_SQL = f"SELECT {_typed_columns(LOGS)} FROM user_logs_staging t WHERE NOT ({_any_fails(LOGS)})"
 
 _REPAIRS = {name: kind for name, kind in _types(LOGS).items() if kind != _types(LOOSE_LOGS)[name]}
 _REPAIRED = ", ".join(f"{_converted(f't.{name}', kind)} AS {name}" for name, kind in _REPAIRS.items())
-_FAILED = ", ".join(f"CASE WHEN {_fails(f't.{name}', kind)} THEN '{name}' END" for name, kind in _REPAIRS.items())
 
-REPAIRED_LOGS_SQL = f"""
-SELECT * REPLACE ({_REPAIRED}), nullif(concat_ws(',', {_FAILED}), '') AS bad_columns FROM user_logs_loose t
-"""
+REPAIRED_LOGS_SQL = f"SELECT * REPLACE ({_REPAIRED}), {_bad_columns(_REPAIRS)} AS bad_columns FROM user_logs_loose t"
 
 TYPE_REPAIR_REPORT_SQL = " UNION ALL ".join(
     f"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from termlens import schemas
-from termlens.ingest.loading import Load, load_csv, load_staged, stage_lines
+from termlens.ingest.loading import Load, audit_exports, load_csv, load_staged, stage_lines
 from termlens.ingest.repair import TypeRepair, coerce_activity, repaired_mean
 from termlens.sources.csv_files import write_exports
 from termlens.sources.scratch import scratch_folder
@@ -44,6 +44,11 @@ def load_departments(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_archive(spark, data_dir, "department_csv_lines", "departments", schemas.DEPARTMENTS).table
 
 
+def log_export_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which log exports a typed load would refuse and why, without loading anything."""
+    return audit_exports(read_table(spark, data_dir, "log_csv_lines"), schemas.LOGS)
+
+
 def stage_log_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the log exports into text fields, setting malformed lines aside."""
     archive = read_table(spark, data_dir, "log_csv_lines")

@@ -11,7 +11,13 @@ from termlens.functions.csv_fields import line_problem, split_fields
 from termlens.operators.retyping import retype
 from termlens.schemas import MAX_TEXT_LENGTH
 from termlens.sources.csv_files import with_line_numbers, with_position
-from termlens.sources.scratch import persisted
+from termlens.sources.scratch import persisted, stored
+
+
+def without_headers(archive: DataFrame) -> DataFrame:
+    """Archived lines without the first line of each ``file_id``."""
+    headers = stored(archive.groupBy("file_id").agg(F.min("line_no").alias("line_no")))
+    return archive.join(headers, ["file_id", "line_no"], "left_anti")
 
 
 def text_records(lines: DataFrame, schema: StructType) -> DataFrame:

@@ -1,26 +1,31 @@
 """Study patterns: k-means over how students spread their activity across the weeks.
 
+A profile gives each calendar week its share of a student's events; weeks without events are left out of it.
+
 The iteration starts from equal groups of students, from the earliest workers to the latest, and can only
-improve on them. That needs no seed and does not depend on partitioning. MLlib's ``KMeans`` takes no starting
-point, and its own tends to spend clusters on the few students who were active in a single week.
+improve on them. That needs no seed and does not depend on partitioning, whereas MLlib's ``KMeans`` takes no
+starting point and draws its own partition by partition.
 """
 
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termlens.enrolments import has_events
 from termlens.functions.labels import decode
-from termlens.functions.weeks import FIRST_WEEK, LAST_WEEK, calendar_weeks, is_calendar_week
+from termlens.functions.weeks import LAST_WEEK, calendar_weeks, is_calendar_week
 from termlens.operators.ranking import with_tiles
 
-Centres = dict[int, list[float]]
+Profile = dict[int, float]
+Centres = dict[int, Profile]
 
-# Centres are rounded so that the order in which Spark adds shares cannot tip an assignment.
+# Centres are rounded so that the order in which Spark adds shares does not tip an assignment.
 _CENTRE_DIGITS = 12
-_SAME_PROFILE = 1e-10
+_SAME_PROFILE = 1e-7
 
 
-def cluster_profiles(logs: DataFrame, clusters: int = 4, restless_share: float = 0.01) -> DataFrame:
+def cluster_profiles(logs: DataFrame, clusters: int = 4, restless_share: float = 0.02) -> DataFrame:
     """Each active student's ``cluster_no`` and ``distance`` from that cluster's mean profile.
 
     The iteration ends when at most ``restless_share`` of the students are nearer to another cluster's mean.
@@ -30,76 +35,95 @@ def cluster_profiles(logs: DataFrame, clusters: int = 4, restless_share: float =
     means, _ = _cluster_means(students, assignment, assignment)
     while means:
         centres = _with_empty_clusters_refounded(students, means, clusters)
-        reassignment = _nearest(centres)["cluster_no"]
+        reassignment = _nearest(centres)
         next_means, moved_share = _cluster_means(students, reassignment, assignment)
         if len(centres) == len(means) and moved_share <= restless_share:
             break
         assignment, means = reassignment, next_means
 
-    distances = {number: _distance(mean) for number, mean in means.items()}
-    distance = decode(F.col("cluster_no"), distances) if distances else F.lit(None).cast("double")
-    return students.withColumn("cluster_no", assignment).select("userid", "cluster_no", distance.alias("distance"))
+    distances = {number: _distance(means.get(number, {})) for number in range(clusters)}
+    distance = decode(F.col("cluster_no"), distances).alias("distance")
+    return students.withColumn("cluster_no", assignment).select("userid", "cluster_no", distance)
 
 
 def _profiles(logs: DataFrame) -> DataFrame:
-    """Per student, ``profile`` holds each calendar week's share of their events."""
-
-    def share(week: Column) -> Column:
-        return F.coalesce(F.try_element_at("by_week", week), F.lit(0)) / F.col("events")
-
+    shares = F.transform_values("by_week", lambda _, events: events / F.col("total"))
     return (
         logs.where(F.isnotnull("userid") & is_calendar_week(F.col("num_week")) & has_events())
         .groupBy("userid", "num_week")
         .agg(F.sum("s_all").alias("events"))
         .groupBy("userid")
         .agg(
-            F.map_from_entries(F.collect_list(F.struct("num_week", "events"))).alias("by_week"),
+            F.map_from_entries(F.sort_array(F.collect_list(F.struct("num_week", "events")))).alias("by_week"),
             (F.sum(F.col("num_week") * F.col("events")) / F.sum("events")).alias("mean_week"),
-            F.sum("events").alias("events"),
+            F.sum("events").alias("total"),
         )
-        .select("userid", "mean_week", F.transform(calendar_weeks(), share).alias("profile"))
+        .select("userid", "mean_week", shares.alias("profile"))
     )
 
 
-def _distance(centre: list[float]) -> Column:
-    point = F.expr(f"array({', '.join(f'{share!r}D' for share in centre)})")
-    squares = F.zip_with("profile", point, lambda own, other: (own - other) * (own - other))
-    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+def _shares_by_week(centre: Profile) -> Column:
+    """The centre as an array literal indexed by week."""
+    return F.expr("array(" + ", ".join(f"{centre.get(week, 0.0)!r}D" for week in range(LAST_WEEK + 1)) + ")")
+
+
+def _distance(centre: Profile) -> Column:
+    shares = _shares_by_week(centre)
+
+    def add_square(total: Column, week: Column) -> Column:
+        return total + (F.coalesce(F.try_element_at("profile", week), F.lit(0.0)) - shares[week]) ** 2
+
+    return F.sqrt(F.aggregate(calendar_weeks(), F.lit(0.0), add_square))
 
 
 def _nearest(centres: Centres) -> Column:
-    """A struct of the ``distance`` to the nearest centre and its ``cluster_no``."""
-    options = [
-        F.struct(_distance(centre).alias("distance"), F.lit(number).alias("cluster_no"))
-        for number, centre in centres.items()
-    ]
-    return F.array_min(F.array(*options))
+    """The number of the nearest centre.
+
+    A squared distance is |centre|² - 2 centre·profile + |profile|². The last term is the same for all centres,
+    and the middle one needs only the student's active weeks.
+    """
+
+    def option(number: int, centre: Profile) -> Column:
+        shares = _shares_by_week(centre)
+        score = F.aggregate(
+            F.map_entries("profile"),
+            F.lit(sum(share * share for share in centre.values()) / 2),
+            lambda total, entry: total - entry["value"] * shares[entry["key"]],
+        )
+        return F.struct(score.alias("score"), F.lit(number).alias("cluster_no"))
+
+    return F.array_min(F.array(*[option(number, centre) for number, centre in centres.items()]))["cluster_no"]
 
 
 def _cluster_means(students: DataFrame, assignment: Column, previous: Column) -> tuple[Centres, float]:
-    """The mean profile of each non-empty cluster, and the share of students not where ``previous`` had them."""
+    """The mean profile of each non-empty cluster, and the share of students not where ``previous`` had them.
+
+    One row per cluster and week is collected. A student's shares add up to 1, so they count students as well.
+    """
     cells = (
         students.select(assignment.alias("cluster_no"), previous.alias("previous"), "profile")
-        .select("cluster_no", "previous", F.posexplode("profile").alias("slot", "share"))
-        .groupBy("cluster_no", "slot")
-        .agg(
-            F.avg("share").alias("share"),
-            F.count("*").alias("students"),
-            F.count_if(F.col("cluster_no") != F.col("previous")).alias("moved"),
-        )
+        .select("cluster_no", "previous", F.explode("profile").alias("week", "share"))
+        .groupBy("cluster_no", "week")
+        .agg(F.sum("share"), F.sum(F.when(F.col("cluster_no") != F.col("previous"), F.col("share")).otherwise(0)))
         .collect()
     )
-    means = {cell.cluster_no: [0.0] * (LAST_WEEK - FIRST_WEEK + 1) for cell in cells}
-    for cell in cells:
-        means[cell.cluster_no][cell.slot] = round(cell.share, _CENTRE_DIGITS)
-    return means, sum(cell.moved for cell in cells) / max(sum(cell.students for cell in cells), 1)
+    sums = defaultdict(dict)
+    for number, week, share, _ in sorted(cells):
+        sums[number][week] = share
+    sizes = {number: round(sum(shares.values())) for number, shares in sums.items()}
+    means = {
+        number: {week: round(share / sizes[number], _CENTRE_DIGITS) for week, share in shares.items()}
+        for number, shares in sums.items()
+    }
+    return means, round(sum(moved for *_, moved in cells)) / max(sum(sizes.values()), 1)
 
 
 def _with_empty_clusters_refounded(students: DataFrame, means: Centres, clusters: int) -> Centres:
     """Give each empty cluster the profile that lies farthest from all centres, as long as there is one."""
     centres = dict(means)
     for number in sorted(set(range(clusters)) - set(means)):
-        remote = students.withColumn("gap", _nearest(centres)["distance"]).orderBy(F.desc("gap"), "userid").first()
+        gap = F.array_min(F.array(*map(_distance, centres.values())))
+        remote = students.withColumn("gap", gap).orderBy(F.desc("gap"), "userid").first()
         if remote.gap <= _SAME_PROFILE:
             break
         centres[number] = remote.profile

@@ -7,6 +7,7 @@ a set adds only linear work. What needs care is a *hub*, a member of very many s
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termlens.session import shuffle_partitions
 from termlens.sources.scratch import checkpointed
 
 # A member of more sets than this is a hub.
@@ -99,7 +100,7 @@ def _hub_tiles(memberships: DataFrame, strip_sets: int) -> DataFrame:
     )
     # Tiles are small until they are unfolded, so a fixed partition count keeps Spark from merging them.
     tile = ["member", "strip_a", "strip_b"]
-    tasks = int(memberships.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(memberships.sparkSession)
     rows = copies.toDF("member", "strip_a", "strip_b", "sets_a").repartition(tasks, *tile)
     columns = copies.toDF("member", "strip_b", "strip_a", "sets_b").repartition(tasks, *tile)
     return rows.join(columns.hint("merge"), tile).select("sets_a", "sets_b", F.lit(1).alias("weight"))

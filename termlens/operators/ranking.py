@@ -67,10 +67,10 @@ def with_running_totals(
 ) -> DataFrame:
     """For each weight column ``w`` add ``w_before``, its sum over the group's earlier rows, and ``w_total``.
 
-    Weights must not be null. Null is a value like any other in ``by``.
+    Weights must not be null. Null is a value like any other in ``by``; without ``by`` all rows are one group.
     """
     ranged = checkpointed(rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
-    ranged = ranged.withColumn("_group", F.struct(*by))
+    ranged = ranged.withColumn("_group", F.struct(*by) if by else F.lit(0))
 
     group = Window.partitionBy("_group")
     offsets = (

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from termlens import schemas
 from termlens.ingest.loading import load_csv
 from termlens.plans.nightly import run_mart
+from termlens.session import side_by_side
 from termlens.sources.warehouse import Warehouse
 
 
@@ -14,6 +15,9 @@ def deploy(
     warehouse: Warehouse, log_folder: str, directory_folder: str, run_time: datetime, multipart: bool = False
 ) -> DataFrame:
     """Load ``user_logs`` and ``departments`` from CSV, then build the mart from them and return it."""
-    logs = load_csv(warehouse, log_folder, "user_logs", schemas.LOGS, multipart)
-    departments = load_csv(warehouse, directory_folder, "departments", schemas.DEPARTMENTS, multipart)
+    logs, departments = side_by_side(
+        warehouse.spark,
+        lambda: load_csv(warehouse, log_folder, "user_logs", schemas.LOGS, multipart),
+        lambda: load_csv(warehouse, directory_folder, "departments", schemas.DEPARTMENTS, multipart),
+    )
     return run_mart(warehouse, logs.table, departments.table, run_time)

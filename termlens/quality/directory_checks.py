@@ -1,9 +1,13 @@
 """How well the department directory serves the log."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termlens import directory
+from termlens.functions.numeric import sum_or_zero
+
+# Latin capitals, and the Cyrillic ones that look the same.
+_LATIN, _CYRILLIC = "ABCEHKMOPTXY", "АВСЕНКМОРТХУ"
 
 
 def audit_codes(logs: DataFrame, departments: DataFrame) -> DataFrame:
@@ -30,3 +34,41 @@ def audit_codes(logs: DataFrame, departments: DataFrame) -> DataFrame:
         .withColumnRenamed("depart", "department_id")
         .withColumn("status", status)
     )
+
+
+def edition_changes(logs: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
+    """The codes that a new edition of the directory adds, drops or renames, and the log rows that each has."""
+    change = F.when(F.isnull("old"), "added").when(F.isnull("new"), "dropped").otherwise("renamed")
+    return (
+        directory.name_lists(old)
+        .withColumnRenamed("names", "old")
+        .join(directory.name_lists(new).withColumnRenamed("names", "new"), "depart", "full")
+        .where(~F.equal_null("old", "new"))
+        .join(logs.groupBy("depart").count(), "depart", "left")
+        .select(
+            F.col("depart").alias("department_id"),
+            change.alias("change"),
+            F.array_join("old", ", ").alias("old_names"),
+            F.array_join("new", ", ").alias("new_names"),
+            F.coalesce("count", F.lit(0)).alias("log_rows"),
+        )
+    )
+
+
+def lookalike_names(logs: DataFrame, departments: DataFrame) -> DataFrame:
+    """The names that read alike but that reports keep apart, each with the ``usual_name`` that has most log rows.
+
+    Such names differ only in case, spacing, Unicode form or Latin look-alike letters.
+    """
+    spaced = F.trim(F.regexp_replace("name", r"[\h\v]+", " "))
+    alike = Window.partitionBy(F.collate(F.translate(F.upper(spaced), _LATIN, _CYRILLIC), "UNICODE"))
+    return (
+        directory.all_names(departments)
+        .where(F.isnotnull("name"))
+        .join(logs.groupBy("depart").count(), "depart", "left")
+        .groupBy("name")
+        .agg(sum_or_zero("count").alias("log_rows"))
+        .withColumn("usual_name", F.first("name").over(alike.orderBy(F.desc("log_rows"), "name")))
+        .withColumn("spellings", F.count("*").over(alike))
+        .where(F.col("spellings") > 1)
+    )

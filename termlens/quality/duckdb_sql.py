@@ -1,6 +1,7 @@
 """What the quality checks return, in DuckDB SQL."""
 
-from termlens.duckdb_sql import IDENTIFIED
+from termlens.duckdb_sql import IDENTIFIED, hazen_quantile
+from termlens.ingest.duckdb_sql import LOADED_DEPARTMENTS_SQL
 from termlens.schemas import AVERAGES, COUNTERS, EVENT_KINDS, LOGS, WEEK_KEY
 
 _RULES = {
@@ -53,3 +54,56 @@ FROM (SELECT code AS department_id,
              (SELECT count(DISTINCT courseid) FROM user_logs WHERE depart = code) AS courses
       FROM (SELECT depart AS code FROM user_logs UNION SELECT id FROM departments) WHERE code IS NOT NULL)
 """
+
+_NAME_LISTS = """
+SELECT id, coalesce(string_agg(DISTINCT name, ', ' ORDER BY name), '') AS names, count(DISTINCT name) AS n
+FROM {} WHERE id IS NOT NULL GROUP BY id
+"""
+
+DIRECTORY_CHANGES_SQL = f"""
+SELECT coalesce(o.id, n.id) AS department_id,
+       CASE WHEN o.id IS NULL THEN 'added' WHEN n.id IS NULL THEN 'dropped' ELSE 'renamed' END AS change,
+       o.names AS old_names, n.names AS new_names,
+       (SELECT count(*) FROM user_logs WHERE depart = coalesce(o.id, n.id)) AS log_rows
+FROM ({_NAME_LISTS.format("departments")}) o
+FULL JOIN ({_NAME_LISTS.format(f"({LOADED_DEPARTMENTS_SQL})")}) n ON o.id = n.id
+WHERE o.names IS DISTINCT FROM n.names OR o.n <> n.n
+"""
+
+LOOKALIKE_DEPARTMENT_NAMES_SQL = r"""
+SELECT name, log_rows, first_value(name) OVER (alike ORDER BY log_rows DESC, name) AS usual_name,
+       count(*) OVER alike AS spellings
+FROM (SELECT name, count(depart) AS log_rows
+      FROM (SELECT DISTINCT * FROM departments WHERE id IS NOT NULL AND name IS NOT NULL)
+      LEFT JOIN user_logs ON depart = id GROUP BY name)
+WINDOW alike AS (PARTITION BY nfc_normalize(translate(upper(trim(regexp_replace(name, '[\s\pZ]+', ' ', 'g'))),
+                                                      'ABCEHKMOPTXY', 'АВСЕНКМОРТХУ')))
+QUALIFY spellings > 1
+"""
+
+PORTAL_AVERAGE_AUDIT_SQL = f"""
+WITH single AS (
+    SELECT * FROM user_logs WHERE {IDENTIFIED} AND num_week BETWEEN 1 AND 53
+    QUALIFY count(*) OVER (PARTITION BY userid, courseid, num_week) = 1
+)
+""" + " UNION ALL ".join(
+    f"""
+    SELECT '{average}' AS metric, count(*) AS checked_weeks,
+           count(*) FILTER (w.{average} NOT BETWEEN least(w.{counter}, b.{average}) - 1e-4
+                                               AND greatest(w.{counter}, b.{average}) + 1e-4) AS contradicted_weeks
+    FROM single w JOIN single b ON w.userid = b.userid AND w.courseid = b.courseid AND w.num_week = b.num_week + 1
+    WHERE w.{counter} IS NOT NULL AND isfinite(w.{average}) AND isfinite(b.{average})
+    """
+    for counter, average in zip(COUNTERS, AVERAGES)
+)
+
+UNUSUALLY_ACTIVE_STUDENTS_SQL = f"""
+WITH students AS (
+    SELECT userid, sum(s_all)::BIGINT AS total_events, avg(s_all) AS avg_events
+    FROM user_logs WHERE userid IS NOT NULL AND s_all IS NOT NULL GROUP BY userid
+), box AS (
+    SELECT {hazen_quantile(0.25)} AS q1, {hazen_quantile(0.75)} AS q3
+    FROM (SELECT count(*) AS n, list(avg_events ORDER BY avg_events) AS sorted FROM students)
+)
+SELECT * FROM (SELECT *, (SELECT q3 + 3 * (q3 - q1) FROM box) AS fence FROM students) WHERE avg_events > fence
+"""

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from termlens.ingest.queries import load_departments
 from termlens.operators.keys import key_violations
-from termlens.quality import directory_checks, log_checks
+from termlens.quality import anomalies, directory_checks, log_checks
 from termlens.schemas import WEEK_KEY
 from termlens.sources.tables import read_departments, read_logs
 
@@ -31,3 +32,24 @@ def missing_log_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
 def department_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log's department codes reconciled with the directory."""
     return directory_checks.audit_codes(read_logs(spark, data_dir), read_departments(spark, data_dir))
+
+
+def directory_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What loading the directory's later edition would add, drop and rename, and how many log rows that concerns."""
+    editions = read_departments(spark, data_dir), load_departments(spark, data_dir)
+    return directory_checks.edition_changes(read_logs(spark, data_dir), *editions)
+
+
+def lookalike_department_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Department names that read alike but split one department's figures in the reports."""
+    return directory_checks.lookalike_names(read_logs(spark, data_dir), read_departments(spark, data_dir))
+
+
+def portal_average_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the portal's own running averages, on which the box plot rests, contradict the counters."""
+    return anomalies.audit_portal_averages(read_logs(spark, data_dir))
+
+
+def unusually_active_students(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Students far more active than the rest, who may be scripted accounts."""
+    return anomalies.unusually_active_students(read_logs(spark, data_dir))

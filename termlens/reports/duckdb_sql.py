@@ -34,6 +34,8 @@ GROUP BY category, name
 QUALIFY row_number() OVER (PARTITION BY category ORDER BY students DESC, name NULLS LAST) = 1
 """
 
+TOP_DEPARTMENT_FOR_GRADE_SQL = f"SELECT name, students FROM ({GRADE_LEADERS_SQL}) WHERE category = 'Двоечники'"
+
 STUDENTS_PER_GRADE_SQL = "SELECT namer_level AS grade, count(DISTINCT userid) AS students FROM user_logs GROUP BY ALL"
 
 MOST_ACTIVE_STUDENT_SQL = """

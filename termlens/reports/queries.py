@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from termlens.codebooks import FAILING
 from termlens.reports import activity, teaching
 from termlens.sources.tables import read_departments, read_logs
 
@@ -41,6 +42,12 @@ def grade_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     return teaching.grade_leaders(read_logs(spark, data_dir), read_departments(spark, data_dir))
 
 
+def top_department_for_grade(spark: SparkSession, data_dir: str, grade: int = FAILING) -> DataFrame:
+    """The department with the most students of one grade, by default the failing one."""
+    leaders = teaching.grade_leaders(read_logs(spark, data_dir), read_departments(spark, data_dir), [grade])
+    return leaders.drop("category")
+
+
 def students_per_grade(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many students received each grade."""
     return activity.students_per_grade(read_logs(spark, data_dir))

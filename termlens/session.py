@@ -1,7 +1,9 @@
-"""A Spark session for the command line. The library itself runs in any session."""
+"""Starting and using a Spark session. The library runs in any session; `SETTINGS` only make it faster."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -22,3 +24,18 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or join a session. Without ``master`` the choice is left to ``spark-submit``."""
     builder = SparkSession.builder.appName("termlens").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, for shuffles whose partitions Spark should not merge."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def side_by_side(spark: SparkSession, *steps: Callable) -> list:
+    """Run independent steps at once, so that one's stragglers do not idle the cluster, and return their results.
+
+    All steps end before the first failure is raised.
+    """
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from termlens.session import shuffle_partitions
 from termlens.sources.filesystem import absolute
 from termlens.sources.scratch import stored
 
@@ -85,7 +86,7 @@ def write_exports(
     )
     (
         lines.unionByName(repeated_headers, allowMissingColumns=True)
-        .repartition(int(archive.sparkSession.conf.get("spark.sql.shuffle.partitions")), "file_id", "part")
+        .repartition(shuffle_partitions(archive.sparkSession), "file_id", "part")
         .sortWithinPartitions("file_id", "part", F.asc_nulls_first("line_no"))
         .select("file_id", "part", "line_text")
         .write.partitionBy("file_id", "part")

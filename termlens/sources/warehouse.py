@@ -3,12 +3,12 @@
 import re
 import uuid
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from termlens.session import side_by_side
 from termlens.sources.filesystem import absolute, make_folder
 from termlens.sources.scratch import scratch_folder
 from termlens.sources.versions import Versions
@@ -125,11 +125,10 @@ class Warehouse:
 
     def publish_all(self, contents: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several tables. They are written side by side, and none changes until all are written."""
-        tables = {name: self.table(name, rows.schema) for name, rows in contents.items()}
-        with ThreadPoolExecutor() as pool:
-            writes = {
-                name: pool.submit(inheritable_thread_target(self.spark)(table.write_draft), contents[name])
-                for name, table in tables.items()
-            }
-        drafts = {name: write.result() for name, write in writes.items()}
-        return {name: tables[name].commit(draft) for name, draft in drafts.items()}
+
+        def write(name: str) -> tuple[Table, str]:
+            table = self.table(name, contents[name].schema)
+            return table, table.write_draft(contents[name])
+
+        written = side_by_side(self.spark, *[partial(write, name) for name in contents])
+        return {name: table.commit(draft) for name, (table, draft) in zip(contents, written)}

@@ -40,7 +40,9 @@ DEPARTMENTS = [
     (8, "Бета "),
     (-1, "\U0001d400"),
     (BIGINT_MAX, "Ａ"),
-    (50, "Без курсов"),
+    (50, "Ёмкость"),
+    (51, "Е\u0308мкость"),
+    (52, "БETA"),
     (None, "Без кода"),
 ]
 
