@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from termlens import directory
 from termlens.enrolments import identified
+from termlens.functions.numeric import single_bit
 from termlens.operators.components import component_roots
 from termlens.operators.overlap import set_overlaps, similar_sets
 from termlens.schemas import ENROLMENT_KEY
@@ -106,10 +107,12 @@ def co_teaching(logs: DataFrame, departments: DataFrame) -> DataFrame:
 
 def _bits_above(numbers: str, floor: Column) -> Column:
     """The ``numbers`` greater than ``floor`` as a bit set: an array of 64-bit words."""
-    empty, one = F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
+
+    def with_bit(word: Column, number: Column) -> Column:
+        return word.bitwiseOR(single_bit(number % _WORD_BITS))
 
     def word_at(index: Column) -> Column:
         held = F.filter(numbers, lambda number: (number > floor) & (F.floor(number / _WORD_BITS) == index))
-        return F.aggregate(held, empty, lambda word, n: word.bitwiseOR(F.call_function("shiftleft", one, n % _WORD_BITS)))
+        return F.aggregate(held, F.lit(0).cast("bigint"), with_bit)
 
     return F.transform(F.sequence(F.lit(0), F.floor(F.array_max(numbers) / _WORD_BITS)), word_at)

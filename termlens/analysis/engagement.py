@@ -70,6 +70,7 @@ def enrolment_history(logs: DataFrame) -> DataFrame:
     A week with conflicting rows takes their greatest state. Weeks without rows do not end a period.
     """
     enrolment = Window.partitionBy(*ENROLMENT_KEY).orderBy("num_week")
+    all_weeks = enrolment.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     weekly = (
         identified(logs)
         .where(F.isnotnull("num_week"))
@@ -80,7 +81,7 @@ def enrolment_history(logs: DataFrame) -> DataFrame:
         {
             "unchanged": F.col("state").eqNullSafe(F.lag("state").over(enrolment)),
             "week_before": F.lag("num_week").over(enrolment),
-            "last_week": F.max("num_week").over(enrolment.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+            "last_week": F.max("num_week").over(all_weeks),
         }
     ).where(~F.col("unchanged"))
     ended_in = F.lead("week_before").over(enrolment)
@@ -98,8 +99,9 @@ def inactivity_streaks(logs: DataFrame) -> DataFrame:
     """Each enrolment's idle weeks, their runs, and the longest run; a week without rows ends a run."""
     week, idle = F.col("num_week"), F.col("idle")
 
-    def longest_first(run):
-        return F.struct((run["from_week"] - run["to_week"] - 1).alias("negated_length"), run["from_week"].alias("start"))
+    def longest_first(run: Column) -> Column:
+        start = run["from_week"]
+        return F.struct((start - run["to_week"] - 1).alias("negated_length"), start.alias("start"))
 
     return (
         calendar_rows(logs)

@@ -10,7 +10,10 @@ LOG_COLUMNS = ", ".join(LOGS.names)
 
 IDENTIFIED = "userid IS NOT NULL AND courseid IS NOT NULL"
 
-LATEST_FIRST = ", ".join(f"{name} DESC NULLS FIRST" for name in ("num_week", "depart", "num_sem", "kurs", "namer_level"))
+LATEST_FIRST = """
+num_week DESC NULLS FIRST, depart DESC NULLS FIRST, num_sem DESC NULLS FIRST, kurs DESC NULLS FIRST,
+namer_level DESC NULLS FIRST
+"""
 
 MESSAGES_SQL = "SELECT DISTINCT * FROM log_feed"
 

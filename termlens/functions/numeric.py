@@ -30,6 +30,11 @@ def at_least_zero(value: Column | str) -> Column:
     return F.greatest(value, F.lit(0))
 
 
+def single_bit(position: Column) -> Column:
+    """The bigint in which only the bit at ``position`` is set."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), position)
+
+
 def log_count(count: Column | str) -> Column:
     """ln(1 + count), with null and negative counts as 0. It tames the long tail of event counts."""
     return F.log1p(at_least_zero(count))

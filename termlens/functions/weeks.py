@@ -10,6 +10,8 @@ distinct other numbers.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from termlens.functions.numeric import single_bit
+
 FIRST_WEEK, LAST_WEEK = 1, 53
 _ALL_WEEKS = (1 << (LAST_WEEK + 1)) - (1 << FIRST_WEEK)
 
@@ -27,8 +29,7 @@ def calendar_weeks() -> Column:
 def week_mask(week: Column, where: Column | None = None) -> Column:
     """Aggregate: the mask of the calendar weeks of the group's rows, or of those that meet ``where``."""
     counts = is_calendar_week(week) if where is None else is_calendar_week(week) & where
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), week)
-    return F.bit_or(F.when(counts, bit).otherwise(0))
+    return F.bit_or(F.when(counts, single_bit(week)).otherwise(0))
 
 
 def other_weeks(mask: Column) -> Column:

@@ -67,6 +67,7 @@ STAGED_LOGS = as_text(LOGS)
 FEED = StructType([*_schema(message_id=LongType(), sent_at=TimestampNTZType()), *LOGS])
 DEPARTMENTS = _schema(id=LongType(), name=StringType())
 CSV_LINES = _schema(file_id=LongType(), line_no=IntegerType(), line_text=StringType())
+BAD_LINES = _schema(file=StringType(), line_no=LongType(), line_text=StringType(), problem=StringType())
 
 MART = _schema(
     student_id=LongType(),

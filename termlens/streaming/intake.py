@@ -2,21 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from termlens.feed.merging import distinct_messages
 from termlens.ingest.records import file_records
-from termlens.schemas import LOGS
+from termlens.schemas import BAD_LINES, LOGS
 from termlens.sources.csv_files import stream_lines
 from termlens.streaming.job import StreamJob
 from termlens.streaming.sinks import AppendSink
 
-_BAD_LINES = StructType().add("file", "string").add("line_no", "long").add("line_text", "string").add("problem", "string")
-
 
 def line_quarantine(spark: SparkSession, folder: str) -> AppendSink:
     """The bad lines that `ingest_csv` has met, with their file, number and problem."""
-    return AppendSink(spark, f"{folder}/quarantine", _BAD_LINES)
+    return AppendSink(spark, f"{folder}/quarantine", BAD_LINES)
 
 
 def ingest_csv(spark: SparkSession, landing_folder: str, folder: str, files_per_batch: int = 1000) -> StreamJob:

@@ -65,10 +65,8 @@ def awkward_tables(seed: int) -> dict[str, list]:
     logs = _logs(random, pairs, weeks=range(6, 22))
     newcomers = [(student, random.choice(_COURSES)) for student in range(30, 50)]
     staged = [_spelt(random, row, spoil=0.01) for row in random.sample(logs, 200)]
-    loose = [
-        {field.name: (text if field.dataType.typeName() == "string" else row)[field.name] for field in schemas.LOOSE_LOGS}
-        for row, text in zip(logs, staged)
-    ]
+    left_as_text = [field.name for field in schemas.LOOSE_LOGS if field.dataType.typeName() == "string"]
+    loose = [row | {name: text[name] for name in left_as_text} for row, text in zip(logs, staged)]
     return {
         "user_logs": logs,
         "log_feed": _messages(random, _logs(random, pairs[::2] + pairs[-4:] + newcomers, weeks=range(19, 25))),

@@ -43,5 +43,6 @@ def test_deploy_then_merge_the_feed_then_refresh(spark, tmp_path):
     main(["deploy", str(tmp_path / "logs"), str(tmp_path / "directory"), "--run-time", "2024-06-30T02:00", *warehouse])
     main(["merge-feed", "upsert", feed, *warehouse])
     main(["mart", *warehouse])
-    mart = spark.table("portal.student_performance").select("department_name", "final_grade", "total_events", "last_update")
-    assert_same_rows(mart, [("Beta", 4, 8, datetime(2024, 6, 30, 2))])
+    mart = spark.table("portal.student_performance")
+    shown = mart.select("department_name", "final_grade", "total_events", "last_update")
+    assert_same_rows(shown, [("Beta", 4, 8, datetime(2024, 6, 30, 2))])

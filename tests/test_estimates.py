@@ -96,10 +96,8 @@ def test_bounds_hold_with_far_more_values_than_the_sketches_keep(spark):
 
 
 def test_stratified_sample_has_exact_sizes_in_any_row_order(spark, data_dir):
-    population = duckdb_rows(
-        f"SELECT userid, courseid, final_grade, count(*) OVER (PARTITION BY final_grade), s_all FROM ({ENROLMENTS_SQL})",
-        data_dir,
-    )
+    columns = "userid, courseid, final_grade, count(*) OVER (PARTITION BY final_grade), s_all"
+    population = duckdb_rows(f"SELECT {columns} FROM ({ENROLMENTS_SQL})", data_dir)
     drawn = [tuple(row) for row in queries.sample_enrolments_by_grade(spark, data_dir).collect()]
     assert len(set(drawn)) == len(drawn) and set(drawn) <= set(population)
     assert Counter(row[2] for row in drawn) == {row[2]: math.ceil(row[3] / 10) for row in population}

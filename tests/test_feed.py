@@ -15,7 +15,8 @@ STORED = [(1, 6, 5, 4), (1, 6, 5, 4), (2, 6, 7, 4), (None, 6, 1, 4)]
 @pytest.fixture
 def feed(spark, warehouse):
     """Stores a log in the warehouse, and restates week 6, adds week 7 twice over and withdraws the grade."""
-    warehouse.publish(merging.LOG_TABLE, frame(spark, [log_row(student, 10, week, n) for student, week, n, _ in STORED]))
+    logs = [log_row(student, 10, week, events) for student, week, events, _ in STORED]
+    warehouse.publish(merging.LOG_TABLE, frame(spark, logs))
     messages = [
         {"message_id": number, "sent_at": datetime(2024, 7, day), **log_row(student, 10, week, n, namer_level=grade)}
         for number, day, student, week, n, grade in [

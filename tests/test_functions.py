@@ -110,8 +110,8 @@ def test_decimal_ratio_rounds_half_away_from_zero(spark):
 def test_runs_of_weeks(spark):
     random = Random(0)
     chosen = [[1], [53], list(range(1, 54))] + [random.sample(range(1, 54), random.randint(1, 50)) for _ in range(40)]
-    rows = frame(spark, [(key, week) for key, some in enumerate(chosen) for week in [*some, 0, 65, None]], "k int, w int")
-    masks = rows.groupBy("k").agg(weeks.week_mask(F.col("w")).alias("mask"))
+    rows = [(key, week) for key, some in enumerate(chosen) for week in [*some, 0, 65, None]]
+    masks = frame(spark, rows, "k int, w int").groupBy("k").agg(weeks.week_mask(F.col("w")).alias("mask"))
     for key, runs, count in masks.select("k", weeks.runs(F.col("mask")), weeks.run_count(F.col("mask"))).collect():
         some = sorted(chosen[key])
         starts = [week for week in some if week - 1 not in some]

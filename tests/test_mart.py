@@ -20,8 +20,8 @@ FIRST_NIGHT, NEXT_NIGHT = datetime(2024, 3, 31, 2, 30), datetime(2024, 4, 1, 2,
 
 
 def run(warehouse, logs, run_time, **options):
-    spark = warehouse.spark
-    return nightly.run_mart(warehouse, frame(spark, logs), frame(spark, golden.DEPARTMENTS, DEPARTMENTS), run_time, **options)
+    departments = frame(warehouse.spark, golden.DEPARTMENTS, DEPARTMENTS)
+    return nightly.run_mart(warehouse, frame(warehouse.spark, logs), departments, run_time, **options)
 
 
 @pytest.fixture(scope="module")

@@ -95,6 +95,7 @@ def test_similar_sets_are_exact_despite_hubs(spark, sets, threshold):
 
 def test_components_of_a_chain_a_star_and_a_clique(spark):
     chain, star, clique = Random(4).sample(range(-60, 60), 120), range(200, 260), range(300, 306)
-    edges = [*itertools.pairwise(chain), *[(259, leaf) for leaf in star], *itertools.permutations(clique, 2), (999, 999)]
+    edges = [*itertools.pairwise(chain), *[(259, leaf) for leaf in star], *itertools.permutations(clique, 2)]
+    edges.append((999, 999))
     expected = [(node, min(nodes)) for nodes in (chain, star, clique) for node in nodes if node != min(nodes)]
     assert_same_rows(component_roots(frame(spark, edges, "a long, b long"), "a", "b"), expected)

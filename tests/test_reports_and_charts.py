@@ -36,7 +36,7 @@ def test_answers_worked_out_by_hand(spark, tmp_path, query):
 
 
 def test_a_null_group_can_win_but_has_no_details(spark):
-    logs = frame(spark, [log_row(None, None, None, 9, depart=1), log_row(None, None, None, 9, depart=2), log_row(1, 1, 1)])
+    logs = frame(spark, [log_row(None, None, None, 9, depart=code) for code in (1, 2)] + [log_row(1, 1, 1)])
     departments = frame(spark, golden.DEPARTMENTS, DEPARTMENTS)
     assert_same_rows(activity.most_active_student(logs), [(None, 18, None)])
     assert_same_rows(activity.peak_week_by_funding(logs), [])
@@ -57,7 +57,8 @@ def test_box_with_one_outlier(spark):
 
 def test_co_teaching_among_more_departments_than_a_word_has_bits(spark):
     names = {code: f"D{code:03d}" for code in range(140)}
-    rows = [log_row(code % 3, 1, 6, depart=code) for code in names] + [log_row(7, 2, 6, depart=code) for code in (5, 127)]
+    rows = [log_row(code % 3, 1, 6, depart=code) for code in names]
+    rows += [log_row(7, 2, 6, depart=code) for code in (5, 127)]
     expected = [
         (names[a], names[b], *((2, 4) if (a, b) == (5, 127) else (1, 3))) for a in names for b in names if a < b
     ]

@@ -75,7 +75,8 @@ def test_feed_is_stored_once_across_a_restart(spark, tmp_path):
     feed.deliver(first, first, twin)
     intake.store_feed(feed.stream(), str(tmp_path)).catch_up(2)
     feed.deliver(first, late)
-    assert_same_rows(intake.store_feed(feed.stream(), str(tmp_path)).catch_up(), frame(spark, [first, twin, late], FEED))
+    table = intake.store_feed(feed.stream(), str(tmp_path)).catch_up()
+    assert_same_rows(table, frame(spark, [first, twin, late], FEED))
 
 
 def test_weekly_report_counts_a_repeated_batch_once(spark, tmp_path, crash):
