@@ -16,7 +16,7 @@ from termlens.feed import merging
 from termlens.ingest.loading import load_csv
 from termlens.named_queries import named_queries
 from termlens.plans.deployment import deploy
-from termlens.plans.nightly import run_mart
+from termlens.plans.nightly import backfill_mart, run_mart
 from termlens.plans.publishing import publish_chart_datasets, publish_reports
 from termlens.schemas import FEED, LOGS, WEEK_KEY
 from termlens.session import build_session
@@ -24,6 +24,7 @@ from termlens.sources.jdbc import Database, fetch_table
 from termlens.sources.tables import SCHEMAS
 from termlens.sources.warehouse import Warehouse
 from termlens.streaming import intake, live
+from termlens.streaming.job import MAX_FILES_PER_BATCH
 
 _MERGES = {"insert": merging.insert_new_weeks, "upsert": merging.upsert_weeks, "grades": merging.correct_grades}
 _STREAMS = ("csv", "feed", "weekly-activity", "inactivity-alerts", "department-hours", "mart-totals")
@@ -38,7 +39,10 @@ def _source(spark: SparkSession, args: Namespace, table: str) -> DataFrame:
     path = getattr(args, table)
     if path:
         return spark.read.schema(SCHEMAS[table]).parquet(path)
-    return _warehouse(spark, args).table(table, SCHEMAS[table]).read()
+    warehouse = _warehouse(spark, args)
+    if not warehouse.holds(table):
+        raise SystemExit(f"{args.warehouse} has no table {table}; load it first or give its path")
+    return warehouse.table(table, SCHEMAS[table]).read()
 
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -77,6 +81,12 @@ def _mart(spark: SparkSession, args: Namespace) -> DataFrame:
     return run_mart(_warehouse(spark, args), logs, _source(spark, args, "departments"), args.run_time, args.rebuild)
 
 
+def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Make up for missed mart runs, each seeing only the messages sent before its time."""
+    logs, feed, departments = (_source(spark, args, table) for table in ("user_logs", "log_feed", "departments"))
+    return backfill_mart(_warehouse(spark, args), logs, feed, departments, args.run_times)
+
+
 def _deploy(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load the log and the directory from CSV, then build the mart."""
     return deploy(_warehouse(spark, args), args.log_folder, args.directory_folder, args.run_time, args.multipart)
@@ -111,6 +121,12 @@ def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
     return job.read()
 
 
+def _obsolete(spark: SparkSession, args: Namespace) -> None:
+    """Print the folders of superseded and abandoned table versions. Nothing is removed."""
+    for folder in _warehouse(spark, args).obsolete_folders(args.keep):
+        print(folder)
+
+
 def _setting(text: str) -> tuple[str, str]:
     key, equals, value = text.partition("=")
     if not equals:
@@ -168,6 +184,9 @@ def build_parser() -> ArgumentParser:
     add = command("mart", _mart, warehouse, sources, timed)
     add("--feed", dest="log_feed", help="Parquet feed to add to the log")
     add("--rebuild", action="store_true", help="ignore the stored mart")
+    add = command("backfill", _backfill, warehouse, sources)
+    add("log_feed", help="Parquet feed")
+    add("run_times", nargs="+", type=datetime.fromisoformat, metavar="run_time")
     add = command("deploy", _deploy, warehouse, exports, timed)
     add("log_folder")
     add("directory_folder")
@@ -177,7 +196,9 @@ def build_parser() -> ArgumentParser:
     add("job", choices=_STREAMS)
     add("landing", help="folder in which CSV or Parquet files land")
     add("--every", metavar="INTERVAL", help="such as '1 minute'; by default stop once caught up")
-    add("--files-per-batch", type=int, default=1000)
+    add("--files-per-batch", type=int, default=MAX_FILES_PER_BATCH)
+    add = command("obsolete", _obsolete, warehouse)
+    add("--keep", type=int, default=2, metavar="VERSIONS", help="how many of each table's versions to keep")
     return parser
 
 
@@ -192,6 +213,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("termlens").setLevel(logging.INFO)
     result = args.run(build_session(args.master, dict(args.conf)), args)
+    if result is None:
+        return
     if args.output:
         result.write.parquet(args.output)
     else:

@@ -41,6 +41,6 @@ def key_violations(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def require_key(rows: DataFrame, keys: Sequence[str]) -> None:
     """Raise `KeyViolation` unless ``keys`` are unique and never null. Only the key columns are read."""
-    broken = rows.groupBy(*keys).count().where((F.col("count") > 1) | any_null(keys)).first()
+    broken = rows.groupBy(*keys).count().where((F.col("count") > 1) | any_null(keys)).orderBy(*keys).first()
     if broken:
         raise KeyViolation(f"repeated or incomplete key: {broken.asDict()}")

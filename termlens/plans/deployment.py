@@ -14,10 +14,13 @@ from termlens.sources.warehouse import Warehouse
 def deploy(
     warehouse: Warehouse, log_folder: str, directory_folder: str, run_time: datetime, multipart: bool = False
 ) -> DataFrame:
-    """Load ``user_logs`` and ``departments`` from CSV, then build the mart from them and return it."""
+    """Load ``user_logs`` and ``departments`` from CSV, then build the mart from them and return it.
+
+    All three tables are replaced, so a run that failed halfway can be repeated.
+    """
     logs, departments = side_by_side(
         warehouse.spark,
-        lambda: load_csv(warehouse, log_folder, "user_logs", schemas.LOGS, multipart),
-        lambda: load_csv(warehouse, directory_folder, "departments", schemas.DEPARTMENTS, multipart),
+        lambda: load_csv(warehouse, log_folder, "user_logs", schemas.LOGS, multipart, replace=True),
+        lambda: load_csv(warehouse, directory_folder, "departments", schemas.DEPARTMENTS, multipart, replace=True),
     )
-    return run_mart(warehouse, logs.table, departments.table, run_time)
+    return run_mart(warehouse, logs.table, departments.table, run_time, rebuild=True)

@@ -5,12 +5,19 @@ it. Nothing is renamed, overwritten or deleted, so the scheme is safe on object
 leaves behind is never read, and a reader keeps its files while newer versions appear.
 """
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
 from termlens.sources.filesystem import list_names, touch
 
+_FOLDER_NAME = re.compile(r"[0-9]{10}-[0-9a-f]{32}")
+
+
+def _number(name: str) -> int:
+    return int(name.partition("-")[0])
+
 
 class Versions:
     """The numbered versions under one root folder. There must be one writer at a time."""
@@ -23,7 +30,15 @@ class Versions:
     def committed(self) -> dict[int, str]:
         """The folder of each finished version, in order. A number written twice counts once."""
         names = list_names(self._spark, self._markers)
-        return {int(name.partition("-")[0]): f"{self._root}/{name}" for name in names}
+        return {_number(name): f"{self._root}/{name}" for name in names}
+
+    def obsolete(self, keep: int) -> list[str]:
+        """The folders, finished or not, that are older than the newest ``keep`` finished versions."""
+        if keep < 1:
+            raise ValueError("the current version must be kept")
+        oldest_kept = min(list(self.committed())[-keep:], default=0)
+        names = [name for name in list_names(self._spark, self._root) if _FOLDER_NAME.fullmatch(name)]
+        return [f"{self._root}/{name}" for name in names if _number(name) < oldest_kept]
 
     def draft(self, number: int) -> str:
         """An unused folder in which to write version ``number``."""

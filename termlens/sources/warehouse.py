@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from termlens.session import side_by_side
-from termlens.sources.filesystem import absolute, make_folder
+from termlens.sources.filesystem import absolute, list_names, make_folder
 from termlens.sources.scratch import scratch_folder
 from termlens.sources.versions import Versions
 
@@ -119,6 +119,15 @@ class Warehouse:
         table.create_if_absent()
         return table
 
+    def holds(self, name: str) -> bool:
+        """Whether a table of this name was ever created in the folder."""
+        return name in list_names(self.spark, self.folder)
+
+    def obsolete_folders(self, keep: int = 2) -> list[str]:
+        """What a retention job may remove if every table is to keep its newest ``keep`` versions."""
+        roots = [f"{self.folder}/{name}" for name in list_names(self.spark, self.folder)]
+        return [folder for root in roots for folder in Versions(self.spark, root).obsolete(keep)]
+
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as the whole table ``name`` and return them as read from it."""
         return self.table(name, rows.schema).publish(rows)

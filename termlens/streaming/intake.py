@@ -7,7 +7,7 @@ from termlens.feed.merging import distinct_messages
 from termlens.ingest.records import file_records
 from termlens.schemas import BAD_LINES, LOGS
 from termlens.sources.csv_files import stream_lines
-from termlens.streaming.job import StreamJob
+from termlens.streaming.job import MAX_FILES_PER_BATCH, StreamJob
 from termlens.streaming.sinks import AppendSink
 
 
@@ -16,7 +16,7 @@ def line_quarantine(spark: SparkSession, folder: str) -> AppendSink:
     return AppendSink(spark, f"{folder}/quarantine", BAD_LINES)
 
 
-def ingest_csv(spark: SparkSession, landing_folder: str, folder: str, files_per_batch: int = 1000) -> StreamJob:
+def ingest_csv(spark: SparkSession, landing: str, folder: str, files_per_batch: int = MAX_FILES_PER_BATCH) -> StreamJob:
     """Load log exports into a typed table as they land. A bad line is quarantined alone and stops nothing."""
     table = AppendSink(spark, f"{folder}/user_logs", LOGS)
     quarantine = line_quarantine(spark, folder)
@@ -26,7 +26,7 @@ def ingest_csv(spark: SparkSession, landing_folder: str, folder: str, files_per_
             quarantine.write(records.where(F.isnotnull("problem")), batch_id)
             table.write(records.where(F.isnull("problem")), batch_id)
 
-    writer = stream_lines(spark, landing_folder, files_per_batch).writeStream.foreachBatch(load)
+    writer = stream_lines(spark, landing, files_per_batch).writeStream.foreachBatch(load)
     return StreamJob(spark, folder, writer, table.read)
 
 

@@ -7,6 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+# Bounds the work of a batch, and so of its busiest task, however large the backlog is.
+MAX_FILES_PER_BATCH = 1000
+
 # State without a watermark keeps growing, so unless the session says otherwise it stays off the heap.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (

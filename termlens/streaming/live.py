@@ -20,8 +20,9 @@ _LIVE_MART_FIELDS = {*MART_KEY, *TOTALS, "avg_weekly_events", "peak_activity_wee
 def weekly_activity(logs: DataFrame, folder: str) -> StreamJob:
     """Rows, events and exact active students per week.
 
-    Distinct counts do not add up, but first sightings do: Spark's state lets each student through once per
-    week, and every batch adds its sightings and its sums to the stored report.
+    Distinct counts do not add up, but first sightings do, so every batch adds its sightings and its sums to the
+    stored report. A student is new to a week if the first and the last batch that saw them there are the same.
+    Unlike ``dropDuplicates``, that aggregate combines a very active account's rows before the shuffle.
     """
     rows = logs.select(
         "num_week",
@@ -31,8 +32,10 @@ def weekly_activity(logs: DataFrame, folder: str) -> StreamJob:
     )
     sightings = (
         logs.where(F.isnotnull("userid") & enrolments.has_events())
-        .select("num_week", "userid")
-        .dropDuplicates()
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy("num_week", "userid")
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_first"))
+        .where("is_first")
         .select("num_week", F.lit(1).alias("active_students"))
     )
     increments = rows.unionByName(sightings, allowMissingColumns=True)
@@ -50,7 +53,7 @@ def weekly_activity(logs: DataFrame, folder: str) -> StreamJob:
     def read() -> DataFrame:
         return report.read().select("num_week", "log_rows", "events", "avg_events", "active_students")
 
-    return StreamJob(logs.sparkSession, folder, increments.writeStream.foreachBatch(update), read)
+    return StreamJob(logs.sparkSession, folder, increments.writeStream.outputMode("update").foreachBatch(update), read)
 
 
 def department_hours(feed: DataFrame, departments: DataFrame, folder: str) -> StreamJob:

@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from termlens.session import shuffle_partitions
 from termlens.sources.scratch import scratch_folder
 from termlens.sources.tables import read_table, table_path
-from termlens.streaming.job import StreamJob
+from termlens.streaming.job import MAX_FILES_PER_BATCH, StreamJob
 
 BATCHES = 3
 
 
 def files_per_batch(table: DataFrame, batches: int) -> int:
-    """How many of a table's files a batch may take if there are to be ``batches`` of them or a few more."""
-    return max(len(table.inputFiles()) // batches, 1)
+    """How many of a table's files a batch may take if there are to be at least ``batches`` of them."""
+    return min(max(len(table.inputFiles()) // batches, 1), MAX_FILES_PER_BATCH)
 
 
 def replay(

@@ -71,7 +71,9 @@ class UpsertSink(_Sink):
     bounds the number of versions they have to look at.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType, keys: Sequence[str], compact_every: int = 20):
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: StructType, keys: Sequence[str], compact_every: int = 20
+    ):
         super().__init__(spark, folder, StructType([*schema]).add("batch_id", "long"))
         self._keys = list(keys)
         self._compact_every = compact_every

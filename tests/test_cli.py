@@ -23,6 +23,11 @@ def test_an_unknown_query_is_a_usage_error(tmp_path):
         main(["query", "no_such_query", "--data", str(tmp_path)])
 
 
+def test_a_mart_is_not_built_from_a_table_that_was_never_loaded(spark, tmp_path):
+    with pytest.raises(SystemExit, match="no table user_logs"):
+        main(["mart", "--warehouse", str(tmp_path), "--namespace", "unloaded"])
+
+
 def test_results_are_shown_or_written(spark, tmp_path, capsys):
     data = write_tables(tmp_path, user_logs=golden.LOGS, departments=golden.DEPARTMENTS)
     main(["sql", "SELECT max(name) FROM departments", "--data", data])

@@ -42,7 +42,8 @@ def test_a_file_read_by_many_tasks_keeps_its_line_numbers(warehouse, tmp_path, c
     lines = ["0,header"] + [f"{number},name" for number in range(2, 600)]
     (tmp_path / "sound.csv").write_text("\n".join(lines))
     (tmp_path / "flawed.csv").write_text("\n".join(lines).replace("555,", "x,"))
-    load = load_csv(warehouse, str(tmp_path), "departments", DEPARTMENTS)
+    warehouse.publish("departments", frame(warehouse.spark, [(0, "replaced")], DEPARTMENTS))
+    load = load_csv(warehouse, str(tmp_path), "departments", DEPARTMENTS, replace=True)
     assert_same_rows(load.table, [(number, "name") for number in range(2, 600)])
     assert_same_rows(load.rejected.select("line_no", "line_text"), [(555, "x,name")])
 

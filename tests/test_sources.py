@@ -43,6 +43,16 @@ def test_a_refused_or_unfinished_version_is_never_seen(spark, warehouse):
     assert_same_rows(warehouse.table("names", DEPARTMENTS).read(), OLD)
 
 
+def test_only_superseded_and_abandoned_versions_are_obsolete(spark, warehouse):
+    table, rows = warehouse.table("names", DEPARTMENTS), frame(spark, OLD, DEPARTMENTS)
+    abandoned, superseded = table.write_draft(rows), table.write_draft(rows)
+    table.commit(superseded)
+    table.publish(rows)
+    table.write_draft(rows)
+    assert warehouse.obsolete_folders(keep=2) == []
+    assert warehouse.obsolete_folders(keep=1) == sorted([abandoned, superseded])
+
+
 def test_one_failure_keeps_a_whole_set_of_tables_as_it_was(spark, warehouse):
     old, new = frame(spark, OLD, DEPARTMENTS), frame(spark, NEW, DEPARTMENTS)
     warehouse.publish_all({"first": old, "second": old})
