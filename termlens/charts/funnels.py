@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from termlens import codebooks
 from termlens.functions.labels import decode
 from termlens.operators.reshape import as_rows
+from termlens.operators.tallies import mean
 
 
 def funnel_by_level(logs: DataFrame) -> DataFrame:
@@ -36,6 +37,6 @@ def _funnel(logs: DataFrame, code: str, codebook: Mapping[int, str], label: str)
     return (
         logs.where(F.col(code).isin(*codebook))
         .groupBy(code)
-        .agg(*[F.avg(counter).alias(counter) for counter in counters])
+        .agg(*[mean(logs, counter).alias(counter) for counter in counters])
         .select(decode(F.col(code), codebook).alias(label), stages, F.col(counters[0]).alias("first_stage"))
     )

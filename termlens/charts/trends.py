@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from termlens import codebooks
 from termlens.functions.labels import decode_or_spell
-from termlens.functions.numeric import sum_or_zero
 from termlens.operators.keys import any_null
+from termlens.operators.tallies import mean, total
 
 
 def stacked_weekly_activity(logs: DataFrame) -> DataFrame:
@@ -15,7 +15,7 @@ def stacked_weekly_activity(logs: DataFrame) -> DataFrame:
     return (
         logs.where(~any_null(keys))
         .groupBy(*keys)
-        .agg(sum_or_zero("s_all").alias("events"))
+        .agg(F.coalesce(total(logs, "s_all"), F.lit(0)).alias("events"))
         .withColumn("stack_top", F.sum("events").over(Window.partitionBy("num_sem", "num_week").orderBy("kurs")))
     )
 
@@ -35,4 +35,4 @@ def weekly_activity_by_grade(logs: DataFrame) -> DataFrame:
 
 def _weekly_means(logs: DataFrame, series: str) -> DataFrame:
     keys = ["num_week", series]
-    return logs.where(~any_null(keys)).groupBy(*keys).agg(F.avg("s_all").alias("avg_events"))
+    return logs.where(~any_null(keys)).groupBy(*keys).agg(mean(logs, "s_all").alias("avg_events"))

@@ -11,12 +11,13 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from termlens.explore.inspection import run_sql
 from termlens.explore.queries import run_sql_report
 from termlens.feed import merging
 from termlens.ingest.loading import load_csv
 from termlens.named_queries import named_queries
 from termlens.plans.deployment import deploy
-from termlens.plans.nightly import backfill_mart, run_mart
+from termlens.plans.nightly import backfill_mart, run_mart, run_mart_incrementally
 from termlens.plans.publishing import publish_chart_datasets, publish_reports
 from termlens.schemas import FEED, LOGS, WEEK_KEY
 from termlens.session import build_session
@@ -40,7 +41,7 @@ def _source(spark: SparkSession, args: Namespace, table: str) -> DataFrame:
     if path:
         return spark.read.schema(SCHEMAS[table]).parquet(path)
     warehouse = _warehouse(spark, args)
-    if not warehouse.holds(table):
+    if table not in warehouse.table_names():
         raise SystemExit(f"{args.warehouse} has no table {table}; load it first or give its path")
     return warehouse.table(table, SCHEMAS[table]).read()
 
@@ -51,8 +52,11 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Answer Spark SQL over user_logs and departments."""
-    return run_sql_report(spark, args.data, args.statement)
+    """Answer Spark SQL over a folder's user_logs and departments, or over all tables of a warehouse."""
+    if args.data:
+        return run_sql_report(spark, args.data, args.statement)
+    warehouse = Warehouse(spark, args.warehouse)
+    return run_sql(spark, args.statement, {name: warehouse.read(name) for name in warehouse.table_names()})
 
 
 def _load_csv(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -81,6 +85,12 @@ def _mart(spark: SparkSession, args: Namespace) -> DataFrame:
     return run_mart(_warehouse(spark, args), logs, _source(spark, args, "departments"), args.run_time, args.rebuild)
 
 
+def _mart_incremental(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Build or refresh the mart, reading only the feed files that have landed since the last run."""
+    logs, departments = _source(spark, args, "user_logs"), _source(spark, args, "departments")
+    return run_mart_incrementally(_warehouse(spark, args), logs, args.landing, departments, args.run_time)
+
+
 def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
     """Make up for missed mart runs, each seeing only the messages sent before its time."""
     logs, feed, departments = (_source(spark, args, table) for table in ("user_logs", "log_feed", "departments"))
@@ -141,8 +151,10 @@ def build_parser() -> ArgumentParser:
     common.add_argument("--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE")
     common.add_argument("--output", help="write the result as Parquet to this new folder instead of showing it")
     common.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to show")
-    data = ArgumentParser(add_help=False)
-    data.add_argument("--data", required=True, help="folder of NAME.parquet tables")
+    tables = ArgumentParser(add_help=False)
+    either = tables.add_mutually_exclusive_group(required=True)
+    either.add_argument("--data", help="folder of NAME.parquet tables")
+    either.add_argument("--warehouse", help="folder that holds the stored tables")
     warehouse = ArgumentParser(add_help=False)
     warehouse.add_argument("--warehouse", required=True, help="folder that holds the stored tables")
     warehouse.add_argument("--namespace", default="termlens", help="their namespace in the catalog")
@@ -163,9 +175,10 @@ def build_parser() -> ArgumentParser:
         subparser.set_defaults(run=run)
         return subparser.add_argument
 
-    add = command("query", _query, data)
+    add = command("query", _query)
+    add("--data", required=True, help="folder of NAME.parquet tables")
     add("name", choices=named_queries(), metavar="NAME", help="see the list command")
-    add = command("sql", _sql, data)
+    add = command("sql", _sql, tables)
     add("statement")
     add = command("load-csv", _load_csv, warehouse, exports)
     add("folder")
@@ -184,6 +197,8 @@ def build_parser() -> ArgumentParser:
     add = command("mart", _mart, warehouse, sources, timed)
     add("--feed", dest="log_feed", help="Parquet feed to add to the log")
     add("--rebuild", action="store_true", help="ignore the stored mart")
+    add = command("mart-incremental", _mart_incremental, warehouse, sources, timed)
+    add("landing", help="folder in which Parquet feed files land")
     add = command("backfill", _backfill, warehouse, sources)
     add("log_feed", help="Parquet feed")
     add("run_times", nargs="+", type=datetime.fromisoformat, metavar="run_time")

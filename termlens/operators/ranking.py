@@ -1,10 +1,10 @@
 """Exact tiles and running totals over groups too large for one task.
 
-A window sorts each of its groups in a single task. These operators cut the sort order into ranges instead,
-work within each range, and add what the earlier ranges hold. The ranges come from a sample, so they are
-checkpointed: every later read, and every retry after a lost executor, sees the same ones.
+A window sorts each of its groups in a single task. These operators sort across the cluster instead, work within
+short stretches of that order, and add what the earlier stretches hold. Spark cuts the order by sampling, so the
+sorted rows are checkpointed: every later read, and every retry after a lost executor, sees the same cuts.
 
-The order must be unique. Rows that compare equal share a range, so a frequent value has to be counted into
+The order must be unique. Rows that compare equal go to the same task, so a frequent value has to be counted into
 one row or followed by a tie-breaker.
 """
 
@@ -16,6 +16,19 @@ from pyspark.sql import functions as F
 
 from termlens.sources.scratch import checkpointed
 
+# Running totals are taken within stretches of at most 2**14 rows.
+_STRETCH_BITS = 14
+
+
+def _sorted_with_serials(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add each row's ``_range`` and a ``_serial`` that rises with the order, by one within a range."""
+    ascending = [F.asc_nulls_last(column) for column in order]
+    return checkpointed(
+        rows.repartitionByRange(*ascending)
+        .sortWithinPartitions(*ascending)
+        .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
+    )
+
 
 def with_tiles(rows: DataFrame, order: Sequence[str], tiles: int, name: str) -> DataFrame:
     """Add ``name``: the row's equal-count tile, 1 to ``tiles``, as ``ntile`` over the whole table gives it.
@@ -25,30 +38,12 @@ def with_tiles(rows: DataFrame, order: Sequence[str], tiles: int, name: str) ->
     range and one key per tile are collected.
     """
     rows = checkpointed(rows)
-    ascending = [F.asc_nulls_last(column) for column in order]
-    keys = checkpointed(
-        rows.select(*order)
-        .repartitionByRange(*ascending)
-        .sortWithinPartitions(*ascending)
-        .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
-    )
+    keys = _sorted_with_serials(rows.select(*order), order)
     ranges = keys.groupBy("_range").agg(F.min("_serial"), F.count("*")).drop("_range").collect()
     first_keys = keys.where(F.col("_serial").isin(_tile_starts(sorted(ranges), tiles))).select(*order).collect()
     return rows.withColumn(name, sum((_at_or_after(key).cast("int") for key in first_keys), F.lit(1)))
 
 
-def _at_or_after(key: Row) -> Column:
-    """Whether a row's columns of the same names sort at or after ``key``, with null last."""
-    rest = F.lit(True)
-    for name, value in reversed(key.asDict().items()):
-        column = F.col(name)
-        if value is None:
-            rest = column.isNull() & rest
-        else:
-            rest = column.isNull() | (column > value) | ((column == value) & rest)
-    return rest
-
-
 def _tile_starts(ranges: Sequence[tuple[int, int]], tiles: int) -> list[int]:
     """The serial at which each later tile starts, given every range's first serial and number of rows."""
     size, remainder = divmod(sum(count for _, count in ranges), tiles)
@@ -62,33 +57,42 @@ def _tile_starts(ranges: Sequence[tuple[int, int]], tiles: int) -> list[int]:
     ]
 
 
-def with_running_totals(
-    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], weights: Sequence[str]
-) -> DataFrame:
+def _at_or_after(key: Row) -> Column:
+    """Whether a row's columns of the same names sort at or after ``key``, with null last."""
+    rest = F.lit(True)
+    for name, value in reversed(key.asDict().items()):
+        column = F.col(name)
+        if value is None:
+            rest = column.isNull() & rest
+        else:
+            rest = column.isNull() | (column > value) | ((column == value) & rest)
+    return rest
+
+
+def with_running_totals(rows: DataFrame, by: Sequence[str], order: Sequence[str], weights: Sequence[str]) -> DataFrame:
     """For each weight column ``w`` add ``w_before``, its sum over the group's earlier rows, and ``w_total``.
 
     Weights must not be null. Null is a value like any other in ``by``; without ``by`` all rows are one group.
     """
-    ranged = checkpointed(rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
-    ranged = ranged.withColumn("_group", F.struct(*by) if by else F.lit(0))
-
+    stretches = _sorted_with_serials(rows, [*by, *order]).withColumns(
+        {"_group": F.struct(*by) if by else F.lit(0), "_stretch": F.shiftright("_serial", _STRETCH_BITS)}
+    )
     group = Window.partitionBy("_group")
     offsets = (
-        ranged.groupBy("_group", "_range")
+        stretches.groupBy("_group", "_stretch")
         .agg(*[F.sum(weight).alias(weight) for weight in weights])
         .select(
             "_group",
-            "_range",
-            *[_sum_before(weight, group.orderBy("_range")).alias(f"_{weight}_offset") for weight in weights],
+            "_stretch",
+            *[_sum_before(weight, group.orderBy("_stretch")).alias(f"_{weight}_offset") for weight in weights],
             *[F.sum(weight).over(group).alias(f"{weight}_total") for weight in weights],
         )
     )
-    in_range = Window.partitionBy("_group", "_range").orderBy(*order)
-    before = {f"{weight}_before": F.col(f"_{weight}_offset") + _sum_before(weight, in_range) for weight in weights}
-    return (
-        ranged.join(offsets, ["_group", "_range"])
-        .withColumns(before)
-        .drop("_group", "_range", *[f"_{weight}_offset" for weight in weights])
+    stretch = Window.partitionBy("_group", "_stretch").orderBy("_serial")
+    return stretches.join(offsets, ["_group", "_stretch"]).select(
+        *rows.columns,
+        *[(F.col(f"_{weight}_offset") + _sum_before(weight, stretch)).alias(f"{weight}_before") for weight in weights],
+        *[f"{weight}_total" for weight in weights],
     )
 
 

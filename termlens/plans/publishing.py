@@ -1,38 +1,47 @@
 """Storing the reports and the chart datasets as tables.
 
 A DataFrame over files lists them once, when it is created, so all tables of a set describe the same state of
-the log. A rerun replaces them.
+the log. Most are computed from a few shared reductions of it. A rerun replaces them.
 """
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termlens import codebooks
 from termlens.charts import boxplot, funnels, headcounts, trends
+from termlens.operators.tallies import tally
 from termlens.reports import activity, teaching
+from termlens.session import side_by_side
 from termlens.sources.scratch import checkpointed
 from termlens.sources.warehouse import Warehouse
 
 
+def _shared(*reductions: DataFrame) -> list[DataFrame]:
+    return side_by_side(reductions[0].sparkSession, *[partial(checkpointed, rows) for rows in reductions])
+
+
 def publish_reports(warehouse: Warehouse, logs: DataFrame, departments: DataFrame) -> DataFrame:
     """Store every report and return one row of headline answers, read from the stored tables."""
-    # Five reports need only to know which department teaches which course.
-    taught = checkpointed(logs.select("courseid", "depart").distinct())
+    courses, students, weeks = _shared(
+        tally(logs, ["courseid", "depart"], ["namer_level"]),
+        tally(logs, ["userid", "depart", "namer_level"], ["s_all", "namer_level"]),
+        tally(logs, ["num_week", "name_osno"], list(activity.PEAK_WEEK_MEANS)),
+    )
     reports = {
-        "department_count": teaching.department_count(taught),
-        "course_count": teaching.course_count(taught),
-        "courses_per_department": teaching.courses_per_department(taught, departments),
-        "shared_course_count": teaching.shared_course_count(taught),
-        "shared_course_departments": teaching.shared_course_departments(taught, departments),
-        "most_shared_course_grade": teaching.most_shared_course_grade(logs, departments),
-        "grade_leaders": teaching.grade_leaders(logs, departments),
-        "students_per_grade": activity.students_per_grade(logs),
-        "most_active_student": activity.most_active_student(logs),
-        "weekly_activity": activity.weekly_activity(logs),
-        "peak_week_by_funding": activity.peak_week_by_funding(logs),
+        "department_count": teaching.department_count(courses),
+        "course_count": teaching.course_count(courses),
+        "courses_per_department": teaching.courses_per_department(courses, departments),
+        "shared_course_count": teaching.shared_course_count(courses),
+        "shared_course_departments": teaching.shared_course_departments(courses, departments),
+        "most_shared_course_grade": teaching.most_shared_course_grade(courses, departments),
+        "grade_leaders": teaching.grade_leaders(students, departments),
+        "students_per_grade": activity.students_per_grade(students),
+        "most_active_student": activity.most_active_student(students),
+        "weekly_activity": activity.weekly_activity(weeks),
+        "peak_week_by_funding": activity.peak_week_by_funding(weeks),
     }
     return _headlines(warehouse.publish_all(reports))
 
@@ -56,18 +65,20 @@ def _headlines(reports: Mapping[str, DataFrame]) -> DataFrame:
 
 def publish_chart_datasets(warehouse: Warehouse, logs: DataFrame, departments: DataFrame) -> DataFrame:
     """Store every chart dataset and return the number of rows that each stored table holds."""
-    # Both head counts need only to know where each student is logged.
-    students = checkpointed(logs.select("userid", "num_sem", "depart").distinct())
+    codes = ["num_sem", "num_week", "kurs", "namer_level", "leveled"]
+    students, by_code = _shared(
+        logs.select("userid", "num_sem", "depart").distinct(), tally(logs, codes, ["s_all", *codebooks.FUNNEL_STAGES])
+    )
     datasets = {
         "students_per_semester": headcounts.students_per_semester(students),
         "students_per_department": headcounts.students_per_department(students, departments),
+        "stacked_weekly_activity": trends.stacked_weekly_activity(by_code),
+        "weekly_activity_by_year": trends.weekly_activity_by_year(by_code),
+        "weekly_activity_by_grade": trends.weekly_activity_by_grade(by_code),
+        "funnel_by_level": funnels.funnel_by_level(by_code),
+        "funnel_by_grade": funnels.funnel_by_grade(by_code),
         "department_size_vs_grade": headcounts.department_size_vs_grade(logs, departments),
-        "stacked_weekly_activity": trends.stacked_weekly_activity(logs),
-        "weekly_activity_by_year": trends.weekly_activity_by_year(logs),
-        "weekly_activity_by_grade": trends.weekly_activity_by_grade(logs),
         "activity_box_stats": boxplot.box_stats(logs),
-        "funnel_by_level": funnels.funnel_by_level(logs),
-        "funnel_by_grade": funnels.funnel_by_grade(logs),
     }
     counts = [
         table.agg(F.lit(name).alias("dataset"), F.count("*").alias("row_count"))

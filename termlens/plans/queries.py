@@ -9,7 +9,8 @@ from termlens.feed.merging import distinct_messages, logs_with_feed
 from termlens.ingest.queries import load_departments, restore_exports
 from termlens.plans import publishing
 from termlens.plans.deployment import deploy
-from termlens.plans.nightly import backfill_mart, run_mart
+from termlens.plans.nightly import backfill_mart, run_mart, run_mart_incrementally
+from termlens.sources.scratch import scratch_folder
 from termlens.sources.tables import read_departments, read_feed, read_logs
 from termlens.sources.warehouse import Warehouse
 
@@ -33,6 +34,17 @@ def refresh_student_mart(
     return run_mart(warehouse, logs_with_feed(logs, read_feed(spark, data_dir)), departments, rerun)
 
 
+def refresh_mart_incrementally(
+    spark: SparkSession, data_dir: str, first_run: datetime = FIRST_RUN, rerun: datetime = LAST_RUN
+) -> DataFrame:
+    """Build the mart, let the feed land, and refresh from stored summaries without reading the log again."""
+    warehouse, landing = Warehouse.scratch(spark), scratch_folder(spark, "landing")
+    logs, departments = read_logs(spark, data_dir), read_departments(spark, data_dir)
+    run_mart_incrementally(warehouse, logs, landing, departments, first_run)
+    read_feed(spark, data_dir).write.mode("append").parquet(landing)
+    return run_mart_incrementally(warehouse, logs, landing, departments, rerun)
+
+
 def refresh_mart_after_reload(
     spark: SparkSession, data_dir: str, first_run: datetime = FIRST_RUN, rerun: datetime = LAST_RUN
 ) -> DataFrame:

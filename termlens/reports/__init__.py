@@ -1,5 +1,5 @@
 """Standing questions about departments, courses, students and weeks.
 
 Reports treat null as a group of its own. Where they pick a winner, a null measure ranks highest and a tie
-goes to the smallest group value, null last.
+goes to the smallest group value, null last. In place of the log, each takes a tally of the columns that it uses.
 """

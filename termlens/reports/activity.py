@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 
 from termlens import codebooks
 from termlens.functions.labels import decode
+from termlens.operators.tallies import mean, tally, total
 from termlens.sources.scratch import checkpointed
 
+PEAK_WEEK_MEANS = {"s_all": "avg_events", "s_course_viewed": "avg_course_views", "s_q_attempt_viewed": "avg_quiz_views"}
+
 
 def students_per_grade(logs: DataFrame) -> DataFrame:
     """The number of students with each grade code; a student counts under every grade they have."""
@@ -15,10 +18,10 @@ def students_per_grade(logs: DataFrame) -> DataFrame:
 
 def most_active_student(logs: DataFrame) -> DataFrame:
     """The student with most events, and the mean grade of that student's log rows."""
-    avg_grade = F.when(F.isnotnull("userid"), F.avg("namer_level"))
+    avg_grade = F.when(F.isnotnull("userid"), mean(logs, "namer_level"))
     return (
         logs.groupBy("userid")
-        .agg(F.sum("s_all").alias("total_events"), avg_grade.alias("avg_grade"))
+        .agg(total(logs, "s_all").alias("total_events"), avg_grade.alias("avg_grade"))
         .orderBy(F.desc_nulls_first("total_events"), F.asc_nulls_last("userid"))
         .limit(1)
     )
@@ -26,7 +29,7 @@ def most_active_student(logs: DataFrame) -> DataFrame:
 
 def weekly_activity(logs: DataFrame) -> DataFrame:
     """The mean number of events per log row in each week."""
-    return logs.groupBy("num_week").agg(F.avg("s_all").alias("avg_events"))
+    return logs.groupBy("num_week").agg(mean(logs, "s_all").alias("avg_events"))
 
 
 def peak_week(weeks: DataFrame) -> DataFrame:
@@ -36,20 +39,10 @@ def peak_week(weeks: DataFrame) -> DataFrame:
 
 def peak_week_by_funding(logs: DataFrame) -> DataFrame:
     """Mean events, course views and quiz views of each funding code in the busiest week, from one scan."""
-    cells = checkpointed(
-        logs.groupBy("num_week", "name_osno").agg(
-            F.sum("s_all").alias("events"),
-            F.count("s_all").alias("counted_rows"),
-            F.avg("s_course_viewed").alias("avg_course_views"),
-            F.avg("s_q_attempt_viewed").alias("avg_quiz_views"),
-        )
-    )
-    weeks = cells.groupBy("num_week").agg(F.try_divide(F.sum("events"), F.sum("counted_rows")).alias("avg_events"))
-    return cells.join(peak_week(weeks), "num_week", "left_semi").select(
-        "name_osno",
-        decode(F.col("name_osno"), codebooks.FUNDING, codebooks.UNSPECIFIED).alias("funding"),
-        "num_week",
-        F.try_divide("events", "counted_rows").alias("avg_events"),
-        "avg_course_views",
-        "avg_quiz_views",
+    cells = checkpointed(tally(logs, ["num_week", "name_osno"], list(PEAK_WEEK_MEANS)))
+    funding = decode(F.col("name_osno"), codebooks.FUNDING, codebooks.UNSPECIFIED)
+    return (
+        cells.join(peak_week(weekly_activity(cells)), "num_week", "left_semi")
+        .groupBy("name_osno", funding.alias("funding"), "num_week")
+        .agg(*[mean(cells, counter).alias(name) for counter, name in PEAK_WEEK_MEANS.items()])
     )

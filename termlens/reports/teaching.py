@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from termlens import codebooks, directory
 from termlens.functions.labels import decode_or_spell
 from termlens.operators.keys import first_per_key
+from termlens.operators.tallies import mean, tally
 
 
 def department_count(logs: DataFrame) -> DataFrame:
@@ -48,12 +49,9 @@ def shared_course_departments(logs: DataFrame, departments: DataFrame) -> DataFr
 
 def most_shared_course_grade(logs: DataFrame, departments: DataFrame) -> DataFrame:
     """The course with most department names and the mean grade of its log rows; nulls if none is shared."""
-    named = (
-        logs.groupBy("courseid", "depart")
-        .agg(F.sum("namer_level").alias("grade_sum"), F.count("namer_level").alias("grades"))
-        .join(directory.name_lists(departments), "depart", "left")
-    )
-    avg_grade = F.when(F.isnotnull("courseid"), F.try_divide(F.sum("grade_sum"), F.sum("grades")))
+    taught = tally(logs, ["courseid", "depart"], ["namer_level"])
+    named = taught.join(directory.name_lists(departments), "depart", "left")
+    avg_grade = F.when(F.isnotnull("courseid"), mean(named, "namer_level"))
     winner = (
         _shared_courses(named, avg_grade.alias("avg_grade"))
         .orderBy(F.desc("dep_count"), F.asc_nulls_last("courseid"))

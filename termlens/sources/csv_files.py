@@ -13,7 +13,7 @@ from termlens.session import shuffle_partitions
 from termlens.sources.filesystem import absolute
 from termlens.sources.scratch import stored
 
-LINES_PER_PART = 1_000_000
+_MIN_PART_LINES, _MAX_PART_LINES = 10_000, 1_000_000
 
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
@@ -67,15 +67,16 @@ def with_line_numbers(lines: DataFrame) -> DataFrame:
     )
 
 
-def write_exports(
-    archive: DataFrame, folder: str, columns: Sequence[str], lines_per_part: int = LINES_PER_PART
-) -> None:
+def write_exports(archive: DataFrame, folder: str, columns: Sequence[str], lines_per_part: int | None = None) -> None:
     """Lay archived lines (``file_id``, ``line_no``, ``line_text``) out as CSV files in a new folder.
 
-    Each archived file becomes a subfolder of parts with about ``lines_per_part`` lines, so that many tasks
-    share a long one. The first part starts with the file's own first line and later parts with a header of
-    ``columns``, which makes every part a complete CSV file.
+    Each archived file becomes a subfolder of parts, so that many tasks share a long one. The first part starts
+    with the file's own first line and later parts with a header of ``columns``, which makes every part a
+    complete CSV file. By default ``lines_per_part`` gives each task a few parts.
     """
+    tasks = shuffle_partitions(archive.sparkSession)
+    if lines_per_part is None:
+        lines_per_part = min(max(archive.count() // (4 * tasks), _MIN_PART_LINES), _MAX_PART_LINES)
     lines = archive.withColumn("part", F.floor(F.col("line_no") / lines_per_part))
     repeated_headers = (
         lines.select("file_id", "part")
@@ -86,7 +87,7 @@ def write_exports(
     )
     (
         lines.unionByName(repeated_headers, allowMissingColumns=True)
-        .repartition(shuffle_partitions(archive.sparkSession), "file_id", "part")
+        .repartition(tasks, "file_id", "part")
         .sortWithinPartitions("file_id", "part", F.asc_nulls_first("line_no"))
         .select("file_id", "part", "line_text")
         .write.partitionBy("file_id", "part")

@@ -12,7 +12,8 @@ from pyspark.sql import SparkSession
 
 from termlens.sources.filesystem import list_names, touch
 
-_FOLDER_NAME = re.compile(r"[0-9]{10}-[0-9a-f]{32}")
+_INITIAL = 0
+_FOLDER_NAME = re.compile(r"[0-9]{10}-([0-9a-f]{32}|initial)")
 
 
 def _number(name: str) -> int:
@@ -32,11 +33,15 @@ class Versions:
         names = list_names(self._spark, self._markers)
         return {_number(name): f"{self._root}/{name}" for name in names}
 
+    def current(self) -> str:
+        """The folder of the newest finished version or, before there is one, of the initial contents."""
+        return max(self.committed().values(), default=f"{self._root}/{_INITIAL:010d}-initial")
+
     def obsolete(self, keep: int) -> list[str]:
-        """The folders, finished or not, that are older than the newest ``keep`` finished versions."""
+        """The folders, finished or not, that are older than the newest ``keep`` versions. Initial contents count."""
         if keep < 1:
             raise ValueError("the current version must be kept")
-        oldest_kept = min(list(self.committed())[-keep:], default=0)
+        oldest_kept = min([_INITIAL, *self.committed()][-keep:])
         names = [name for name in list_names(self._spark, self._root) if _FOLDER_NAME.fullmatch(name)]
         return [f"{self._root}/{name}" for name in names if _number(name) < oldest_kept]
 

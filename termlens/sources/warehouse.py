@@ -38,8 +38,7 @@ class Table:
 
     def create_if_absent(self) -> None:
         """Enter the table in the catalog, with whatever earlier runs stored under its root."""
-        versions = self._versions.committed()
-        location = versions[max(versions)] if versions else f"{self._root}/initial"
+        location = self._versions.current()
         if not self._spark.catalog.tableExists(self.name):
             make_folder(self._spark, location)
             self._spark.sql(
@@ -49,6 +48,8 @@ class Table:
             return
         if self._spark.sql(f"SHOW TBLPROPERTIES {self.name} ('{_ROOT_PROPERTY}')").first().value != self._root:
             raise ValueError(f"the catalog already has a table {self.name} that is not kept in {self._root}")
+        if self.read().schema.simpleString() != self._schema.simpleString():
+            raise ValueError(f"the catalog already has a table {self.name} with other columns")
         # An earlier run may have stopped between committing a version and telling the catalog.
         self._point_at(location)
 
@@ -119,14 +120,18 @@ class Warehouse:
         table.create_if_absent()
         return table
 
-    def holds(self, name: str) -> bool:
-        """Whether a table of this name was ever created in the folder."""
-        return name in list_names(self.spark, self.folder)
+    def table_names(self) -> list[str]:
+        """The tables in the folder that have been written to, whether or not the catalog knows them."""
+        names = list_names(self.spark, self.folder)
+        return [name for name in names if list_names(self.spark, self._versions(name).current())]
+
+    def read(self, name: str) -> DataFrame:
+        """The current contents of one of `table_names`, with the columns that its files have."""
+        return self.spark.read.parquet(self._versions(name).current())
 
     def obsolete_folders(self, keep: int = 2) -> list[str]:
         """What a retention job may remove if every table is to keep its newest ``keep`` versions."""
-        roots = [f"{self.folder}/{name}" for name in list_names(self.spark, self.folder)]
-        return [folder for root in roots for folder in Versions(self.spark, root).obsolete(keep)]
+        return [folder for name in self.table_names() for folder in self._versions(name).obsolete(keep)]
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as the whole table ``name`` and return them as read from it."""
@@ -141,3 +146,6 @@ class Warehouse:
 
         written = side_by_side(self.spark, *[partial(write, name) for name in contents])
         return {name: table.commit(draft) for name, (table, draft) in zip(contents, written)}
+
+    def _versions(self, name: str) -> Versions:
+        return Versions(self.spark, f"{self.folder}/{name}")

@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from termlens.session import shuffle_partitions
+
 # Bounds the work of a batch, and so of its busiest task, however large the backlog is.
 MAX_FILES_PER_BATCH = 1000
 
@@ -19,6 +21,15 @@ _STATE_DEFAULTS = {
 }
 
 
+def state_partitions_for(table: DataFrame) -> int:
+    """How many state partitions suit a stream of about the size of ``table``.
+
+    Each one costs files in every batch, so a small table gets no more of them than there are cores.
+    """
+    spark = table.sparkSession
+    return min(max(table.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism), shuffle_partitions(spark))
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A stream whose progress and output lie in ``folder``; ``read`` gives the output so far.

@@ -1,5 +1,7 @@
 """Streams that keep a stored result current. What a batch writes follows the batch, not the history."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,12 +93,12 @@ def inactivity_alerts(logs: DataFrame, folder: str, min_idle_weeks: int = 3) ->
 
 
 def row_quarantine(spark: SparkSession, folder: str) -> AppendSink:
-    """The rows without a student or course that `mart_totals` has met; those of the log have no message id."""
+    """The rows without a student or course that `enrolment_summaries` has met; log rows have no message id."""
     return AppendSink(spark, f"{folder}/quarantine", FEED)
 
 
-def mart_totals(logs: DataFrame, feed: DataFrame, folder: str) -> StreamJob:
-    """The mart's activity measures: those of ``logs``, with the streaming ``feed`` added.
+def enrolment_summaries(logs: DataFrame, feed: DataFrame, folder: str) -> StreamJob:
+    """The summary of every enrolment in ``logs``, with the streaming ``feed`` added.
 
     The log is summarized when the folder is new, and never read again. Each batch merges its own summaries
     into the stored ones of the enrolments that it touches.
@@ -115,7 +117,11 @@ def mart_totals(logs: DataFrame, feed: DataFrame, folder: str) -> StreamJob:
             known = summaries.look_up(messages.select(*ENROLMENT_KEY).distinct(), before=batch_id)
             summaries.write(enrolments.combine(enrolments.partial_summaries(messages).unionByName(known)), batch_id)
 
-    def read() -> DataFrame:
-        return enrolment_fields(summaries.read()).select(*[name for name in MART.names if name in _LIVE_MART_FIELDS])
+    return StreamJob(spark, folder, distinct_messages(feed).writeStream.foreachBatch(update), summaries.read)
 
-    return StreamJob(spark, folder, distinct_messages(feed).writeStream.foreachBatch(update), read)
+
+def mart_totals(logs: DataFrame, feed: DataFrame, folder: str) -> StreamJob:
+    """The mart's activity measures, as `enrolment_summaries` keeps them current."""
+    job = enrolment_summaries(logs, feed, folder)
+    measures = [name for name in MART.names if name in _LIVE_MART_FIELDS]
+    return replace(job, read=lambda: enrolment_fields(job.read()).select(*measures))

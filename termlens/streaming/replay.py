@@ -5,10 +5,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termlens.session import shuffle_partitions
 from termlens.sources.scratch import scratch_folder
 from termlens.sources.tables import read_table, table_path
-from termlens.streaming.job import MAX_FILES_PER_BATCH, StreamJob
+from termlens.streaming.job import MAX_FILES_PER_BATCH, StreamJob, state_partitions_for
 
 BATCHES = 3
 
@@ -26,12 +25,9 @@ def replay(
     A stream advances by whole files, so a table with too few is first copied into more, in its stored order.
     """
     table, source = read_table(spark, data_dir, name), table_path(data_dir, name)
-    # Every state partition costs files in every batch, so a small table gets no more of them than there are cores.
-    useful = max(table.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
-    partitions = min(useful, shuffle_partitions(spark))
     if len(table.inputFiles()) < max(batches, 2):
         source = scratch_folder(spark, name)
         table.write.mode("append").option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(source)
         table = spark.read.schema(table.schema).parquet(source)
     stream = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch(table, batches))
-    return make_job(stream.parquet(source), scratch_folder(spark, "stream")).catch_up(partitions)
+    return make_job(stream.parquet(source), scratch_folder(spark, "stream")).catch_up(state_partitions_for(table))

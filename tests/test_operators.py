@@ -39,6 +39,13 @@ def test_running_totals_span_the_ranges_of_a_hot_group(spark):
     assert_same_rows(totals.select("g", "v", "w", "w_before", "w_total"), expected)
 
 
+def test_running_totals_over_many_stretches_of_one_group(spark):
+    size, number = 300_000, F.col("id")
+    totals = with_running_totals(spark.range(size).withColumn("w", number), [], ["id"], ["w"])
+    right = (F.col("w_before") * 2 == number * (number - 1)) & (F.col("w_total") == sum(range(size)))
+    assert totals.where(right).count() == size
+
+
 @pytest.mark.parametrize(("method", "numpy_method"), [("hazen", "hazen"), ("inclusive", "linear")])
 def test_quantiles_equal_numpy(spark, method, numpy_method):
     random = Random(2)

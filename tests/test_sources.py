@@ -49,8 +49,10 @@ def test_only_superseded_and_abandoned_versions_are_obsolete(spark, warehouse):
     table.commit(superseded)
     table.publish(rows)
     table.write_draft(rows)
-    assert warehouse.obsolete_folders(keep=2) == []
-    assert warehouse.obsolete_folders(keep=1) == sorted([abandoned, superseded])
+    assert warehouse.obsolete_folders(keep=3) == []
+    (initial,) = warehouse.obsolete_folders(keep=2)
+    assert initial.endswith("initial")
+    assert warehouse.obsolete_folders(keep=1) == sorted([initial, abandoned, superseded])
 
 
 def test_one_failure_keeps_a_whole_set_of_tables_as_it_was(spark, warehouse):

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from termlens.schemas import DEPARTMENTS, FEED, LOGS
+from termlens.sources.tables import read_feed, table_path
 from termlens.sources.versions import Versions
 from termlens.streaming import intake, live
 from termlens.streaming.replay import replay
@@ -133,8 +134,11 @@ def test_compaction_keeps_every_key_and_shortens_the_history(spark, tmp_path):
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
 
-def test_a_one_file_table_is_replayed_in_several_batches(spark, awkward_dir, tmp_path):
-    settings = spark.conf.getAll
-    replay(spark, awkward_dir, "log_feed", lambda feed, _: intake.store_feed(feed, str(tmp_path)), batches=4)
+@pytest.mark.parametrize("files", [1, 8])
+def test_a_table_is_replayed_whole_and_in_several_batches(spark, awkward_dir, tmp_path, files):
+    feed, settings = read_feed(spark, awkward_dir), spark.conf.getAll
+    feed.repartition(files).write.parquet(table_path(str(tmp_path), "log_feed"))
+    table = replay(spark, str(tmp_path), "log_feed", lambda rows, _: intake.store_feed(rows, str(tmp_path)), batches=4)
+    assert_same_rows(table, feed.distinct())
     assert len(list(tmp_path.glob("progress/commits/[0-9]*"))) == 4
     assert spark.conf.getAll == settings
