@@ -127,7 +127,8 @@ def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
         case _:
             logs = _source(spark, args, "user_logs")
             job = live.mart_totals(logs, arriving.schema(FEED).parquet(args.landing), folder)
-    job.start(args.every).awaitTermination()
+    if not args.read_only:
+        job.start(args.every).awaitTermination()
     return job.read()
 
 
@@ -211,6 +212,7 @@ def build_parser() -> ArgumentParser:
     add("job", choices=_STREAMS)
     add("landing", help="folder in which CSV or Parquet files land")
     add("--every", metavar="INTERVAL", help="such as '1 minute'; by default stop once caught up")
+    add("--read-only", action="store_true", help="give the job's output so far without running it")
     add("--files-per-batch", type=int, default=MAX_FILES_PER_BATCH)
     add = command("obsolete", _obsolete, warehouse)
     add("--keep", type=int, default=2, metavar="VERSIONS", help="how many of each table's versions to keep")

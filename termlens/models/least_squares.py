@@ -11,8 +11,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A direction this much weaker than the strongest is rounding noise: the predictors are collinear.
-_COLLINEAR = 1e-12
+# A direction this much weaker than the strongest is the rounding of long sums: the predictors are collinear.
+_COLLINEAR = 1e-9
 
 
 @dataclass(frozen=True)

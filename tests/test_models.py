@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from termlens.duckdb_sql import ENROLMENTS_SQL, IDENTIFIED
 from termlens.models import forecast, grades, profiles, queries
+from termlens.models.least_squares import fit_linear
 from termlens.schemas import EVENT_KINDS
 from termlens.sources.tables import read_logs
 from tests.support import assert_same_rows, duckdb_rows, frame, log_row
@@ -46,6 +47,11 @@ def test_regression_on_twin_predictors_has_no_coefficients(spark):
     assert_same_rows(grades.grade_regression(frame(spark, rows)).select("coefficient", "enrolments"), [(None, 40)] * 5)
 
 
+def test_a_constant_predictor_is_noticed_despite_the_rounding_of_a_long_sum(spark):
+    rows = spark.range(2_000_000, numPartitions=1).withColumn("constant", F.log1p(F.lit(1)))
+    assert not fit_linear(rows, ["constant"], F.col("id")).unique
+
+
 def test_course_difficulty_equals_a_direct_solution(spark, data_dir):
     rows = duckdb_rows(f"SELECT userid, courseid, grade FROM ({ENROLMENTS_SQL}) WHERE grade IS NOT NULL", data_dir)
     counts = Counter(key for student, course, _ in rows for key in (("student", student), ("course", course)))
