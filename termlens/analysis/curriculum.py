@@ -7,6 +7,7 @@ from termlens import directory
 from termlens.enrolments import identified
 from termlens.functions.numeric import single_bit
 from termlens.operators.components import component_roots
+from termlens.operators.joins import join_lookup
 from termlens.operators.overlap import set_overlaps, similar_sets
 from termlens.schemas import ENROLMENT_KEY
 from termlens.sources.scratch import checkpointed, stored
@@ -36,7 +37,7 @@ def course_blocks(logs: DataFrame, min_jaccard: float = 0.25) -> DataFrame:
         .distinct()
         .join(roots, "courseid", "left")
         .withColumn("block_id", F.coalesce("block_id", "courseid"))
-        .join(sizes, "block_id", "left")
+        .transform(join_lookup, sizes, ["block_id"], "left")
         .select("courseid", "block_id", F.coalesce("block_courses", F.lit(1)).alias("block_courses"))
     )
 

@@ -11,6 +11,7 @@ from termlens.enrolments import calendar_rows, final_grade, has_events, identifi
 from termlens.functions import weeks
 from termlens.functions.numeric import sum_or_zero
 from termlens.functions.ordering import nulls_largest
+from termlens.operators.joins import join_lookup
 from termlens.schemas import ENROLMENT_KEY
 from termlens.sources.scratch import checkpointed
 
@@ -50,8 +51,8 @@ def consistency_by_classmate_weeks(logs: DataFrame) -> DataFrame:
         F.avg(1 / logged).alias("mean_reciprocal"),
     )
     return (
-        enrolled.where(active > 0)
-        .join(courses, "courseid")
+        join_lookup(enrolled, courses, ["courseid"])
+        .where(active > 0)
         .select(
             *ENROLMENT_KEY,
             logged,

@@ -11,12 +11,15 @@ from termlens.operators.reshape import as_rows
 def sample_rows(table: DataFrame, size: int, seed: int) -> DataFrame:
     """Draw exactly ``size`` rows of a Parquet table without replacement, or all of them if it has fewer.
 
-    A row's lot is a hash of the seed, its place in its file and its values. Copies of a row therefore draw
-    separate lots, and the draw does not depend on how Spark splits the files, as ``rand`` would. Each task
-    keeps only its ``size`` lowest lots.
+    A row's lot is a hash of the seed and its place in its file, and the lowest lots win. Copies of a row thus draw
+    separately, and the draw does not depend on how Spark splits the files, as ``rand`` would. Lots need no column,
+    so only the files that hold a winner are read in full.
     """
-    lot = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index", *table.columns)
-    return table.withColumn("_lot", lot).orderBy("_lot").limit(size).drop("_lot")
+    path = F.col("_metadata.file_path")
+    lot = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
+    winners = table.select(lot.alias("lot"), path.alias("path")).orderBy("lot").limit(size)
+    highest, files = winners.agg(F.max("lot"), F.collect_set("path")).first()
+    return table.where(path.isin(files) & (lot <= highest)).orderBy(lot, path).limit(size)
 
 
 def profile_columns(table: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termlens.enrolments import summarize, valid_grade
+from termlens.operators.joins import join_lookup
 from termlens.schemas import ENROLMENT_KEY
 from termlens.sources.scratch import stored
 
@@ -42,7 +43,7 @@ def _course_equations(graded: DataFrame, mean: float, penalty: float) -> DataFra
         (1 / (F.count("*") + penalty)).alias("pull"), (F.sum(surplus) / (F.count("*") + penalty)).alias("strength")
     )
     return (
-        graded.join(students, "userid")
+        join_lookup(graded, students, ["userid"])
         .groupBy("courseid")
         .agg(
             F.count("*").alias("enrolments"),
@@ -63,7 +64,7 @@ def _with_product(courses: DataFrame, enrolled: DataFrame, penalty: float) -> Da
         .groupBy("userid")
         .agg((F.sum("direction") / (F.count("*") + penalty)).alias("absorbed"))
     )
-    absorbed = enrolled.join(students, "userid").groupBy("courseid").agg(F.sum("absorbed").alias("absorbed"))
+    absorbed = join_lookup(enrolled, students, ["userid"]).groupBy("courseid").agg(F.sum("absorbed").alias("absorbed"))
     product = (F.col("enrolments") + penalty) * F.col("direction") - F.col("absorbed")
     return courses.join(absorbed, "courseid").withColumn("product", product).drop("absorbed")
 

@@ -8,6 +8,7 @@ reduced with aggregates and joins, so no task gathers the neighbours of a node.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termlens.operators.joins import join_lookup
 from termlens.sources.scratch import stored
 
 
@@ -26,14 +27,14 @@ def _lowest_neighbours(edges: DataFrame, node: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's higher neighbours to its lowest neighbour."""
-    joined = edges.join(_lowest_neighbours(edges, "low"), "low", "left")
+    joined = join_lookup(edges, _lowest_neighbours(edges, "low"), ["low"], "left")
     return joined.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand each node and its lower neighbours to its lowest neighbour."""
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    joined = edges.join(_lowest_neighbours(edges, "high"), "high")
+    joined = join_lookup(edges, _lowest_neighbours(edges, "high"), ["high"])
     return joined.select(moved.alias("high"), F.col("lowest").alias("low")).distinct()
 
 

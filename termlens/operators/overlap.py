@@ -7,6 +7,7 @@ a set adds only linear work. What needs care is a *hub*, a member of very many s
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termlens.operators.joins import join_lookup
 from termlens.session import shuffle_partitions
 from termlens.sources.scratch import checkpointed
 
@@ -93,7 +94,7 @@ def _hub_tiles(memberships: DataFrame, strip_sets: int) -> DataFrame:
     """Cut each hub's sets into strips of about ``strip_sets`` and spread the tiles of two strips over tasks."""
     strip_counts = memberships.groupBy("member").agg(F.ceil(F.count("*") / strip_sets).alias("strips"))
     copies = (
-        memberships.join(strip_counts, "member")
+        join_lookup(memberships, strip_counts, ["member"])
         .groupBy("member", "strips", F.pmod(F.xxhash64("set_id"), F.col("strips")).alias("strip"))
         .agg(F.collect_list("set_id").alias("sets"))
         .select("member", "strip", F.explode(F.sequence(F.lit(0), F.col("strips") - 1)).alias("partner"), "sets")
@@ -114,7 +115,7 @@ def _with_sizes(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
     """Add every column of ``sizes`` for both sets of a pair, with the suffixes ``_a`` and ``_b``."""
     for side in "ab":
         names = [f"set_{side}" if name == "set_id" else f"{name}_{side}" for name in sizes.columns]
-        pairs = pairs.join(sizes.toDF(*names), f"set_{side}")
+        pairs = join_lookup(pairs, sizes.toDF(*names), [f"set_{side}"])
     return pairs
 
 

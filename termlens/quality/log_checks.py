@@ -11,6 +11,7 @@ from termlens import codebooks, directory
 from termlens.enrolments import calendar_rows
 from termlens.functions import weeks
 from termlens.functions.numeric import finite
+from termlens.operators.joins import join_lookup
 from termlens.operators.keys import any_null, first_per_key
 from termlens.operators.reshape import as_rows
 from termlens.schemas import AVERAGES, COUNTERS, ENROLMENT_KEY, EVENT_KINDS, LOGS, WEEK_KEY
@@ -44,7 +45,7 @@ def audit_rules(logs: DataFrame, departments: DataFrame) -> DataFrame:
         {"rule": rule, "failing_rows": F.count_if(broken), "checked_rows": F.count("*")}
         for rule, broken in _rules().items()
     )
-    return logs.join(directory.listings(departments), "depart", "left").select(counts)
+    return join_lookup(logs, directory.listings(departments), ["depart"], "left").select(counts)
 
 
 def dedupe_weeks(logs: DataFrame) -> DataFrame:

@@ -66,10 +66,10 @@ class Table:
         self._conform(rows).write.insertInto(self.name)
 
     def publish(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> DataFrame:
-        """Replace the contents with ``rows``, which may be computed from the table itself.
+        """Replace the contents with ``rows``, which may be computed from the table itself, and return them.
 
-        ``check`` sees the written rows before any reader does, and refuses them by raising. After any
-        failure the table is as it was. Returns the new contents.
+        ``check`` sees the written rows before any reader does, and refuses them by raising. After a
+        failure the table holds its old rows or, if only the catalog update was left, all the new ones.
         """
         draft = self.write_draft(rows)
         if check:
