@@ -15,7 +15,7 @@ from termlens.explore.inspection import run_sql
 from termlens.explore.queries import run_sql_report
 from termlens.feed import merging
 from termlens.ingest.loading import load_csv
-from termlens.named_queries import named_queries
+from termlens.named_queries import named_queries, parse_options
 from termlens.plans.deployment import deploy
 from termlens.plans.nightly import backfill_mart, run_mart, run_mart_incrementally
 from termlens.plans.publishing import publish_chart_datasets, publish_reports
@@ -48,7 +48,8 @@ def _source(spark: SparkSession, args: Namespace, table: str) -> DataFrame:
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a named query on a folder of portal tables."""
-    return named_queries()[args.name](spark, args.data)
+    query = named_queries()[args.name]
+    return query(spark, args.data, **parse_options(query, dict(args.set)))
 
 
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -179,6 +180,7 @@ def build_parser() -> ArgumentParser:
     add = command("query", _query)
     add("--data", required=True, help="folder of NAME.parquet tables")
     add("name", choices=named_queries(), metavar="NAME", help="see the list command")
+    add("--set", type=_setting, action="append", default=[], metavar="OPTION=VALUE", help="such as seed=7")
     add = command("sql", _sql, tables)
     add("statement")
     add = command("load-csv", _load_csv, warehouse, exports)

@@ -63,18 +63,27 @@ def predict_final_grade(logs: DataFrame) -> DataFrame:
 
 
 def predict_failures(logs: DataFrame) -> DataFrame:
-    """Each held-out enrolment's probability of failing, by logistic regression on its first four weeks."""
+    """Each held-out enrolment's probability of failing, judged by its first four weeks, beside its outcome."""
+    graded = _early_examples(logs).where(F.isnotnull("failed"))
+    probability = _fit_failure_model(graded.where(~_held_out()))
+    return graded.where(_held_out()).withColumn("fail_probability", probability).drop("features")
+
+
+def warn_ungraded(logs: DataFrame) -> DataFrame:
+    """The model of `predict_failures` put to use: learned from all graded enrolments and applied to the others."""
+    examples = _early_examples(logs)
+    probability = _fit_failure_model(examples.where(F.isnotnull("failed")))
+    return examples.where(F.isnull("failed")).withColumn("fail_probability", probability).drop("failed", "features")
+
+
+def _early_examples(logs: DataFrame) -> DataFrame:
     outcomes = summarize(logs).select(*ENROLMENT_KEY, (valid_grade() == codebooks.FAILING).alias("failed"))
-    examples = checkpointed(outcomes.where(F.isnotnull("failed")).join(_early_activity(logs), list(ENROLMENT_KEY)))
-    training = examples.where(~_held_out()).select(
-        array_to_vector("features").alias("features"), F.col("failed").cast("double").alias("label")
-    )
-    probability = _fit_logistic(training).alias("fail_probability")
-    return examples.where(_held_out()).select(*ENROLMENT_KEY, "failed", "early_events", probability)
+    return checkpointed(outcomes.join(_early_activity(logs), list(ENROLMENT_KEY)))
 
 
-def _fit_logistic(training: DataFrame) -> Column:
-    """The fitted probability of label 1, as an expression over an array of ``features``."""
+def _fit_failure_model(examples: DataFrame) -> Column:
+    """A logistic regression's probability of failing, as an expression over the array of ``features``."""
+    training = examples.select(array_to_vector("features"), F.col("failed").cast("double")).toDF("features", "label")
     share = training.agg(F.avg("label")).first()[0] or 0.0
     if share in (0.0, 1.0):
         return F.lit(share)

@@ -21,6 +21,11 @@ def predict_failing_enrolments(spark: SparkSession, data_dir: str) -> DataFrame:
     return grades.predict_failures(read_logs(spark, data_dir))
 
 
+def warn_ungraded_enrolments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The early warning for the enrolments that have no grade yet."""
+    return grades.warn_ungraded(read_logs(spark, data_dir))
+
+
 def forecast_weekly_activity(spark: SparkSession, data_dir: str, target_week: int = 20) -> DataFrame:
     """Each enrolment's events in ``target_week``, forecast from the weeks before it."""
     return forecast.forecast_week(read_logs(spark, data_dir), target_week)

@@ -1,7 +1,8 @@
 """Finding queries by name: every ``queries`` module's functions that need only a session and a data folder."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from datetime import datetime
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,16 @@ def named_queries() -> dict[str, Query]:
     }
 
 
+def parse_options(query: Query, texts: Mapping[str, str]) -> dict:
+    """Values for a query's optional parameters, each read as the type of its default."""
+    parameters = inspect.signature(query).parameters.values()
+    types = {option.name: type(option.default) for option in parameters if option.default is not option.empty}
+    if unknown := texts.keys() - types.keys():
+        raise ValueError(f"{query.__name__} has no option {min(unknown)}; it has {', '.join(types) or 'none'}")
+    readers = {name: datetime.fromisoformat if kind is datetime else kind for name, kind in types.items()}
+    return {name: readers[name](text) for name, text in texts.items()}
+
+
 def _is_query(function: Callable) -> bool:
     parameters = inspect.signature(function).parameters.values()
     required = [parameter.name for parameter in parameters if parameter.default is parameter.empty]

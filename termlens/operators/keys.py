@@ -7,6 +7,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from termlens.sources.scratch import stored
+
 
 class KeyViolation(ValueError):
     """A table holds a repeated or incomplete key."""
@@ -27,20 +29,29 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column])
     return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
+def _broken_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*keys).count().where((F.col("count") > 1) | any_null(keys))
+
+
 def key_violations(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The repeated and incomplete keys, with their ``row_count``, distinct ``versions`` and ``null_key``."""
+    """The repeated and incomplete keys, with their ``row_count``, distinct ``versions`` and ``null_key``.
+
+    The keys are found from their own columns first. While they are few, only their rows are shuffled whole.
+    """
+    key = F.struct(*keys).alias("_key")
     return (
-        rows.groupBy(*rows.columns)
+        rows.select("*", key)
+        .join(stored(_broken_keys(rows, keys).select(key)), "_key", "left_semi")
+        .groupBy(*rows.columns)
         .agg(F.count("*").alias("_copies"))
         .groupBy(*keys)
         .agg(F.sum("_copies").alias("row_count"), F.count("*").alias("versions"))
         .withColumn("null_key", any_null(keys))
-        .where((F.col("row_count") > 1) | F.col("null_key"))
     )
 
 
 def require_key(rows: DataFrame, keys: Sequence[str]) -> None:
     """Raise `KeyViolation` unless ``keys`` are unique and never null. Only the key columns are read."""
-    broken = rows.groupBy(*keys).count().where((F.col("count") > 1) | any_null(keys)).orderBy(*keys).first()
+    broken = _broken_keys(rows, keys).orderBy(*keys).first()
     if broken:
         raise KeyViolation(f"repeated or incomplete key: {broken.asDict()}")

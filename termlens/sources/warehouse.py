@@ -1,5 +1,6 @@
 """Catalog tables on Parquet that can be appended to or replaced as a whole."""
 
+import atexit
 import re
 import uuid
 from collections.abc import Callable, Mapping
@@ -26,6 +27,11 @@ def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _forget_scratch_namespace(namespace: str) -> None:
+    if spark := SparkSession.getActiveSession():
+        spark.sql(f"DROP NAMESPACE IF EXISTS {_identifier(namespace)} CASCADE")
+
+
 class Table:
     """A catalog table whose location is the newest committed version under ``root``."""
 
@@ -110,8 +116,11 @@ class Warehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """An empty warehouse whose files last as long as this application."""
-        return cls(spark, scratch_folder(spark, "warehouse"), f"termlens_{uuid.uuid4().hex}")
+        """An empty warehouse that lasts as long as this application."""
+        namespace = f"termlens_{uuid.uuid4().hex}"
+        if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            atexit.register(_forget_scratch_namespace, namespace)
+        return cls(spark, scratch_folder(spark, "warehouse"), namespace)
 
     def table(self, name: str, schema: StructType) -> Table:
         """Open a table, creating it empty if it is absent."""

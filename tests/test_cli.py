@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 
 from termlens.cli import main
-from termlens.named_queries import named_queries
+from termlens.named_queries import named_queries, parse_options
 from termlens.sources.tables import table_path
 from tests import golden
 from tests.support import assert_same_rows, log_row, write_tables
@@ -23,6 +23,14 @@ def test_an_unknown_query_is_a_usage_error(tmp_path):
         main(["query", "no_such_query", "--data", str(tmp_path)])
 
 
+def test_options_are_read_as_the_types_of_their_defaults():
+    queries = named_queries()
+    assert parse_options(queries["approx_busiest_courses"], {"share": "0.05"}) == {"share": 0.05}
+    assert parse_options(queries["refresh_student_mart"], {"rerun": "2024-07-01"}) == {"rerun": datetime(2024, 7, 1)}
+    with pytest.raises(ValueError, match="it has size, seed"):
+        parse_options(queries["sample_log_rows"], {"rows": "3"})
+
+
 def test_a_mart_is_not_built_from_a_table_that_was_never_loaded(spark, tmp_path):
     with pytest.raises(SystemExit, match="no table user_logs"):
         main(["mart", "--warehouse", str(tmp_path), "--namespace", "unloaded"])
@@ -32,8 +40,9 @@ def test_results_are_shown_or_written(spark, tmp_path, capsys):
     data = write_tables(tmp_path, user_logs=golden.LOGS, departments=golden.DEPARTMENTS)
     main(["sql", "SELECT max(name) FROM departments", "--data", data])
     assert "Gamma" in capsys.readouterr().out
-    main(["query", "course_count", "--data", data, "--output", str(tmp_path / "answer")])
-    assert_same_rows(spark.read.parquet(str(tmp_path / "answer")), [(2,)])
+    answer = str(tmp_path / "answer")
+    main(["query", "top_department_for_grade", "--set", "grade=5", "--data", data, "--output", answer])
+    assert_same_rows(spark.read.parquet(answer), [("Beta", 1)])
 
 
 def test_deploy_then_merge_the_feed_then_refresh(spark, tmp_path):

@@ -123,6 +123,16 @@ def test_failure_warning_without_failures_to_learn_from(spark):
     assert_same_rows(grades.predict_failures(logs), [(5, 1, True, 2, 0.0)])
 
 
+def test_ungraded_enrolments_are_warned_by_their_first_weeks_alone(spark):
+    graded = [log_row(n, 1, 6, n, namer_level=2 if n < 10 else 4) for n in range(40)]
+    late_starter = [log_row(100, 1, 6, 1, namer_level=None), log_row(100, 1, 10, 500, namer_level=None)]
+    others = [log_row(101, 1, 20, 1, namer_level=0), log_row(102, 1, 6, 35, namer_level=None)]
+    warnings = grades.warn_ungraded(frame(spark, graded + late_starter + others))
+    risk = dict(warnings.select("userid", "fail_probability").collect())
+    assert risk.keys() == {100, 101, 102}
+    assert risk[100] == risk[101] > 0.5 > risk[102]
+
+
 def test_grade_predictions_ignore_held_out_grades(spark, data_dir):
     logs = read_logs(spark, data_dir)
     rows = grades.predict_final_grade(logs).collect()
