@@ -6,9 +6,10 @@ import pytest
 
 from termlens.cli import main
 from termlens.named_queries import named_queries, parse_options
+from termlens.sources.jdbc import Database, store_table
 from termlens.sources.tables import table_path
 from tests import golden
-from tests.support import assert_same_rows, log_row, write_tables
+from tests.support import assert_same_rows, frame, log_row, write_tables
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):
@@ -60,3 +61,32 @@ def test_deploy_then_merge_the_feed_then_refresh(spark, tmp_path):
     mart = spark.table("portal.student_performance")
     shown = mart.select("department_name", "final_grade", "total_events", "last_update")
     assert_same_rows(shown, [("Beta", 4, 8, datetime(2024, 6, 30, 2))])
+
+
+def test_load_from_a_database_and_from_csv_then_backfill(spark, tmp_path):
+    url = "jdbc:derby:memory:command_line;create=true"
+    store_table(frame(spark, [log_row(1, 10, 6, 5)]), Database(url), "portal_logs")
+    (tmp_path / "directory").mkdir()
+    (tmp_path / "directory" / "export.csv").write_text("id,name\n1,Alpha\n")
+    message = {"message_id": 1, "sent_at": datetime(2024, 7, 1, 12), **log_row(2, 10, 7, 3)}
+    feed = table_path(write_tables(tmp_path, log_feed=[message]), "log_feed")
+    folder, answer = str(tmp_path / "warehouse"), str(tmp_path / "answer")
+    warehouse = ["--warehouse", folder, "--namespace", "backfilled"]
+
+    main(["load-database", url, "portal_logs", *warehouse])
+    main(["load-csv", str(tmp_path / "directory"), "--layout", "departments", *warehouse])
+    main(["backfill", feed, "2024-07-01", "2024-07-02", *warehouse])
+    statement = "SELECT student_id, department_name, day(last_update) FROM student_performance"
+    main(["sql", statement, "--warehouse", folder, "--output", answer])
+    assert_same_rows(spark.read.parquet(answer), [(1, "Alpha", 1), (2, "Alpha", 2)])
+
+
+def test_a_stream_can_be_read_without_advancing_it(spark, tmp_path):
+    landing, answer = str(tmp_path / "landing"), str(tmp_path / "answer")
+    stream = ["stream", "weekly-activity", landing, "--warehouse", str(tmp_path), "--namespace", "streamed"]
+    arrival = frame(spark, [log_row(1, 10, 6, 4)]).write.mode("append")
+    arrival.parquet(landing)
+    main(stream)
+    arrival.parquet(landing)
+    main([*stream, "--read-only", "--output", answer])
+    assert_same_rows(spark.read.parquet(answer), [(6, 1, 4, 4.0, 1)])
