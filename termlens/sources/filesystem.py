@@ -37,6 +37,13 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(file, False).close()
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file another name."""
+    file_system, file = _locate(spark, path)
+    if not file_system.rename(file, _locate(spark, new_path)[1]):
+        raise OSError(f"{path} could not be renamed to {new_path}")
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder; none if the folder is absent."""
     file_system, folder = _locate(spark, path)

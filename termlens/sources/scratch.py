@@ -10,6 +10,9 @@ from termlens.sources.filesystem import make_temporary_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Settings for a series of stored steps: Spark frees each step's shuffle files as it ends, not at a later collection.
+PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def _application_folder(spark: SparkSession) -> str:
     context = spark.sparkContext

@@ -1,13 +1,12 @@
 """Starting a stream, and finding what it has stored."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from termlens.session import shuffle_partitions
+from termlens.session import session_settings, shuffle_partitions
 
 # Bounds the work of a batch, and so of its busiest task, however large the backlog is.
 MAX_FILES_PER_BATCH = 1000
@@ -52,25 +51,10 @@ class StreamJob:
             settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         writer = self.writer.trigger(processingTime=every) if every else self.writer.trigger(availableNow=True)
         # A query copies the session's settings as it starts.
-        with _session_settings(self.spark, settings):
+        with session_settings(self.spark, settings):
             return writer.start(checkpointLocation=f"{self.folder}/progress")
 
     def catch_up(self, state_partitions: int | None = None) -> DataFrame:
         """Process all input that has arrived and return the output."""
         self.start(state_partitions=state_partitions).awaitTermination()
         return self.read()
-
-
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
