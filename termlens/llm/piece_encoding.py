@@ -60,13 +60,13 @@ def segment_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     ids = np.array(list(vocabulary.ids.values()), np.int32)
     table = pa.table({"piece": list(vocabulary.ids), "id": ids, "score": vocabulary.scores[ids]})
     pieces = words.sparkSession.createDataFrame(table)
-    size, start, stop = F.octet_length("word"), F.col("start"), F.col("stop")
-    last_stop = F.least(size, start + max(map(len, vocabulary.ids)))
+    start, stop = F.col("start"), F.col("stop")
+    first_start = F.greatest(stop - max(map(len, vocabulary.ids)), F.lit(0))
     return (
-        # Edges then arrive in order, which makes the sort inside their aggregate linear.
+        # Edges then arrive in the order in which they are grouped and folded, which makes sorting them linear.
         words.sortWithinPartitions("word")
-        .withColumn("start", F.explode(F.sequence(F.lit(0), size - 1)))
-        .withColumn("stop", F.explode(F.sequence(start + 1, last_stop)))
+        .withColumn("stop", F.explode(F.sequence(F.lit(1), F.octet_length("word"))))
+        .withColumn("start", F.explode(F.sequence(first_start, stop - 1)))
         .withColumn("piece", F.col("word").cast("binary").substr(start + 1, stop - start))
         .join(F.broadcast(pieces), "piece")
         .groupBy("word", "count")
