@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from termlens.llm.documents import whole_text
 
 # A slice holds the texts that start within this many bytes, which bounds a task's working arrays.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 
 
 def utf8_view(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -27,10 +27,12 @@ def utf8_view(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slices(texts: pa.Array) -> Iterator[slice]:
-    """Ranges of rows that cover ``texts`` and hold about `SLICE_BYTES` each."""
+    """Ranges of rows that cover ``texts`` and hold about `SLICE_BYTES` each. Arrow frees memory after each."""
     _, offsets = utf8_view(texts)
     starts = np.flatnonzero(np.diff(offsets[:-1] // SLICE_BYTES, prepend=-1))
-    return (slice(start, stop) for start, stop in pairwise([*starts.tolist(), len(texts)]))
+    for start, stop in pairwise([*starts.tolist(), len(texts)]):
+        yield slice(start, stop)
+        pa.default_memory_pool().release_unused()
 
 
 def per_text(compute: Callable[..., pa.Array], result_type: str, text: Column | str, *others: Column) -> Column:
