@@ -1,13 +1,13 @@
 """Numbers for the questions that the charts leave to the eye."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termlens import codebooks
 from termlens.charts.boxplot import METRICS
 from termlens.charts.headcounts import department_size_vs_grade
 from termlens.enrolments import summarize, valid_grade
-from termlens.functions.numeric import finite
+from termlens.functions.numeric import at_least_zero, finite
 from termlens.operators.ranking import with_running_totals
 from termlens.operators.reshape import as_rows
 from termlens.schemas import COUNTERS
@@ -66,8 +66,8 @@ def activity_grade_correlation(logs: DataFrame) -> DataFrame:
     return every_metric.join(correlations, "metric", "left").fillna({"enrolments": 0})
 
 
-def _varies(name: str) -> Column:
-    return F.min(name) < F.max(name)
+def _varies(value: Column | str) -> Column:
+    return F.min(value) < F.max(value)
 
 
 def _centred_correlation(x: str, y: str) -> Column:
@@ -100,15 +100,20 @@ def funding_activity_test(logs: DataFrame) -> DataFrame:
 
     A student's weekly rows are not independent, so one observation is a student's mean under one funding code.
     """
+
+    def exact_mean(value: Column) -> Column:
+        """Rounding would make the means of equal values differ with their number, and pass for variance."""
+        return F.when(_varies(value), F.avg(value)).otherwise(F.min(value))
+
     students = (
         logs.where(F.isnotnull("userid") & F.col("name_osno").isin(*codebooks.FUNDING))
         .groupBy("userid", "name_osno")
-        .agg(*[F.avg(finite(F.col(metric))).alias(metric) for metric in METRICS])
+        .agg(*[exact_mean(finite(F.col(metric))).alias(metric) for metric in METRICS])
     )
 
     def sample(metric: str, funding: int) -> Column:
         value = F.when(F.col("name_osno") == funding, F.col(metric))
-        squared_error = F.try_divide(F.var_samp(value), F.count(value))
+        squared_error = F.try_divide(F.var_samp(value) * _varies(value).cast("int"), F.count(value))
         return F.struct(F.count(value).alias("n"), F.avg(value).alias("mean"), squared_error.alias("squared_error"))
 
     samples = students.select(
@@ -129,3 +134,50 @@ def funding_activity_test(logs: DataFrame) -> DataFrame:
         F.try_divide(state["mean"] - fee["mean"], F.sqrt(squared_error)).alias("t_stat"),
         F.try_divide(squared_error**2, spread).alias("degrees_of_freedom"),
     )
+
+
+def activity_mix_test(logs: DataFrame) -> DataFrame:
+    """Kruskal-Wallis tests of whether levels, or grades, differ in each funnel stage's share of a student's activity.
+
+    One observation is a student's rows under one code. Exact ranks are the running totals of the table of how many
+    observations have each share. The statistic is the variance of the ranks between groups over their whole variance,
+    which is the form that needs no further correction for ties.
+    """
+    factors = {"level": ("leveled", codebooks.LEVELS), "grade": ("namer_level", codebooks.GRADES)}
+    codes = sorted({code for _, codebook in factors.values() for code in codebook})
+    stages = list(codebooks.FUNNEL_STAGES)
+    total = sum(map(F.col, stages))
+    groups = as_rows(
+        {"factor": factor, "code": F.when(F.col(column).isin(*codebook), F.col(column))}
+        for factor, (column, codebook) in factors.items()
+    )
+    frequencies = (
+        logs.select("userid", groups, *stages)
+        .where(F.isnotnull("userid") & F.isnotnull("code"))
+        .groupBy("factor", "code", "userid")
+        .agg(*[F.sum(at_least_zero(stage)).alias(stage) for stage in stages])
+        .where(total > 0)
+        .select("factor", "code", as_rows({"metric": stage, "share": F.col(stage) / total} for stage in stages))
+        .groupBy("factor", "metric", "share")
+        .agg(F.count("*").alias("tied"), *[F.count_if(F.col("code") == code).alias(f"with_{code}") for code in codes])
+    )
+
+    weight, rank = F.col("weight"), F.col("tied_before") + (F.col("tied") - F.col("tied_total")) / 2
+    by_code = (
+        with_running_totals(frequencies, ["factor", "metric"], ["share"], ["tied"])
+        .select("*", as_rows({"code": code, "weight": F.col(f"with_{code}")} for code in codes))
+        .where(weight > 0)
+        .groupBy("factor", "metric", "code")
+        .agg(
+            F.sum(weight).alias("observations"),
+            (F.sum(weight * F.col("share")) / F.sum(weight)).alias("mean_share"),
+            (F.sum(weight * rank) / F.sum(weight)).alias("centred_rank"),
+            F.sum(weight * rank**2).alias("squares"),
+        )
+    )
+    test = Window.partitionBy("factor", "metric")
+    n = F.sum("observations").over(test)
+    between = F.sum(F.col("observations") * F.col("centred_rank") ** 2).over(test)
+    h_stat = F.when(F.count("*").over(test) > 1, F.try_divide((n - 1) * between, F.sum("squares").over(test)))
+    results = {"mean_rank": F.col("centred_rank") + (n + 1) / 2, "h_stat": h_stat}
+    return by_code.withColumns(results).drop("centred_rank", "squares")

@@ -1,6 +1,7 @@
 """Samples, column profiles and SQL over any tables."""
 
 from collections.abc import Mapping
+from os.path import commonprefix
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,15 +12,17 @@ from termlens.operators.reshape import as_rows
 def sample_rows(table: DataFrame, size: int, seed: int) -> DataFrame:
     """Draw exactly ``size`` rows of a Parquet table without replacement, or all of them if it has fewer.
 
-    A row's lot is a hash of the seed and its place in its file, and the lowest lots win. Copies of a row thus draw
-    separately, and the draw does not depend on how Spark splits the files, as ``rand`` would. Lots need no column,
-    so only the files that hold a winner are read in full.
+    A row's lot is a hash of the seed, its file's path within the table and its place in that file, and the lowest
+    lots win. Copies of a row thus draw separately, and the draw depends neither on where the table lies nor, as
+    ``rand`` would, on how Spark splits the files. Only the files that hold a winner are read in full.
     """
+    files = [file.split("/") for file in table.inputFiles()]
+    depth = max(map(len, files), default=1) - len(commonprefix([segments[:-1] for segments in files]))
     path = F.col("_metadata.file_path")
-    lot = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
+    lot = F.xxhash64(F.lit(seed), F.substring_index(path, "/", -depth), "_metadata.file_size", "_metadata.row_index")
     winners = table.select(lot.alias("lot"), path.alias("path")).orderBy("lot").limit(size)
-    highest, files = winners.agg(F.max("lot"), F.collect_set("path")).first()
-    return table.where(path.isin(files) & (lot <= highest)).orderBy(lot, path).limit(size)
+    highest, drawn_files = winners.agg(F.max("lot"), F.collect_set("path")).first()
+    return table.where(path.isin(drawn_files) & (lot <= highest)).orderBy(lot, path).limit(size)
 
 
 def profile_columns(table: DataFrame) -> DataFrame:

@@ -31,15 +31,24 @@ class LinearFit:
 
 def fit_linear(rows: DataFrame, predictors: Sequence[str], target: Column) -> LinearFit:
     """Fit ``target`` on ``predictors`` and an intercept. No value may be null. No rows give all zeros."""
-    terms = [F.lit(1.0), *[F.col(name).cast("double") for name in predictors], target.cast("double")]
+    terms = [*[F.col(name).cast("double") for name in predictors], target.cast("double")]
     cells = list(combinations_with_replacement(range(len(terms)), 2))
-    count, *sums = rows.agg(F.count("*"), *[F.sum(terms[i] * terms[j]) for i, j in cells]).first()
+    count, means, varies, covariances = rows.agg(
+        F.count("*"),
+        F.array(*map(F.avg, terms)),
+        F.array(*[F.min(term) < F.max(term) for term in terms]),
+        F.array(*[F.covar_pop(terms[i], terms[j]) for i, j in cells]),
+    ).first()
+    if not count:
+        return LinearFit(0.0, dict.fromkeys(predictors, 0.0), 0, False)
+    # Centred moments keep a narrow range far from zero apart from the intercept. Those of a constant are only rounding.
     moments = np.zeros((len(terms), len(terms)))
-    for (i, j), value in zip(cells, sums):
-        moments[i, j] = moments[j, i] = value or 0.0
+    for (i, j), value in zip(cells, covariances):
+        moments[i, j] = moments[j, i] = value if varies[i] and varies[j] else 0.0
 
     gram, with_target = moments[:-1, :-1], moments[:-1, -1]
     scale = np.sqrt(np.where(gram.diagonal() > 0, gram.diagonal(), 1.0))
     scaled, _, rank, _ = np.linalg.lstsq(gram / np.outer(scale, scale), with_target / scale, rcond=_COLLINEAR)
-    intercept, *slopes = (scaled / scale).tolist()
-    return LinearFit(intercept, dict(zip(predictors, slopes)), count, bool(rank == len(gram)))
+    slopes = scaled / scale
+    intercept = float(means[-1] - slopes @ means[:-1])
+    return LinearFit(intercept, dict(zip(predictors, slopes.tolist())), count, bool(rank == len(gram)))

@@ -4,7 +4,7 @@ from collections import Counter
 
 from termlens.explore import queries
 from termlens.schemas import LOGS
-from tests.support import assert_same_rows, duckdb_rows, log_row, write_tables
+from tests.support import assert_same_rows, duckdb_rows, frame, log_row, write_tables
 
 
 def test_preview_and_sample_give_stored_rows(spark, awkward_dir):
@@ -30,6 +30,15 @@ def test_copies_of_a_row_are_drawn_independently(spark, tmp_path):
     assert queries.sample_log_rows(spark, folder, size=5000).count() == 1000
 
 
+def test_equal_files_in_different_partitions_draw_separately(spark, tmp_path):
+    rows = [log_row(student, 10, week) for week in range(20) for student in range(50)]
+    frame(spark, rows).coalesce(1).write.partitionBy("num_week").parquet(str(tmp_path / "user_logs.parquet"))
+    draws = [queries.sample_log_rows(spark, str(tmp_path), size=10, seed=seed).collect() for seed in range(8)]
+    weeks = Counter(row.num_week for draw in draws for row in draw)
+    assert len(weeks) >= 15 and max(weeks.values()) <= 16
+    assert all(len({row.userid for row in draw}) > 3 for draw in draws)
+
+
 def test_an_empty_table_still_has_a_profile(spark, empty_dir):
     expected = [(place, field.name, field.dataType.simpleString(), 0, 0) for place, field in enumerate(LOGS, start=1)]
     assert_same_rows(queries.profile_log_columns(spark, empty_dir), expected)

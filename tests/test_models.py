@@ -47,6 +47,14 @@ def test_regression_on_twin_predictors_has_no_coefficients(spark):
     assert_same_rows(grades.grade_regression(frame(spark, rows)).select("coefficient", "enrolments"), [(None, 40)] * 5)
 
 
+def test_a_predictor_with_a_narrow_range_is_fitted(spark):
+    counts = [(10_000 + n % 11, n % 7, n % 5, n % 3) for n in range(200)]
+    marks = [2 + n * n % 13 % 4 for n in range(200)]
+    rows = [log_row(n, 1, 6, namer_level=marks[n], **dict(zip(EVENT_KINDS, counts[n]))) for n in range(200)]
+    direct = np.linalg.lstsq(np.column_stack([np.ones(200), np.log1p(counts)]), marks)[0]
+    assert [row.coefficient for row in grades.grade_regression(frame(spark, rows)).collect()] == pytest.approx(direct)
+
+
 def test_a_constant_predictor_is_noticed_despite_the_rounding_of_a_long_sum(spark):
     rows = spark.range(2_000_000, numPartitions=1).withColumn("constant", F.log1p(F.lit(1)))
     assert not fit_linear(rows, ["constant"], F.col("id")).unique
