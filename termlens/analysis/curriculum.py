@@ -8,7 +8,7 @@ from termlens.enrolments import identified
 from termlens.functions.numeric import single_bit
 from termlens.operators.components import component_roots
 from termlens.operators.joins import join_lookup
-from termlens.operators.overlap import set_overlaps, similar_sets
+from termlens.operators.overlap import set_overlaps, similarity_links
 from termlens.schemas import ENROLMENT_KEY
 from termlens.sources.scratch import checkpointed, stored
 
@@ -30,7 +30,7 @@ def course_blocks(logs: DataFrame, min_jaccard: float = 0.25) -> DataFrame:
     A block is named after its smallest course.
     """
     audiences = _audiences(logs)
-    roots = component_roots(similar_sets(audiences, min_jaccard), "set_a", "set_b").toDF("courseid", "block_id")
+    roots = component_roots(similarity_links(audiences, min_jaccard), "set_a", "set_b").toDF("courseid", "block_id")
     sizes = roots.groupBy("block_id").agg((F.count("*") + 1).alias("block_courses"))
     return (
         audiences.select(F.col("set_id").alias("courseid"))

@@ -185,3 +185,32 @@ FUNDING_TEST_SQL = " UNION ALL ".join(
     """
     for name in ("s_all_avg", "s_course_viewed_avg", "s_q_attempt_viewed_avg")
 )
+
+ACTIVITY_MIX_TEST_SQL = """
+WITH sums AS (
+    SELECT factor, code, userid, sum(greatest(s_course_viewed, 0)) AS s_course_viewed,
+           sum(greatest(s_q_attempt_viewed, 0)) AS s_q_attempt_viewed,
+           sum(greatest(s_a_submission_status_viewed, 0)) AS s_a_submission_status_viewed
+    FROM (SELECT 'level' AS factor, leveled AS code, * FROM user_logs WHERE leveled BETWEEN 1 AND 4
+          UNION ALL SELECT 'grade', namer_level, * FROM user_logs WHERE namer_level BETWEEN 2 AND 5)
+    WHERE userid IS NOT NULL GROUP BY ALL
+), shares AS (
+    SELECT factor, metric, code, amount / sum(amount) OVER student AS share
+    FROM (UNPIVOT sums ON COLUMNS('^s_') INTO NAME metric VALUE amount)
+    WINDOW student AS (PARTITION BY factor, code, userid) QUALIFY sum(amount) OVER student > 0
+), ranked AS (
+    SELECT *, count(*) OVER (PARTITION BY factor, metric, share) AS tied,
+           rank() OVER (PARTITION BY factor, metric ORDER BY share) AS first_rank,
+           count(*) OVER (PARTITION BY factor, metric) AS n
+    FROM shares
+), by_code AS (
+    SELECT factor, metric, code, n, count(*) AS observations, avg(share) AS mean_share,
+           avg(first_rank + (tied - 1) / 2) AS mean_rank, sum(tied * tied - 1) AS ties
+    FROM ranked GROUP BY ALL
+)
+SELECT factor, metric, code, observations, mean_share, mean_rank,
+       CASE WHEN count(*) OVER test > 1
+            THEN 12 / (n * (n + 1)) * sum(observations * (mean_rank - (n + 1) / 2) ^ 2) OVER test
+                 / nullif(1 - sum(ties) OVER test / (n ^ 3 - n), 0) END AS h_stat
+FROM by_code WINDOW test AS (PARTITION BY factor, metric)
+"""

@@ -89,3 +89,8 @@ def department_size_grade_correlation(spark: SparkSession, data_dir: str) -> Dat
 def funding_activity_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether fee-paying students are less active than state-funded ones."""
     return statistics.funding_activity_test(read_logs(spark, data_dir))
+
+
+def activity_mix_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether levels, or grades, divide their activity differently among course views, quizzes and submissions."""
+    return statistics.activity_mix_test(read_logs(spark, data_dir))

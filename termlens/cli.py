@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from termlens.explore.inspection import run_sql
 from termlens.explore.queries import run_sql_report
 from termlens.feed import merging
-from termlens.ingest.loading import load_csv
+from termlens.ingest.loading import load_csv, migrate_table
+from termlens.mart.history import HISTORY_TABLE, column_changes, publish_activity_history
 from termlens.named_queries import named_queries, parse_options
 from termlens.plans.deployment import deploy
-from termlens.plans.nightly import backfill_mart, run_mart, run_mart_incrementally
+from termlens.plans.nightly import MART_TABLE, backfill_mart, run_mart, run_mart_in_database, run_mart_incrementally
 from termlens.plans.publishing import publish_chart_datasets, publish_reports
-from termlens.schemas import FEED, LOGS, WEEK_KEY
+from termlens.schemas import FEED, LOGS, MART, WEEK_KEY
 from termlens.session import build_session
 from termlens.sources.jdbc import Database, fetch_table
 from termlens.sources.tables import SCHEMAS
@@ -46,6 +47,16 @@ def _source(spark: SparkSession, args: Namespace, table: str) -> DataFrame:
     return warehouse.table(table, SCHEMAS[table]).read()
 
 
+def _logs_and_feed(spark: SparkSession, args: Namespace) -> DataFrame:
+    logs = _source(spark, args, "user_logs")
+    return merging.logs_with_feed(logs, _source(spark, args, "log_feed")) if args.log_feed else logs
+
+
+def _database(args: Namespace) -> Database:
+    lines = Path(args.properties).read_text().splitlines() if args.properties else []
+    return Database(args.url, dict(_setting(line) for line in lines if line), args.connections)
+
+
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a named query on a folder of portal tables."""
     query = named_queries()[args.name]
@@ -57,20 +68,26 @@ def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.data:
         return run_sql_report(spark, args.data, args.statement)
     warehouse = Warehouse(spark, args.warehouse)
-    return run_sql(spark, args.statement, {name: warehouse.read(name) for name in warehouse.table_names()})
+    return run_sql(spark, args.statement, warehouse.read_all(warehouse.table_names()))
 
 
 def _load_csv(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Append a folder of CSV exports to a table, and show the refused ones."""
-    table = args.table or args.layout
-    return load_csv(_warehouse(spark, args), args.folder, table, SCHEMAS[args.layout], args.multipart).rejected
+    """Append a folder of CSV exports to a table, once, and show the refused ones."""
+    warehouse, table = _warehouse(spark, args), args.table or args.layout
+    return load_csv(warehouse, args.folder, table, SCHEMAS[args.layout], args.multipart, load_id=args.load_id).rejected
 
 
 def _load_database(spark: SparkSession, args: Namespace) -> DataFrame:
     """Replace a table with the contents of a database table."""
-    lines = Path(args.properties).read_text().splitlines() if args.properties else []
-    database = Database(args.url, dict(_setting(line) for line in lines if line), args.connections)
-    return _warehouse(spark, args).publish(args.table, fetch_table(spark, database, args.source, args.split_on))
+    rows = fetch_table(spark, _database(args), args.source, args.split_on, args.dates)
+    return _warehouse(spark, args).publish(args.table, rows)
+
+
+def _migrate_database(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Append a loosely typed database log to the typed log, once, and show the quarantine."""
+    warehouse, database = _warehouse(spark, args), _database(args)
+    load = migrate_table(warehouse, database, args.source, args.table, LOGS, args.split_on, args.dates, args.load_id)
+    return load.rejected
 
 
 def _merge_feed(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -80,10 +97,27 @@ def _merge_feed(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _mart(spark: SparkSession, args: Namespace) -> DataFrame:
     """Build the student mart, or refresh it if there is one."""
-    logs = _source(spark, args, "user_logs")
-    if args.log_feed:
-        logs = merging.logs_with_feed(logs, _source(spark, args, "log_feed"))
-    return run_mart(_warehouse(spark, args), logs, _source(spark, args, "departments"), args.run_time, args.rebuild)
+    logs, departments = _logs_and_feed(spark, args), _source(spark, args, "departments")
+    return run_mart(_warehouse(spark, args), logs, departments, args.run_time, args.rebuild)
+
+
+def _mart_database(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Build or refresh the mart as a keyed table in a database."""
+    logs, departments = _logs_and_feed(spark, args), _source(spark, args, "departments")
+    return run_mart_in_database(_warehouse(spark, args), _database(args), args.table, logs, departments, args.run_time)
+
+
+def _mart_changes(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Count for each column the rows that differ between two stored states of the mart."""
+    states = args.states or _warehouse(spark, args).table(MART_TABLE, MART).versions()[-2:]
+    if len(states) < 2:
+        raise SystemExit("the mart has not been refreshed yet")
+    return column_changes(*[spark.read.schema(MART).parquet(folder) for folder in states])
+
+
+def _history(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store every enrolment's activity measures and category week by week."""
+    return publish_activity_history(_warehouse(spark, args), _source(spark, args, "user_logs"), args.table)
 
 
 def _mart_incremental(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -167,6 +201,17 @@ def build_parser() -> ArgumentParser:
     timed.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now(), help="by default now")
     exports = ArgumentParser(add_help=False)
     exports.add_argument("--multipart", action="store_true", help="accept or refuse subfolders rather than files")
+    once = ArgumentParser(add_help=False)
+    once.add_argument("--load-id", help="a load of this id takes effect once; by default it stands for the input")
+    database = ArgumentParser(add_help=False)
+    database.add_argument("url", help="JDBC URL")
+    database.add_argument("--properties", metavar="FILE", help="KEY=VALUE lines, such as user and password")
+    database.add_argument("--connections", type=int, default=Database.connections)
+    fetch = ArgumentParser(add_help=False, parents=[database])
+    fetch.add_argument("source", help="table in the database")
+    fetch.add_argument("--table", default="user_logs", help="target table")
+    fetch.add_argument("--split-on", nargs="+", default=WEEK_KEY, metavar="COLUMN", help="integers to spread rows by")
+    fetch.add_argument("--dates", nargs="+", default=(), metavar="COLUMN", help="columns of day.month.year text")
 
     parser = ArgumentParser(prog="termlens", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -183,23 +228,25 @@ def build_parser() -> ArgumentParser:
     add("--set", type=_setting, action="append", default=[], metavar="OPTION=VALUE", help="such as seed=7")
     add = command("sql", _sql, tables)
     add("statement")
-    add = command("load-csv", _load_csv, warehouse, exports)
+    add = command("load-csv", _load_csv, warehouse, exports, once)
     add("folder")
     add("--layout", choices=("user_logs", "user_logs_loose", "departments"), default="user_logs")
     add("--table", help="target table; by default named after the layout")
-    add = command("load-database", _load_database, warehouse)
-    add("url", help="JDBC URL")
-    add("source", help="table in the database")
-    add("--table", default="user_logs", help="target table")
-    add("--properties", metavar="FILE", help="KEY=VALUE lines, such as user and password")
-    add("--split-on", nargs="+", default=WEEK_KEY, metavar="COLUMN", help="integer columns that spread the rows")
-    add("--connections", type=int, default=Database.connections)
+    command("load-database", _load_database, warehouse, fetch)
+    command("migrate-database", _migrate_database, warehouse, fetch, once)
     add = command("merge-feed", _merge_feed, warehouse)
     add("mode", choices=_MERGES)
     add("log_feed", help="Parquet feed")
     add = command("mart", _mart, warehouse, sources, timed)
     add("--feed", dest="log_feed", help="Parquet feed to add to the log")
     add("--rebuild", action="store_true", help="ignore the stored mart")
+    add = command("mart-database", _mart_database, warehouse, database, sources, timed)
+    add("table", help="such as portal.student_performance")
+    add("--feed", dest="log_feed", help="Parquet feed to add to the log")
+    add = command("mart-changes", _mart_changes, warehouse)
+    add("--states", nargs=2, metavar="FOLDER", help="earlier and later Parquet mart; by default the last two versions")
+    add = command("history", _history, warehouse, sources)
+    add("--table", default=HISTORY_TABLE, help="target table")
     add = command("mart-incremental", _mart_incremental, warehouse, sources, timed)
     add("landing", help="folder in which Parquet feed files land")
     add = command("backfill", _backfill, warehouse, sources)

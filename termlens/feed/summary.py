@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termlens.feed.merging import logged_weeks
 from termlens.functions.numeric import sum_or_zero
 from termlens.operators.keys import any_null
 from termlens.schemas import WEEK_KEY
@@ -13,7 +14,7 @@ def daily_summary(logs: DataFrame, feed: DataFrame) -> DataFrame:
 
     The mart adds a restated week to the old one, so ``restating`` shows how far its totals drift from a merged log.
     """
-    logged = logs.select(*WEEK_KEY).distinct().withColumn("is_logged", F.lit(True))
+    logged = logged_weeks(logs, feed).withColumn("is_logged", F.lit(True))
     kinds = {
         "keyless": any_null(WEEK_KEY),
         "restating": F.isnotnull("is_logged"),

@@ -1,21 +1,18 @@
 """Checking and splitting single CSV lines.
 
-Fields are separated by commas. Double quotes enclose a field and are doubled inside it; a backslash is an
-ordinary character. Spark's parser forgives broken quoting and its file reader skips blank lines, so lines
-are checked against the grammar first and split afterwards.
+Fields are separated by the commas that lie outside double quotes; a backslash is an ordinary character. A field
+that is wholly enclosed in quotes loses them, and quotes are doubled inside it. Any other field is kept verbatim,
+its quotes included. Spark's own parser forgives unclosed quotes and ends a record at U+FFFF, and its file reader
+skips blank lines, so one grammar here both checks and splits.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from termlens.schemas import as_text
-
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
-
-# No line holds a line break, so with that as the null marker only an unquoted empty field is null.
-_PARSER_OPTIONS = {"escape": '"', "nullValue": "\n"}
+_FIELD = r'[^,"]*+(?:"[^"]*+"[^,"]*+)*+'
+_ENCLOSED = r'\A(?:"[^"]*+")++\z'
 
 
 def line_problem(line: Column, field_count: int) -> Column:
@@ -25,10 +22,22 @@ def line_problem(line: Column, field_count: int) -> Column:
         .when(line.rlike(rf"\A(?! *\z){_FIELD}(?:,{_FIELD}){{{field_count - 1}}}+\z"), None)
         .when(F.trim(line) == "", "blank line")
         .when(line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), "wrong field count")
-        .otherwise("unclosed or misplaced quote")
+        .otherwise("unclosed quote")
     )
 
 
 def split_fields(line: Column, schema: StructType) -> Column:
-    """The fields of a well-formed line as a struct of verbatim text, named by position after ``schema``."""
-    return F.from_csv(line, as_text(schema).toDDL(), _PARSER_OPTIONS)
+    """The fields of a well-formed line as a struct of text, named by position after ``schema``.
+
+    An empty field is null unless it is quoted.
+    """
+
+    def value(field: Column) -> Column:
+        inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"') & field.rlike(_ENCLOSED), inside).when(field != "", field)
+
+    def named(values: Column) -> Column:
+        return F.struct(*[F.get(values, place).alias(name) for place, name in enumerate(schema.names)])
+
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    return F.transform(F.array(F.transform(fields, value)), named)[0]

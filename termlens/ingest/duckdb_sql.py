@@ -5,7 +5,7 @@ from pyspark.sql.types import StructType
 from termlens.schemas import AVERAGES, COUNTERS, DEPARTMENTS, LOGS, LOOSE_LOGS
 
 _NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
-_FIELD = '("([^"]|"")*"|[^,"]*)'
+_FIELD = '((?:[^,"]|"[^"]*")*)'
 
 
 def _types(schema: StructType) -> dict[str, str]:
@@ -44,8 +44,8 @@ def _bad_columns(types: dict[str, str]) -> str:
 
 def _records(lines: str, schema: StructType) -> str:
     fields = ", ".join(
-        f"""CASE WHEN starts_with(f[{i}], '"') THEN replace(f[{i}][2:-2], '""', '"') ELSE nullif(f[{i}], '') END"""
-        f" AS {name}"
+        f"""CASE WHEN regexp_full_match(f[{i}], '"([^"]|"")*"') THEN replace(f[{i}][2:-2], '""', '"')"""
+        f" ELSE nullif(f[{i}], '') END AS {name}"
         for i, name in enumerate(schema.names, start=1)
     )
     return f"""
@@ -74,15 +74,16 @@ STAGED_LINES_SQL = f"SELECT * EXCLUDE (well_formed) FROM ({_records('log_csv_lin
 VALID_LINES_SQL = f"SELECT {_typed_columns(LOGS)} FROM ({STAGED_LINES_SQL}) t WHERE NOT ({_any_fails(LOGS)})"
 
 EXPORT_AUDIT_SQL = f"""
-SELECT file_id, count(*) AS records, count(problem) AS bad_lines,
+SELECT file_id, count(line_no) AS records, count(problem) AS bad_lines,
        min(line_no) FILTER (problem IS NOT NULL) AS first_bad_line,
        first(problem ORDER BY line_no) FILTER (problem IS NOT NULL) AS first_problem, bad_lines = 0 AS accepted
 FROM (SELECT file_id, line_no,
              CASE WHEN trim(line_text, ' ') = '' THEN 'blank line'
-                  WHEN NOT regexp_full_match(line_text, '{_FIELD}(,{_FIELD})*') THEN 'unclosed or misplaced quote'
+                  WHEN NOT regexp_full_match(line_text, '{_FIELD}(,{_FIELD})*') THEN 'unclosed quote'
                   WHEN NOT well_formed THEN 'wrong field count'
                   ELSE 'invalid value in ' || {_bad_columns(_types(LOGS))} END AS problem
       FROM ({_records("log_csv_lines", LOGS)}) t JOIN log_csv_lines USING (file_id, line_no))
+RIGHT JOIN (SELECT DISTINCT file_id FROM log_csv_lines) USING (file_id)
 GROUP BY file_id
 """
 

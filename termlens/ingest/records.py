@@ -2,22 +2,35 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from termlens.functions.csv_fields import line_problem, split_fields
+from termlens.operators.key_filter import without_keys
 from termlens.operators.retyping import retype
-from termlens.schemas import MAX_TEXT_LENGTH
-from termlens.sources.csv_files import with_line_numbers, with_position
-from termlens.sources.scratch import persisted, stored
+from termlens.schemas import BAD_LINES, MAX_TEXT_LENGTH
+from termlens.sources.csv_files import block_index, with_line_numbers, with_position
+from termlens.sources.scratch import staged, stored
 
 
-def without_headers(archive: DataFrame) -> DataFrame:
-    """Archived lines without the first line of each ``file_id``."""
-    headers = stored(archive.groupBy("file_id").agg(F.min("line_no").alias("line_no")))
-    return archive.join(headers, ["file_id", "line_no"], "left_anti")
+class FileRecords(NamedTuple):
+    """The ``good`` records of some files, and their ``bad`` lines as `BAD_LINES`; both with their ``export``."""
+
+    good: DataFrame
+    bad: DataFrame
+
+
+def archive_headers(archive: DataFrame) -> DataFrame:
+    """The ``file_id`` and ``line_no`` of the first line of each archived file."""
+    return stored(archive.groupBy("file_id").agg(F.min("line_no").alias("line_no")))
+
+
+def without_headers(archive: DataFrame, headers: DataFrame) -> DataFrame:
+    """Archived lines without their `archive_headers`."""
+    return without_keys(archive, headers, ["file_id", "line_no"])
 
 
 def text_records(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -38,10 +51,18 @@ def typed_records(lines: DataFrame, schema: StructType) -> DataFrame:
 
 
 @contextmanager
-def file_records(lines: DataFrame, schema: StructType) -> Iterator[DataFrame]:
-    """The `typed_records` of whole files, with ``file`` and ``line_no`` and without each file's first line.
+def file_records(lines: DataFrame, schema: StructType, export: Column) -> Iterator[FileRecords]:
+    """The `typed_records` of whole files, without each file's first line.
 
-    The files are parsed once, however often the records are read inside the ``with`` block.
+    The files are parsed once, into shared scratch space that is freed after the ``with`` block. Only bad lines are
+    numbered, so good records reach their writer without a shuffle.
     """
-    with persisted(typed_records(with_position(lines), schema)) as records:
-        yield with_line_numbers(records).where(F.col("line_no") > 1)
+    parsed = typed_records(with_position(lines), schema).withColumn("is_good", F.isnull("problem"))
+    with staged(parsed) as records:
+        records, blocks = records.withColumn("export", export), block_index(records, "is_good")
+        headers = blocks.where(F.col("lines_before") == 0)
+        bad = records.where(~F.col("is_good")).join(headers, "position", "left_anti")
+        yield FileRecords(
+            without_keys(records.where("is_good"), headers.where("is_good"), ["position"]),
+            with_line_numbers(bad, blocks).select("export", *BAD_LINES.names),
+        )

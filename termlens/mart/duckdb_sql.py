@@ -44,6 +44,22 @@ def mart_sql(logs: str, departments: str, run_time: str) -> str:
     """
 
 
+ACTIVITY_HISTORY_SQL = f"""
+WITH entries AS (SELECT * FROM user_logs WHERE {IDENTIFIED} AND num_week BETWEEN 1 AND 53),
+measures AS (
+    SELECT as_of_week, userid AS student_id, courseid AS course_id, sum(s_all)::BIGINT AS total_events,
+           count(DISTINCT num_week) AS weeks, count(DISTINCT num_week) FILTER (s_all > 0) AS active_weeks,
+           first(num_week ORDER BY s_all DESC NULLS FIRST, num_week) AS peak_activity_week
+    FROM entries JOIN (SELECT DISTINCT num_week AS as_of_week FROM entries) ON num_week <= as_of_week GROUP BY ALL
+)
+SELECT *, lag(activity_category) OVER (PARTITION BY student_id, course_id ORDER BY as_of_week) AS previous_category
+FROM (SELECT as_of_week, student_id, course_id, total_events,
+             {_hundredths("total_events", "weeks", 10)} AS avg_weekly_events, peak_activity_week,
+             CASE WHEN active_weeks > 0 THEN {_hundredths("active_weeks", "weeks", 5)} END AS consistency_score,
+             {ACTIVITY_CATEGORY.replace("ORDER BY", "PARTITION BY as_of_week ORDER BY")} AS activity_category
+      FROM measures)
+"""
+
 DEPARTMENT_SCORECARD_SQL = f"""
 SELECT depart AS department_id, name AS department_name, count(*) AS enrolments,
        count(DISTINCT userid) AS students, count(DISTINCT courseid) AS courses, avg(grade) AS avg_grade,

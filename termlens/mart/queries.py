@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termlens.mart import rollups
+from termlens.mart import history, rollups
 from termlens.sources.tables import read_departments, read_feed, read_logs
+from termlens.sources.warehouse import Warehouse
 
 
 def department_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,3 +20,8 @@ def grade_by_activity_category(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_mart_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The departments, semesters, years and grades that a refresh with the feed would leave out of date."""
     return rollups.stale_base_fields(read_logs(spark, data_dir), read_feed(spark, data_dir))
+
+
+def backfill_activity_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each enrolment's activity measures and category as of every week of the term."""
+    return history.publish_activity_history(Warehouse.scratch(spark), read_logs(spark, data_dir))

@@ -28,6 +28,14 @@ def certain_misses(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Da
     return _filter(rows, other, keys, "left_anti")
 
 
+def without_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An anti join of two stored tables that shuffles only the `possible_matches`."""
+    if other.isEmpty():
+        return rows
+    spared = possible_matches(rows, other, keys).join(other, list(keys), "left_anti")
+    return certain_misses(rows, other, keys).unionByName(spared)
+
+
 def _filter(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     code = F.xxhash64(*keys)
     word = F.shiftrightunsigned(code, 64 - WORD_BITS)

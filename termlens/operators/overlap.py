@@ -25,35 +25,62 @@ def set_overlaps(memberships: DataFrame, hub_sets: int = HUB_SETS) -> DataFrame:
     return overlaps.select("set_a", "set_b", "shared", _jaccard(F.col("shared")).alias("jaccard"))
 
 
-def similar_sets(memberships: DataFrame, threshold: float, hub_sets: int = HUB_SETS) -> DataFrame:
-    """Exactly the pairs ``set_a`` < ``set_b`` whose Jaccard index reaches ``threshold``, which is above 0.
+def similarity_links(memberships: DataFrame, threshold: float, hub_sets: int = HUB_SETS) -> DataFrame:
+    """Links (``set_a``, ``set_b``) that connect exactly what the pairs with a Jaccard index of ``threshold`` do.
 
-    Two sets that share only hubs can reach the threshold only if hubs make up that share of both. So hubs
-    propose pairs among such sets alone. For the pairs that other members propose, shared hubs are looked up,
-    and only where they could change the answer. ``memberships`` should be checkpointed.
+    The threshold is above 0. Pairs are unfolded only for ordinary members, and their shared hubs are looked up
+    where those could change the answer. What hubs connect on their own is left to `_links_through_hubs`.
+    ``memberships`` should be checkpointed.
     """
     ordinary, of_hubs = _split_off_hubs(memberships, hub_sets)
-    sizes = _sizes(memberships, "size")
+    sizes, pairs = _sizes(memberships, "size"), _shared_counts(ordinary, None, hub_sets)
     similar = _jaccard(F.col("shared")) >= threshold
     if of_hubs is None:
-        return _with_sizes(_shared_counts(ordinary, None, hub_sets), sizes).where(similar).select("set_a", "set_b")
+        return _with_sizes(pairs, sizes).where(similar).select("set_a", "set_b")
 
-    sizes = checkpointed(
-        sizes.join(_sizes(of_hubs, "hubs"), "set_id", "left")
-        .fillna({"hubs": 0})
-        .withColumn("hub_rich", F.col("hubs") / F.col("size") >= threshold)
-    )
-    proposing = of_hubs.join(sizes.where("hub_rich"), "set_id", "left_semi")
-    proposed = checkpointed(_with_sizes(_shared_counts(ordinary, proposing, hub_sets), sizes))
-    uncounted = F.when(F.col("hub_rich_a") & F.col("hub_rich_b"), 0).otherwise(F.least("hubs_a", "hubs_b"))
+    sizes = checkpointed(sizes.join(_sizes(of_hubs, "hubs"), "set_id", "left").fillna({"hubs": 0}))
+    proposed = checkpointed(_with_sizes(pairs, sizes))
     completed = (
-        proposed.where(~similar & (_jaccard(F.col("shared") + uncounted) >= threshold))
+        proposed.where(~similar & (_jaccard(F.col("shared") + F.least("hubs_a", "hubs_b")) >= threshold))
         .join(of_hubs.withColumnRenamed("set_id", "set_a"), "set_a")
         .join(of_hubs.withColumnRenamed("set_id", "set_b"), ["set_b", "member"])
         .groupBy("set_a", "set_b", "size_a", "size_b")
         .agg((F.max("shared") + F.count("*")).alias("shared"))
     )
-    return proposed.select(*completed.columns).unionByName(completed).where(similar).select("set_a", "set_b")
+    links = proposed.select(*completed.columns).unionByName(completed).where(similar).select("set_a", "set_b")
+    hub_rich = sizes.where(F.col("hubs") / F.col("size") >= threshold)
+    return links.unionByName(_links_through_hubs(of_hubs, hub_rich, threshold, hub_sets))
+
+
+def _links_through_hubs(of_hubs: DataFrame, sizes: DataFrame, threshold: float, hub_sets: int) -> DataFrame:
+    """Links that connect the sets in ``sizes`` whose shared hubs alone reach the threshold.
+
+    Sets with the same hubs form a family, led by its smallest set. If hubs link a set to any set of a family, they
+    link it to the leader, and they link the two leaders. So only leaders are paired, and every other set is tested
+    once, against its family's most accommodating partner.
+    """
+    family = F.struct(*[F.bit_xor(F.xxhash64(F.lit(seed), "member")) for seed in range(2)]).alias("family")
+    members = checkpointed(of_hubs.groupBy("set_id").agg(family).join(sizes, "set_id"))
+    smallest = members.groupBy("family").agg(F.min(F.struct("size", "set_id", "hubs")).alias("leader"))
+    leaders = checkpointed(smallest.select("family", "leader.*"))
+
+    hubs_of_leaders = checkpointed(of_hubs.join(leaders, "set_id", "left_semi"))
+    meetings = _shared_counts(*_split_off_hubs(hubs_of_leaders, hub_sets), hub_sets)
+    similar = _jaccard(F.col("shared")) >= threshold
+    linked = checkpointed(_with_sizes(meetings, leaders.drop("hubs")).where(similar))
+
+    partner = ["family", "set_b", "shared", "size_b"]
+    partners = (
+        leaders.select("family", "set_id", "hubs", "size")
+        .union(linked.select("family_a", "set_a", "shared", "size_b"))
+        .union(linked.select("family_b", "set_b", "shared", "size_a"))
+        .toDF(*partner)
+    )
+    largest_linked_size = F.col("shared") * (1 + 1 / threshold) - F.col("size_b")
+    best = partners.groupBy("family").agg(F.max_by(F.struct(*partner[1:]), largest_linked_size).alias("best"))
+    followers = members.withColumnsRenamed({"set_id": "set_a", "size": "size_a"})
+    followers = join_lookup(followers, best.select("family", "best.*"), ["family"]).where(similar)
+    return linked.select("set_a", "set_b").unionByName(followers.select("set_a", "set_b"))
 
 
 def _split_off_hubs(memberships: DataFrame, hub_sets: int) -> tuple[DataFrame, DataFrame | None]:

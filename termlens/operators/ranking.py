@@ -8,8 +8,11 @@ The order must be unique. Rows that compare equal go to the same task, so a freq
 one row or followed by a tie-breaker.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
-from itertools import accumulate
+from functools import reduce
+from itertools import accumulate, groupby
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -19,6 +22,10 @@ from termlens.sources.scratch import checkpointed
 # Running totals are taken within stretches of at most 2**14 rows.
 _STRETCH_BITS = 14
 
+# Bands grow with the logarithm of a value, so all bigints fall into fewer than 6,000. Null lies above them.
+_BANDS_PER_E_FOLD = 64
+_NULL_BAND = 1 << 20
+
 
 def _sorted_with_serials(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add each row's ``_range`` and a ``_serial`` that rises with the order, by one within a range."""
@@ -30,37 +37,65 @@ def _sorted_with_serials(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     )
 
 
-def with_tiles(rows: DataFrame, order: Sequence[str], tiles: int, name: str) -> DataFrame:
-    """Add ``name``: the row's equal-count tile, 1 to ``tiles``, as ``ntile`` over the whole table gives it.
+def with_tiles(rows: DataFrame, order: Sequence[str], tiles: int, name: str, by: Sequence[str] = ()) -> DataFrame:
+    """Add ``name``: the row's equal-count tile, 1 to ``tiles``, as ``ntile`` gives it within a few groups ``by``.
 
-    The order is ascending with null last, and earlier tiles take the remainder. Only the ``order`` columns
-    are sorted, to find the key at which each tile starts; the rows are labelled where they lie. One count per
-    range and one key per tile are collected.
+    The order is ascending with null last and starts with an integer column; earlier tiles take the remainder. A
+    histogram of that column, in a bounded number of bands, shows in which bands the tiles start. Only the keys in
+    those are sorted to find the exact starts, and the rows are labelled where they lie. Groups must not be null.
     """
     rows = checkpointed(rows)
-    keys = _sorted_with_serials(rows.select(*order), order)
-    ranges = keys.groupBy("_range").agg(F.min("_serial"), F.count("*")).drop("_range").collect()
-    first_keys = keys.where(F.col("_serial").isin(_tile_starts(sorted(ranges), tiles))).select(*order).collect()
-    return rows.withColumn(name, sum((_at_or_after(key).cast("int") for key in first_keys), F.lit(1)))
-
-
-def _tile_starts(ranges: Sequence[tuple[int, int]], tiles: int) -> list[int]:
-    """The serial at which each later tile starts, given every range's first serial and number of rows."""
-    size, remainder = divmod(sum(count for _, count in ranges), tiles)
-    cuts = [tile * size + min(tile, remainder) for tile in range(1, tiles)]
+    leading = F.col(order[0]).cast("double")
+    band = F.floor(F.signum(leading) * F.log1p(F.abs(leading)) * _BANDS_PER_E_FOLD)
+    keys = rows.select(F.struct(*by, F.coalesce(band, F.lit(_NULL_BAND))).alias("_cell"), *order)
+    cells, ranks = _starting_cells(sorted(keys.groupBy("_cell").count().collect()), tiles)
+    if not cells:
+        return rows.withColumn(name, F.lit(1))
+
+    wanted = [F.struct(*map(F.lit, cell)).cast(keys.schema["_cell"].dataType) for cell in cells]
+    ranked = _sorted_with_serials(keys.where(F.col("_cell").isin(wanted)), ["_cell", *order])
+    ranges = ranked.groupBy("_range").agg(F.min("_serial"), F.count("*")).drop("_range").collect()
+    starts = defaultdict(list)
+    for cell, *key in ranked.where(F.col("_serial").isin(_serials_at(sorted(ranges), ranks))).collect():
+        starts[cell[:-1]].append(_at_or_after(dict(zip(order, key))).cast("int"))
+
+    def tile_in(group: tuple) -> Column:
+        belongs = reduce(and_, [F.col(column) == value for column, value in zip(by, group)], F.lit(True))
+        return F.when(belongs, sum(starts[group], F.lit(1)))
+
+    return rows.withColumn(name, F.coalesce(*map(tile_in, starts), F.lit(1)))
+
+
+def _starting_cells(histogram: Sequence[tuple[Row, int]], tiles: int) -> tuple[list[Row], list[int]]:
+    """The cells in which later tiles start, and the ranks of those starts among the rows of these cells."""
+    cells, ranks, chosen_rows = [], [], 0
+    for _, entries in groupby(histogram, lambda entry: entry[0][:-1]):
+        own_cells, counts = zip(*entries)
+        size, remainder = divmod(sum(counts), tiles)
+        cuts = [tile * size + min(tile, remainder) for tile in range(1, tiles)]
+        for cell, count, before in zip(own_cells, counts, accumulate(counts, initial=0)):
+            if inside := [chosen_rows + cut - before for cut in cuts if before <= cut < before + count]:
+                cells.append(cell)
+                ranks += inside
+                chosen_rows += count
+    return cells, ranks
+
+
+def _serials_at(ranges: Sequence[tuple[int, int]], ranks: Sequence[int]) -> list[int]:
+    """The serials of the rows at ``ranks``, given every range's first serial and number of rows."""
     rows_before = accumulate((count for _, count in ranges), initial=0)
     return [
-        first_serial + cut - before
+        first_serial + rank - before
         for (first_serial, count), before in zip(ranges, rows_before)
-        for cut in cuts
-        if before <= cut < before + count
+        for rank in ranks
+        if before <= rank < before + count
     ]
 
 
-def _at_or_after(key: Row) -> Column:
+def _at_or_after(key: dict) -> Column:
     """Whether a row's columns of the same names sort at or after ``key``, with null last."""
     rest = F.lit(True)
-    for name, value in reversed(key.asDict().items()):
+    for name, value in reversed(key.items()):
         column = F.col(name)
         if value is None:
             rest = column.isNull() & rest

@@ -5,7 +5,7 @@ from termlens.duckdb_sql import IDENTIFIED, LATEST_FIRST, LOG_COLUMNS, MESSAGES_
 from termlens.ingest.duckdb_sql import LOADED_DEPARTMENTS_SQL, LOADED_LOGS_SQL
 from termlens.mart.duckdb_sql import ACTIVITY_CATEGORY, mart_sql
 from termlens.reports import duckdb_sql as reports
-from termlens.schemas import MART
+from termlens.schemas import MART, MART_KEY
 
 _FIRST_RUN, _LAST_RUN = "2024-06-30 02:00:00", "2024-07-08 02:00:00"
 _FEED_LOGS = f"(SELECT {LOG_COLUMNS} FROM ({MESSAGES_SQL}))"
@@ -36,6 +36,20 @@ FROM (SELECT n.* REPLACE ({_KEPT})
       LEFT JOIN ({BUILT_MART_SQL}) o ON n.student_id = o.student_id AND n.course_id = o.course_id)
 """
 
+_DIFFERENCES = ", ".join(f"o.{name} IS DISTINCT FROM n.{name} AS {name}" for name in MART.names if name not in MART_KEY)
+
+REFRESH_CHANGES_SQL = f"""
+WITH compared AS (
+    SELECT o.student_id IS NULL AS added, {_DIFFERENCES}
+    FROM ({REFRESHED_MART_SQL}) n
+    LEFT JOIN ({BUILT_MART_SQL}) o ON n.student_id = o.student_id AND n.course_id = o.course_id
+    UNION ALL BY NAME SELECT NULL AS added
+)
+SELECT column_name, count(*) FILTER (added) AS added_rows, count(*) FILTER (differs AND NOT added) AS changed_rows,
+       count(*) FILTER (NOT differs AND NOT added) AS unchanged_rows
+FROM compared UNPIVOT INCLUDE NULLS (differs FOR column_name IN (COLUMNS(* EXCLUDE (added)))) GROUP BY column_name
+"""
+
 MART_AFTER_RELOAD_SQL = f"""
 WITH directory AS ({LOADED_DEPARTMENTS_SQL}),
 merged AS (

@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from termlens import schemas
 from termlens.feed.merging import distinct_messages, logs_with_feed
 from termlens.ingest.queries import load_departments, restore_exports
+from termlens.mart.history import column_changes
 from termlens.plans import publishing
 from termlens.plans.deployment import deploy
-from termlens.plans.nightly import backfill_mart, run_mart, run_mart_incrementally
-from termlens.sources.scratch import scratch_folder
+from termlens.plans.nightly import backfill_mart, run_mart, run_mart_in_database, run_mart_incrementally
+from termlens.sources.jdbc import scratch_database
+from termlens.sources.scratch import scratch_folder, stored
 from termlens.sources.tables import read_departments, read_feed, read_logs
 from termlens.sources.warehouse import Warehouse
 
@@ -18,6 +20,8 @@ from termlens.sources.warehouse import Warehouse
 FIRST_RUN = datetime(2024, 6, 30, 2)
 LAST_RUN = datetime(2024, 7, 8, 2)
 
+DATABASE_MART = "portal.student_performance"
+
 
 def build_student_mart(spark: SparkSession, data_dir: str, run_time: datetime = FIRST_RUN) -> DataFrame:
     """Build the student-performance mart: one row per student and course."""
@@ -28,10 +32,35 @@ def refresh_student_mart(
     spark: SparkSession, data_dir: str, first_run: datetime = FIRST_RUN, rerun: datetime = LAST_RUN
 ) -> DataFrame:
     """Build the mart from the log, then refresh it with the feed added."""
+    return _before_and_after_refresh(spark, data_dir, first_run, rerun)[1]
+
+
+def mart_refresh_changes(
+    spark: SparkSession, data_dir: str, first_run: datetime = FIRST_RUN, rerun: datetime = LAST_RUN
+) -> DataFrame:
+    """Count for each column the mart rows that a refresh with the feed adds or changes."""
+    return column_changes(*_before_and_after_refresh(spark, data_dir, first_run, rerun))
+
+
+def _before_and_after_refresh(
+    spark: SparkSession, data_dir: str, first_run: datetime, rerun: datetime
+) -> tuple[DataFrame, DataFrame]:
+    warehouse = Warehouse.scratch(spark)
+    logs, departments = read_logs(spark, data_dir), read_departments(spark, data_dir)
+    before = run_mart(warehouse, logs, departments, first_run)
+    return before, run_mart(warehouse, logs_with_feed(logs, read_feed(spark, data_dir)), departments, rerun)
+
+
+def publish_mart_to_database(
+    spark: SparkSession, data_dir: str, first_run: datetime = FIRST_RUN, rerun: datetime = LAST_RUN
+) -> DataFrame:
+    """Build the mart as a keyed table of a scratch database, refresh it there with the feed added, and fetch it."""
     warehouse = Warehouse.scratch(spark)
     logs, departments = read_logs(spark, data_dir), read_departments(spark, data_dir)
-    run_mart(warehouse, logs, departments, first_run)
-    return run_mart(warehouse, logs_with_feed(logs, read_feed(spark, data_dir)), departments, rerun)
+    grown = logs_with_feed(logs, read_feed(spark, data_dir))
+    with scratch_database(spark) as database:
+        run_mart_in_database(warehouse, database, DATABASE_MART, logs, departments, first_run)
+        return stored(run_mart_in_database(warehouse, database, DATABASE_MART, grown, departments, rerun))
 
 
 def refresh_mart_incrementally(

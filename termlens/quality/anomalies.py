@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termlens.enrolments import calendar_rows
+from termlens.enrolments import identified
 from termlens.functions.numeric import finite
+from termlens.functions.weeks import FIRST_WEEK, is_calendar_week
 from termlens.operators.quantiles import exact_quantiles
 from termlens.operators.reshape import as_rows
 from termlens.schemas import AVERAGES, COUNTERS, ENROLMENT_KEY, WEEK_KEY
@@ -15,32 +16,48 @@ _ROUNDING = 1e-4
 
 
 def audit_portal_averages(logs: DataFrame) -> DataFrame:
-    """For each of the portal's running averages, in how many weeks it contradicts its counter.
+    """For each of the portal's running averages, in how many enrolment-weeks it contradicts its counter.
 
-    However many weeks came before, a running mean lies between last week's mean and this week's count. That is
-    checked wherever two successive weeks each have exactly one row.
+    Rows that agree on a value count once. An average that equals the mean of the counts logged so far stands.
+    Another is contradicted if every week since the enrolment's first is there with one count or, failing that, if it
+    does not lie between last week's average and this week's count, as any running mean does. The other weeks are
+    ``undecided_weeks``, and so are those with several counts or averages, with none, or outside the calendar.
     """
-    week_before = Window.partitionBy(*ENROLMENT_KEY).orderBy("num_week")
+    week = F.col("num_week")
+    in_calendar = F.coalesce(is_calendar_week(week), F.lit(False))
+    so_far = Window.partitionBy(*ENROLMENT_KEY, F.when(in_calendar, FIRST_WEEK).otherwise(week)).orderBy(week)
+
+    def agreed(value: Column) -> Column:
+        return F.when(F.min(value) == F.max(value), F.min(value))
 
     def contradicts(counter: str, average: str) -> Column:
-        count, mean, earlier = F.col(counter), F.col(average), F.lag(average).over(week_before)
+        count, mean = F.col(counter), F.col(average)
+        earlier = F.when(F.lag(week).over(so_far) == week - 1, F.lag(mean).over(so_far))
         strays = (mean < F.least(count, earlier) - _ROUNDING) | (mean > F.greatest(count, earlier) + _ROUNDING)
-        successive = F.lag("num_week").over(week_before) == F.col("num_week") - 1
-        return F.when(successive & count.isNotNull() & earlier.isNotNull(), strays).alias(average)
+        unbroken = F.count(count).over(so_far) == week - F.min(week).over(so_far) + 1
+        return (
+            F.when(~in_calendar | count.isNull() | mean.isNull(), None)
+            .when(F.abs(mean - F.avg(count).over(so_far)) <= _ROUNDING, False)
+            .when(unbroken | (earlier.isNotNull() & strays), True)
+            .alias(average)
+        )
 
     counts = as_rows(
-        {"metric": average, "checked_weeks": F.count(average), "contradicted_weeks": F.count_if(average)}
+        {
+            "metric": average,
+            "checked_weeks": F.count(average),
+            "contradicted_weeks": F.count_if(average),
+            "undecided_weeks": F.count_if(F.isnull(average)),
+        }
         for average in AVERAGES
     )
     return (
-        calendar_rows(logs)
+        identified(logs)
         .groupBy(*WEEK_KEY)
         .agg(
-            F.count("*").alias("rows"),
-            *[F.max(counter).alias(counter) for counter in COUNTERS],
-            *[F.max(finite(F.col(average))).alias(average) for average in AVERAGES],
+            *[agreed(F.col(counter)).alias(counter) for counter in COUNTERS],
+            *[agreed(finite(F.col(average))).alias(average) for average in AVERAGES],
         )
-        .where(F.col("rows") == 1)
         .select(*map(contradicts, COUNTERS, AVERAGES))
         .select(counts)
     )

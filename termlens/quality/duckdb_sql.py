@@ -81,18 +81,29 @@ WINDOW alike AS (PARTITION BY nfc_normalize(translate(upper(trim(regexp_replace(
 QUALIFY spellings > 1
 """
 
-PORTAL_AVERAGE_AUDIT_SQL = f"""
-WITH single AS (
-    SELECT * FROM user_logs WHERE {IDENTIFIED} AND num_week BETWEEN 1 AND 53
-    QUALIFY count(*) OVER (PARTITION BY userid, courseid, num_week) = 1
-)
-""" + " UNION ALL ".join(
+PORTAL_AVERAGE_AUDIT_SQL = " UNION ALL ".join(
     f"""
-    SELECT '{average}' AS metric, count(*) AS checked_weeks,
-           count(*) FILTER (w.{average} NOT BETWEEN least(w.{counter}, b.{average}) - 1e-4
-                                               AND greatest(w.{counter}, b.{average}) + 1e-4) AS contradicted_weeks
-    FROM single w JOIN single b ON w.userid = b.userid AND w.courseid = b.courseid AND w.num_week = b.num_week + 1
-    WHERE w.{counter} IS NOT NULL AND isfinite(w.{average}) AND isfinite(b.{average})
+    (WITH weeks AS (
+        SELECT userid, courseid, num_week::BIGINT AS week,
+               if(count(DISTINCT {counter}) = 1, min({counter}), NULL) AS amount,
+               if(count(DISTINCT {average}) FILTER (isfinite({average})) = 1,
+                  min({average}) FILTER (isfinite({average})), NULL) AS mean
+        FROM user_logs WHERE {IDENTIFIED} GROUP BY ALL
+    ), histories AS (
+        SELECT w.*, avg(b.amount) AS running, count(b.amount) = w.week - min(b.week) + 1 AS unbroken,
+               min(b.mean) FILTER (b.week = w.week - 1) AS earlier
+        FROM weeks w
+        LEFT JOIN weeks b ON w.userid = b.userid AND w.courseid = b.courseid AND b.week BETWEEN 1 AND w.week
+        GROUP BY w.userid, w.courseid, w.week, w.amount, w.mean
+    )
+    SELECT '{average}' AS metric, count(wrong) AS checked_weeks, count(*) FILTER (wrong) AS contradicted_weeks,
+           count(*) - count(wrong) AS undecided_weeks
+    FROM (SELECT CASE WHEN week IS NULL OR week NOT BETWEEN 1 AND 53 OR amount IS NULL OR mean IS NULL THEN NULL
+                      WHEN abs(mean - running) <= 1e-4 THEN false
+                      WHEN unbroken OR (earlier IS NOT NULL AND mean NOT BETWEEN least(amount, earlier) - 1e-4
+                                                                         AND greatest(amount, earlier) + 1e-4)
+                      THEN true END AS wrong
+          FROM histories))
     """
     for counter, average in zip(COUNTERS, AVERAGES)
 )

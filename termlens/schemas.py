@@ -90,6 +90,13 @@ MART = _schema(
     activity_category=StringType(),
     last_update=TimestampNTZType(),
 )
+MART_OVERFLOW = _schema(
+    student_id=LongType(),
+    course_id=LongType(),
+    total_events=LongType(),
+    weeks=IntegerType(),
+    avg_weekly_events=DecimalType(21, 2),
+)
 
 # The longest text, in characters, that the log and directory tables accept.
 MAX_TEXT_LENGTH = 255

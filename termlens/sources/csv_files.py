@@ -1,7 +1,7 @@
 """CSV exports as files, read and written line by line.
 
 Spark's text source cuts a large file into blocks that different tasks read, so no file has to pass through
-one task. Line numbers are worked out afterwards from the number of lines in each block.
+one task. Line numbers are worked out afterwards, for the lines that need one, from the size of each block.
 """
 
 from collections.abc import Sequence
@@ -15,6 +15,7 @@ from termlens.sources.scratch import stored
 
 _MIN_PART_LINES, _MAX_PART_LINES = 10_000, 1_000_000
 
+_PART_OF_EXPORT = r"/line_shift=([0-9]+)/[^/]+\z"
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
 
@@ -48,21 +49,25 @@ def with_position(lines: DataFrame) -> DataFrame:
     return lines.withColumn("position", F.monotonically_increasing_id())
 
 
-def with_line_numbers(lines: DataFrame) -> DataFrame:
-    """Replace ``block`` and ``position`` by ``line_no``, counted from 1 in each file.
+def block_index(lines: DataFrame, *of_first_line: str) -> DataFrame:
+    """For each block of stored lines, the ``position`` of its first line, its ``lines_before`` and the named values."""
+    earlier_blocks = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = [F.min_by(name, "position").alias(name) for name in ("position", *of_first_line)]
+    blocks = lines.groupBy("file", "block").agg(F.count("*").alias("lines"), *firsts)
+    return stored(blocks.withColumn("lines_before", F.coalesce(F.sum("lines").over(earlier_blocks), F.lit(0))))
+
+
+def with_line_numbers(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Replace ``block`` and ``position`` of some lines by ``line_no``, counted from 1, given the `block_index` of all.
 
-    ``lines`` is read twice and must be persisted, so that both reads see the same blocks.
+    A line in a part that `write_exports` made is given the ``file`` and number that it has in the whole export.
     """
-    earlier_blocks = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    lines_before = F.coalesce(F.sum("lines").over(earlier_blocks), F.lit(0))
-    shifts = (
-        lines.groupBy("file", "block")
-        .agg(F.min("position").alias("first_position"), F.count("*").alias("lines"))
-        .select("file", "block", (lines_before + 1 - F.col("first_position")).alias("shift"))
-    )
+    shifts = blocks.select("file", "block", (F.col("lines_before") + 1 - F.col("position")).alias("shift"))
+    part_shift = F.coalesce(F.regexp_extract("file", _PART_OF_EXPORT, 1).try_cast("bigint"), F.lit(0))
     return (
-        lines.join(stored(shifts), ["file", "block"])
-        .withColumn("line_no", F.col("position") + F.col("shift"))
+        lines.join(shifts, ["file", "block"])
+        .withColumn("line_no", F.col("position") + F.col("shift") + part_shift)
+        .withColumn("file", F.regexp_replace("file", _PART_OF_EXPORT, ""))
         .drop("block", "position", "shift")
     )
 
@@ -72,24 +77,26 @@ def write_exports(archive: DataFrame, folder: str, columns: Sequence[str], lines
 
     Each archived file becomes a subfolder of parts, so that many tasks share a long one. The first part starts
     with the file's own first line and later parts with a header of ``columns``, which makes every part a
-    complete CSV file. By default ``lines_per_part`` gives each task a few parts.
+    complete CSV file. A part's path says how far its line numbers are behind those of the whole file, so
+    ``lines_per_part``, which by default gives each task a few parts, shows in no result.
     """
     tasks = shuffle_partitions(archive.sparkSession)
     if lines_per_part is None:
         lines_per_part = min(max(archive.count() // (4 * tasks), _MIN_PART_LINES), _MAX_PART_LINES)
     lines = archive.withColumn("part", F.floor(F.col("line_no") / lines_per_part))
-    repeated_headers = (
-        lines.select("file_id", "part")
-        .distinct()
-        .withColumn("first_part", F.min("part").over(Window.partitionBy("file_id")))
-        .where(F.col("part") > F.col("first_part"))
-        .select("file_id", "part", F.lit(",".join(columns)).alias("line_text"))
+    earlier_parts = Window.partitionBy("file_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = (
+        lines.groupBy("file_id", "part")
+        .agg(F.count("*").alias("lines"), F.min("line_no").alias("first_line"))
+        .withColumn("lines_before", F.sum("lines").over(earlier_parts))
     )
+    needs_header = F.isnotnull("lines_before") & (F.col("line_no") == F.col("first_line"))
     (
-        lines.unionByName(repeated_headers, allowMissingColumns=True)
-        .repartition(tasks, "file_id", "part")
-        .sortWithinPartitions("file_id", "part", F.asc_nulls_first("line_no"))
-        .select("file_id", "part", "line_text")
-        .write.partitionBy("file_id", "part")
+        lines.repartition(tasks, "file_id", "part")
+        .join(parts, ["file_id", "part"])
+        .withColumn("line_shift", F.coalesce(F.col("lines_before") - 1, F.lit(0)))
+        .sortWithinPartitions("file_id", "line_shift", "line_no")
+        .select("file_id", "line_shift", F.concat_ws("\n", F.when(needs_header, ",".join(columns)), "line_text"))
+        .write.partitionBy("file_id", "line_shift")
         .text(folder)
     )

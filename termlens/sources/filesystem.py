@@ -1,6 +1,7 @@
 """The few file operations that DataFrame readers and writers lack, on any Hadoop file system."""
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -31,12 +32,33 @@ def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     return path
 
 
+def remove_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Remove early a folder that `make_temporary_folder` made in this application. Any other path is left alone."""
+    file_system, folder = _locate(spark, path)
+    if file_system.cancelDeleteOnExit(folder):
+        file_system.delete(folder, True)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file; it is an error if the file exists."""
     file_system, file = _locate(spark, path)
     file_system.create(file, False).close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file; it is an error if the file exists."""
+    file_system, file = _locate(spark, path)
+    with closing(file_system.create(file, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The contents of a small text file."""
+    file_system, file = _locate(spark, path)
+    with closing(file_system.open(file)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a file another name."""
     file_system, file = _locate(spark, path)

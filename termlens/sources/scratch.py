@@ -6,7 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termlens.sources.filesystem import make_temporary_folder
+from termlens.sources.filesystem import make_temporary_folder, remove_temporary_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -41,15 +41,30 @@ def stored(rows: DataFrame) -> DataFrame:
     This costs more than `checkpointed`, but the planner learns the true size. It can then broadcast a side
     that is really small, and the size estimates of an iterative job do not compound from step to step.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "table")
+    return _written(rows, scratch_folder(rows.sparkSession, "table"))
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """As `stored`, for the length of a ``with`` block, so that a long-running job does not pile up tables."""
+    folder = scratch_folder(rows.sparkSession, "staged")
+    try:
+        yield _written(rows, folder)
+    finally:
+        remove_temporary_folder(rows.sparkSession, folder)
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for a few actions. The lineage stays, so Spark recomputes what a lost executor held."""
+    if rows.is_cached:
+        yield rows
+        return
     try:
         yield rows.persist()
     finally:

@@ -3,10 +3,15 @@
 Each attempt to write a version goes to a folder of its own and counts only once an empty marker file names
 it. Nothing is renamed, overwritten or deleted, so the scheme is safe on object stores, what a failed attempt
 leaves behind is never read, and a reader keeps its files while newer versions appear.
+
+Versions of sibling folders can be committed together. Their markers then name a *seal*, and count only once that
+one file exists.
 """
 
+import posixpath
 import re
 import uuid
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +19,7 @@ from termlens.sources.filesystem import list_names, touch
 
 _INITIAL = 0
 _FOLDER_NAME = re.compile(r"[0-9]{10}-([0-9a-f]{32}|initial)")
+_SEALS = "_seals"
 
 
 def _number(name: str) -> int:
@@ -28,14 +34,19 @@ class Versions:
         self._root = root
         self._markers = f"{root}/_committed"
 
-    def committed(self) -> dict[int, str]:
-        """The folder of each finished version, in order. A number written twice counts once."""
-        names = list_names(self._spark, self._markers)
-        return {_number(name): f"{self._root}/{name}" for name in names}
+    def committed(self, seals: Collection[str] | None = None) -> dict[int, str]:
+        """The folder of each finished version, in order. A number written twice counts once.
+
+        Given the ``seals`` of an earlier moment, later joint commits are left out.
+        """
+        markers = [name.partition("@") for name in list_names(self._spark, self._markers)]
+        if seals is None and any(seal for *_, seal in markers):
+            seals = seals_in(self._spark, posixpath.dirname(self._root))
+        return {_number(name): f"{self._root}/{name}" for name, _, seal in markers if not seal or seal in seals}
 
-    def current(self) -> str:
+    def current(self, seals: Collection[str] | None = None) -> str:
         """The folder of the newest finished version or, before there is one, of the initial contents."""
-        return max(self.committed().values(), default=f"{self._root}/{_INITIAL:010d}-initial")
+        return max(self.committed(seals).values(), default=f"{self._root}/{_INITIAL:010d}-initial")
 
     def obsolete(self, keep: int) -> list[str]:
         """The folders, finished or not, that are older than the newest ``keep`` versions. Initial contents count."""
@@ -49,6 +60,19 @@ class Versions:
         """An unused folder in which to write version ``number``."""
         return f"{self._root}/{number:010d}-{uuid.uuid4().hex}"
 
-    def commit(self, draft: str) -> None:
-        """Declare a draft finished."""
-        touch(self._spark, f"{self._markers}/{draft.rpartition('/')[2]}")
+    def commit(self, draft: str, seal: str | None = None) -> None:
+        """Declare a draft finished, at once or as soon as ``seal`` exists."""
+        touch(self._spark, f"{self._markers}/{posixpath.basename(draft)}" + (f"@{seal}" if seal else ""))
+
+
+def commit_together(spark: SparkSession, parent: str, drafts: Mapping[Versions, str]) -> None:
+    """Finish drafts under several roots in ``parent`` in one step."""
+    seal = uuid.uuid4().hex
+    for versions, draft in drafts.items():
+        versions.commit(draft, seal)
+    touch(spark, f"{parent}/{_SEALS}/{seal}")
+
+
+def seals_in(spark: SparkSession, parent: str) -> set[str]:
+    """The joint commits in ``parent`` so far."""
+    return set(list_names(spark, f"{parent}/{_SEALS}"))

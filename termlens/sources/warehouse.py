@@ -1,18 +1,19 @@
 """Catalog tables on Parquet that can be appended to or replaced as a whole."""
 
 import atexit
+import hashlib
 import re
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from termlens.session import side_by_side
-from termlens.sources.filesystem import absolute, list_names, make_folder
+from termlens.sources.filesystem import absolute, list_names, make_folder, rename
 from termlens.sources.scratch import scratch_folder
-from termlens.sources.versions import Versions
+from termlens.sources.versions import Versions, commit_together, seals_in
 
 _ROOT_PROPERTY = "termlens.root"
 
@@ -63,9 +64,13 @@ class Table:
         """The table's rows. Later publications do not disturb the returned DataFrame."""
         return self._spark.table(self.name)
 
+    def versions(self) -> list[str]:
+        """The folders of the published versions, oldest first."""
+        return list(self._versions.committed().values())
+
     def is_published(self) -> bool:
         """Whether any version has been published."""
-        return bool(self._versions.committed())
+        return bool(self.versions())
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. They appear when the write job commits; a failed job adds none."""
@@ -79,7 +84,7 @@ class Table:
         """
         draft = self.write_draft(rows)
         if check:
-            check(self._spark.read.schema(self._schema).parquet(draft))
+            check(self.read_draft(draft))
         return self.commit(draft)
 
     def write_draft(self, rows: DataFrame) -> str:
@@ -88,12 +93,24 @@ class Table:
         self._conform(rows).write.parquet(draft)
         return draft
 
+    def read_draft(self, draft: str) -> DataFrame:
+        """The rows of a written draft."""
+        return self._spark.read.schema(self._schema).parquet(draft)
+
     def commit(self, draft: str) -> DataFrame:
         """Make a written draft the table's contents, and return them."""
         self._versions.commit(draft)
         self._point_at(draft)
         return self.read()
 
+    def _take_files(self, folder: str) -> None:
+        """Move the Parquet files that are still in ``folder`` into the table."""
+        location = self._versions.current()
+        for name in list_names(self._spark, folder):
+            if name.endswith(".parquet"):
+                rename(self._spark, f"{folder}/{name}", f"{location}/{name}")
+        self._spark.catalog.refreshTable(self.name)
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self._schema.names).to(self._schema)
 
@@ -134,9 +151,10 @@ class Warehouse:
         names = list_names(self.spark, self.folder)
         return [name for name in names if list_names(self.spark, self._versions(name).current())]
 
-    def read(self, name: str) -> DataFrame:
-        """The current contents of one of `table_names`, with the columns that its files have."""
-        return self.spark.read.parquet(self._versions(name).current())
+    def read_all(self, names: Iterable[str]) -> dict[str, DataFrame]:
+        """Some of `table_names`, with the columns that their files have. A set of tables is seen in one state."""
+        seals = seals_in(self.spark, self.folder)
+        return {name: self.spark.read.parquet(self._versions(name).current(seals)) for name in names}
 
     def obsolete_folders(self, keep: int = 2) -> list[str]:
         """What a retention job may remove if every table is to keep its newest ``keep`` versions."""
@@ -147,14 +165,45 @@ class Warehouse:
         return self.table(name, rows.schema).publish(rows)
 
     def publish_all(self, contents: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Replace several tables. They are written side by side, and none changes until all are written."""
+        """Replace a set of tables. They are written side by side and change together, as in `commit_all`."""
 
         def write(name: str) -> tuple[Table, str]:
             table = self.table(name, contents[name].schema)
             return table, table.write_draft(contents[name])
 
-        written = side_by_side(self.spark, *[partial(write, name) for name in contents])
-        return {name: table.commit(draft) for name, (table, draft) in zip(contents, written)}
+        drafts = dict(side_by_side(self.spark, *[partial(write, name) for name in contents]))
+        self.commit_all(drafts)
+        return {name: table.read() for name, table in zip(contents, drafts)}
+
+    def commit_all(self, drafts: Mapping[Table, str]) -> None:
+        """Make written drafts the contents of their tables, with one marker for all.
+
+        The catalog is then told table by table. If that is cut short, opening a table with `table` completes it.
+        """
+        commit_together(self.spark, self.folder, {table._versions: draft for table, draft in drafts.items()})
+        for table, draft in drafts.items():
+            table._point_at(draft)
+
+    def append_once(
+        self, load_id: str, additions: Mapping[Table, DataFrame], check: Callable[..., None] | None = None
+    ) -> None:
+        """Add rows to some tables, unless a load of the same id into the same tables has been committed.
+
+        The rows are written aside, where ``check`` sees them table by table and may refuse them by raising. One
+        marker commits the load, and its files are then moved into the tables. A retry finishes that and no more.
+        """
+        key = hashlib.sha256(repr([load_id, *[table._root for table in additions]]).encode()).hexdigest()
+        attempts = Versions(self.spark, f"{self.folder}/_loads/{key}")
+        if not attempts.committed():
+            draft = attempts.draft(1)
+            folders = {table: f"{draft}/{place}" for place, table in enumerate(additions)}
+            writes = [partial(table._conform(rows).write.parquet, folders[table]) for table, rows in additions.items()]
+            side_by_side(self.spark, *writes)
+            if check:
+                check(*[table.read_draft(folder) for table, folder in folders.items()])
+            attempts.commit(draft)
+        for place, table in enumerate(additions):
+            table._take_files(f"{attempts.current()}/{place}")
 
     def _versions(self, name: str) -> Versions:
         return Versions(self.spark, f"{self.folder}/{name}")

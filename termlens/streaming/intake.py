@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termlens.feed.merging import distinct_messages
 from termlens.ingest.records import file_records
 from termlens.schemas import BAD_LINES, LOGS
 from termlens.sources.csv_files import stream_lines
+from termlens.streaming.firsts import on_new_messages
 from termlens.streaming.job import MAX_FILES_PER_BATCH, StreamJob
 from termlens.streaming.sinks import AppendSink
 
@@ -22,9 +22,9 @@ def ingest_csv(spark: SparkSession, landing: str, folder: str, files_per_batch:
     quarantine = line_quarantine(spark, folder)
 
     def load(lines: DataFrame, batch_id: int) -> None:
-        with file_records(lines, LOGS) as records:
-            quarantine.write(records.where(F.isnotnull("problem")), batch_id)
-            table.write(records.where(F.isnull("problem")), batch_id)
+        with file_records(lines, LOGS, F.col("file")) as records:
+            quarantine.write(records.bad, batch_id)
+            table.write(records.good, batch_id)
 
     writer = stream_lines(spark, landing, files_per_batch).writeStream.foreachBatch(load)
     return StreamJob(spark, folder, writer, table.read)
@@ -32,6 +32,5 @@ def ingest_csv(spark: SparkSession, landing: str, folder: str, files_per_batch:
 
 def store_feed(feed: DataFrame, folder: str) -> StreamJob:
     """Append each message to a table once, however late it is redelivered."""
-    spark, table = feed.sparkSession, f"{folder}/log_feed"
-    writer = distinct_messages(feed).writeStream.format("parquet").option("path", table)
-    return StreamJob(spark, folder, writer, lambda: spark.read.schema(feed.schema).parquet(table))
+    table = AppendSink(feed.sparkSession, f"{folder}/log_feed", feed.schema)
+    return StreamJob(feed.sparkSession, folder, on_new_messages(feed, table.write), table.read)

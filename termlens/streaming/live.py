@@ -1,30 +1,39 @@
-"""Streams that keep a stored result current. What a batch writes follows the batch, not the history."""
+"""Streams that keep a stored result current. What a batch reads and writes follows the batch, not the history."""
 
+import logging
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termlens import directory, enrolments
-from termlens.feed.merging import distinct_messages
 from termlens.functions import weeks
 from termlens.functions.numeric import sum_or_zero
 from termlens.functions.timestamps import hour_start
-from termlens.mart.contents import TOTALS, enrolment_fields
-from termlens.schemas import ENROLMENT_KEY, FEED, MART, MART_KEY
+from termlens.mart.contents import TOTALS, enrolment_fields, overflowing_averages
+from termlens.schemas import ENROLMENT_KEY, FEED, MART, MART_KEY, MART_OVERFLOW
+from termlens.sources.digests import files_digest
+from termlens.sources.filesystem import list_names, touch
 from termlens.sources.scratch import persisted
-from termlens.streaming.job import StreamJob
+from termlens.streaming.firsts import first_sightings, on_new_messages
+from termlens.streaming.job import StreamJob, state_partitions_for
 from termlens.streaming.sinks import STARTING_STATE, AppendSink, ReplaceSink, UpsertSink
 
 _LIVE_MART_FIELDS = {*MART_KEY, *TOTALS, "avg_weekly_events", "peak_activity_week", "consistency_score"}
 
+logger = logging.getLogger(__name__)
+
+
+class LogChanged(RuntimeError):
+    """A stream's stored state was made from other log files than those it is given now."""
+
 
 def weekly_activity(logs: DataFrame, folder: str) -> StreamJob:
     """Rows, events and exact active students per week.
 
     Distinct counts do not add up, but first sightings do, so every batch adds its sightings and its sums to the
-    stored report. A student is new to a week if the first and the last batch that saw them there are the same.
-    Unlike ``dropDuplicates``, that aggregate combines a very active account's rows before the shuffle.
+    stored report.
     """
     rows = logs.select(
         "num_week",
@@ -32,14 +41,8 @@ def weekly_activity(logs: DataFrame, folder: str) -> StreamJob:
         F.col("s_all").alias("events"),
         F.isnotnull("s_all").cast("int").alias("counted_rows"),
     )
-    sightings = (
-        logs.where(F.isnotnull("userid") & enrolments.has_events())
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy("num_week", "userid")
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_first"))
-        .where("is_first")
-        .select("num_week", F.lit(1).alias("active_students"))
-    )
+    active = logs.where(F.isnotnull("userid") & enrolments.has_events())
+    sightings = first_sightings(active, "num_week", "userid").select("num_week", F.lit(1).alias("active_students"))
     increments = rows.unionByName(sightings, allowMissingColumns=True)
 
     def add_up(parts: DataFrame) -> DataFrame:
@@ -60,15 +63,23 @@ def weekly_activity(logs: DataFrame, folder: str) -> StreamJob:
 
 def department_hours(feed: DataFrame, departments: DataFrame, folder: str) -> StreamJob:
     """Messages and their events per department and hour of sending."""
-    hours = (
-        distinct_messages(feed.select("message_id", "sent_at", "depart", "s_all"))
-        .groupBy(hour_start(F.col("sent_at")).alias("hour_start"), "depart")
-        .agg(F.count("*").alias("messages"), sum_or_zero("s_all").alias("events"))
-        .join(directory.smallest_names(departments), "depart", "left")
-        .select("hour_start", "depart", "name", "messages", "events")
-    )
-    table = UpsertSink(feed.sparkSession, f"{folder}/department_hours", hours.schema, ["hour_start", "depart"])
-    writer = hours.writeStream.outputMode("update").foreachBatch(table.write)
+    keys = ["hour_start", "depart"]
+
+    def add_up(parts: DataFrame) -> DataFrame:
+        sums = parts.groupBy(*keys).agg(*[sum_or_zero(name).alias(name) for name in ("messages", "events")])
+        named = sums.join(directory.smallest_names(departments), "depart", "left")
+        return named.select(*keys, "name", "messages", "events")
+
+    def increments(messages: DataFrame) -> DataFrame:
+        counts = messages.select(hour_start(F.col("sent_at")), "depart", F.lit(1), "s_all")
+        return counts.toDF(*keys, "messages", "events")
+
+    def update(messages: DataFrame, batch_id: int) -> None:
+        with persisted(increments(messages)) as added:
+            table.write(add_up(added.unionByName(table.look_up(added, before=batch_id).drop("name"))), batch_id)
+
+    table = UpsertSink(feed.sparkSession, f"{folder}/department_hours", add_up(increments(feed)).schema, keys)
+    writer = on_new_messages(feed.select("message_id", "sent_at", "depart", "s_all"), update)
     return StreamJob(feed.sparkSession, folder, writer, table.read)
 
 
@@ -97,31 +108,62 @@ def row_quarantine(spark: SparkSession, folder: str) -> AppendSink:
     return AppendSink(spark, f"{folder}/quarantine", FEED)
 
 
-def enrolment_summaries(logs: DataFrame, feed: DataFrame, folder: str) -> StreamJob:
+def enrolment_summaries(
+    logs: DataFrame, feed: DataFrame, folder: str, on_change: Callable[[DataFrame, int], None] | None = None
+) -> StreamJob:
     """The summary of every enrolment in ``logs``, with the streaming ``feed`` added.
 
-    The log is summarized when the folder is new, and never read again. Each batch merges its own summaries
-    into the stored ones of the enrolments that it touches.
+    The log is summarized when the folder is new, and never read again; if its files have changed since,
+    `LogChanged` is raised. Each batch merges its own summaries into the stored ones of the enrolments that it
+    touches, and shows the result to ``on_change``.
     """
     spark = logs.sparkSession
     starting = enrolments.summarize(logs)
-    summaries = UpsertSink(spark, f"{folder}/enrolment_summaries", starting.schema, ENROLMENT_KEY)
+    buckets = state_partitions_for(logs)
+    summaries = UpsertSink(spark, f"{folder}/enrolment_summaries", starting.schema, ENROLMENT_KEY, buckets)
     quarantine = row_quarantine(spark, folder)
-    if summaries.is_empty():
-        quarantine.write(enrolments.unidentified(logs).to(FEED), STARTING_STATE)
-        summaries.write(starting, STARTING_STATE)
+
+    def store(changes: DataFrame, unidentified: DataFrame, batch_id: int) -> None:
+        quarantine.write(unidentified, batch_id)
+        with persisted(changes):
+            if on_change:
+                on_change(changes, batch_id)
+            summaries.write(changes, batch_id)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         with persisted(batch) as messages:
-            quarantine.write(enrolments.unidentified(messages), batch_id)
-            known = summaries.look_up(messages.select(*ENROLMENT_KEY).distinct(), before=batch_id)
-            summaries.write(enrolments.combine(enrolments.partial_summaries(messages).unionByName(known)), batch_id)
+            parts = enrolments.partial_summaries(messages).unionByName(summaries.look_up(messages, before=batch_id))
+            store(enrolments.combine(parts), enrolments.unidentified(messages), batch_id)
+
+    _require_same_log(logs, f"{folder}/log_version")
+    if summaries.is_empty():
+        store(starting, enrolments.unidentified(logs).to(FEED), STARTING_STATE)
+    return StreamJob(spark, folder, on_new_messages(feed, update), summaries.read)
+
 
-    return StreamJob(spark, folder, distinct_messages(feed).writeStream.foreachBatch(update), summaries.read)
+def _require_same_log(logs: DataFrame, folder: str) -> None:
+    spark = logs.sparkSession
+    version, recorded = files_digest(spark, logs.inputFiles()), list_names(spark, folder)
+    if not recorded:
+        touch(spark, f"{folder}/{version}")
+    elif recorded != [version]:
+        raise LogChanged(f"the log is no longer the one recorded in {folder}; start the stream in a new folder")
+
+
+def overflow_record(spark: SparkSession, folder: str) -> AppendSink:
+    """Every weekly average that `mart_totals` has had to show as null, with its enrolment, total and weeks."""
+    return AppendSink(spark, f"{folder}/overflow", MART_OVERFLOW)
 
 
 def mart_totals(logs: DataFrame, feed: DataFrame, folder: str) -> StreamJob:
     """The mart's activity measures, as `enrolment_summaries` keeps them current."""
-    job = enrolment_summaries(logs, feed, folder)
+
+    def record_overflows(changes: DataFrame, batch_id: int) -> None:
+        overflowing = overflowing_averages(changes)
+        if count := overflowing.count():
+            overflow_record(logs.sparkSession, folder).write(overflowing, batch_id)
+            logger.warning("%d weekly averages overflow the mart; %s/overflow holds them", count, folder)
+
+    job = enrolment_summaries(logs, feed, folder, record_overflows)
     measures = [name for name in MART.names if name in _LIVE_MART_FIELDS]
     return replace(job, read=lambda: enrolment_fields(job.read()).select(*measures))

@@ -1,55 +1,74 @@
 """Parquet tables that ``foreachBatch`` writes exactly once.
 
 Spark repeats the last batch after a restart. Each batch is stored as one numbered version, computed only from
-earlier ones, and a number that was written twice counts once.
+earlier ones, and a number that was written twice counts once. Versions are shelved by the hundred, so a batch finds
+the one before it in a short listing, however old the stream is.
 """
 
-from collections.abc import Sequence
+import json
+import posixpath
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from termlens.operators.keys import first_per_key
+from termlens.sources.filesystem import list_names, read_text, write_text
+from termlens.sources.scratch import persisted
 from termlens.sources.versions import Versions
 
 # The batch id under which a starting state is stored; Spark counts from 0.
 STARTING_STATE = -1
 
+SHELF_SIZE = 100
+
+_LAYOUT_FILE = "_layout.json"
+
 
 class _Sink:
     def __init__(self, spark: SparkSession, folder: str, schema: StructType):
         self._spark = spark
+        self._folder = folder
         self._schema = schema
-        self._versions = Versions(spark, folder)
 
     def is_empty(self) -> bool:
         """Whether nothing has been stored yet."""
-        return not self._folders()
+        return self._latest() is None
+
+    def _shelf(self, batch_id: int) -> Versions:
+        return Versions(self._spark, f"{self._folder}/{(batch_id - STARTING_STATE) // SHELF_SIZE:08d}")
 
-    def _folders(self, before: int | None = None) -> dict[int, str]:
-        folders = {number + STARTING_STATE: folder for number, folder in self._versions.committed().items()}
-        return {batch_id: folder for batch_id, folder in folders.items() if before is None or batch_id < before}
+    def _newest_first(self) -> Iterator[str]:
+        for shelf in reversed(list_names(self._spark, self._folder)):
+            yield from reversed(Versions(self._spark, f"{self._folder}/{shelf}").committed().values())
 
-    def _load(self, folders: Sequence[str]) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(*folders)
+    def _latest(self, before: int | None = None) -> str | None:
+        """The newest version, or the one that the batch ahead of ``before`` wrote."""
+        if before is None:
+            return next(self._newest_first(), None)
+        return self._shelf(before - 1).committed().get(before - 1 - STARTING_STATE)
 
-    def _store(self, rows: DataFrame, batch_id: int) -> None:
-        draft = self._versions.draft(batch_id - STARTING_STATE)
-        rows.select(*self._schema.names).write.parquet(draft)
-        self._versions.commit(draft)
+    def _load(self, folders: Iterable[str | None]) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*filter(None, folders))
+
+    def _store(self, batch_id: int, write: Callable[[str], None]) -> None:
+        shelf = self._shelf(batch_id)
+        draft = shelf.draft(batch_id - STARTING_STATE)
+        write(draft)
+        shelf.commit(draft)
 
 
 class AppendSink(_Sink):
-    """A table to which every batch adds rows."""
+    """A table to which batches add rows."""
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Add the rows of one batch."""
-        self._store(rows, batch_id)
+        self._store(batch_id, rows.select(*self._schema.names).write.parquet)
 
     def read(self) -> DataFrame:
         """The rows of all finished batches."""
-        return self._load(list(self._folders().values()))
+        return self._load(self._newest_first())
 
 
 class ReplaceSink(_Sink):
@@ -57,49 +76,79 @@ class ReplaceSink(_Sink):
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store the whole table as of one batch."""
-        self._store(rows, batch_id)
+        self._store(batch_id, rows.select(*self._schema.names).write.parquet)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before a batch."""
-        return self._load(list(self._folders(before).values())[-1:])
+        return self._load([self._latest(before)])
 
 
 class UpsertSink(_Sink):
-    """A large keyed table of which a batch writes only the rows that it changes.
+    """A large keyed table, in buckets by key, of which a batch reads and writes only the buckets that it touches.
 
-    Readers take each key's newest row. Every ``compact_every`` batches the whole table is written, which
-    bounds the number of versions they have to look at.
+    A batch adds its changed rows to their buckets as new parts, and readers take each key's newest row. A touched
+    bucket that has reached ``max_parts`` is written whole instead. Every batch must be written, and its version
+    lists the current parts of all buckets. ``buckets`` counts only for a new table, and defaults to one per core.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: StructType, keys: Sequence[str], compact_every: int = 20
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType,
+        keys: Sequence[str],
+        buckets: int | None = None,
+        max_parts: int = 20,
     ):
         super().__init__(spark, folder, StructType([*schema]).add("batch_id", "long"))
         self._keys = list(keys)
-        self._compact_every = compact_every
+        self._buckets = buckets or spark.sparkContext.defaultParallelism
+        self._max_parts = max_parts
 
     def write(self, changes: DataFrame, batch_id: int) -> None:
         """Insert or replace one row per key of ``changes``."""
-        rows = changes.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        if self._is_whole(batch_id) and batch_id != STARTING_STATE:
-            rows = self._newest(rows.unionByName(self._history(batch_id)))
-        self._store(rows, batch_id)
+        buckets, parts = self._layout(batch_id)
+
+        def write_parts(draft: str) -> None:
+            rows = changed.withColumn("batch_id", F.lit(batch_id).cast("long")).select(*self._schema.names)
+            full = [bucket for bucket in parts if len(parts[bucket]) >= self._max_parts]
+            if full := full and self._touched(changed, buckets).intersection(full):
+                rows = self._newest(rows.unionByName(self._load_parts(map(parts.pop, full))))
+            bucketed = rows.withColumn("bucket", self._bucket(buckets)).hint("rebalance", "bucket")
+            bucketed.write.partitionBy("bucket").parquet(draft)
+            for name in list_names(self._spark, draft):
+                if name.startswith("bucket="):
+                    parts.setdefault(name, []).append(posixpath.relpath(f"{draft}/{name}", self._folder))
+            write_text(self._spark, f"{draft}/{_LAYOUT_FILE}", json.dumps([buckets, parts]))
+
+        with persisted(changes) as changed:
+            self._store(batch_id, write_parts)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._newest(self._history()).drop("batch_id")
+        _, parts = self._layout()
+        return self._newest(self._load_parts(parts.values())).drop("batch_id")
 
     def look_up(self, keys: DataFrame, before: int) -> DataFrame:
-        """The rows that the given non-null keys had before a batch."""
-        return self._newest(self._history(before).join(keys, self._keys, "left_semi")).drop("batch_id")
+        """The rows that the keys among the columns of ``keys`` had before a batch. Null equals null."""
+        buckets, parts = self._layout(before)
+        stored = self._load_parts(parts.get(bucket, []) for bucket in self._touched(keys, buckets))
+        key = F.struct(*self._keys).alias("_key")
+        wanted = stored.select("*", key).join(keys.select(key).distinct(), "_key", "left_semi")
+        return self._newest(wanted).drop("_key", "batch_id")
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self._keys), F.lit(buckets))
+
+    def _touched(self, rows: DataFrame, buckets: int) -> set[str]:
+        return {f"bucket={bucket}" for (bucket,) in rows.select(self._bucket(buckets)).distinct().collect()}
 
-    def _is_whole(self, batch_id: int) -> bool:
-        return (batch_id - STARTING_STATE) % self._compact_every == 0
+    def _layout(self, before: int | None = None) -> tuple[int, dict[str, list[str]]]:
+        version = self._latest(before)
+        return json.loads(read_text(self._spark, f"{version}/{_LAYOUT_FILE}")) if version else (self._buckets, {})
 
-    def _history(self, before: int | None = None) -> DataFrame:
-        folders = self._folders(before)
-        last_whole = max(filter(self._is_whole, folders), default=STARTING_STATE)
-        return self._load([folder for batch_id, folder in folders.items() if batch_id >= last_whole])
+    def _load_parts(self, parts_by_bucket: Iterable[Sequence[str]]) -> DataFrame:
+        return self._load(f"{self._folder}/{part}" for parts in parts_by_bucket for part in parts)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return first_per_key(rows, self._keys, [F.desc("batch_id")])

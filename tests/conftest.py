@@ -7,7 +7,7 @@ import pytest
 from termlens.session import build_session
 from termlens.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import plan_of, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -57,16 +57,40 @@ def warehouse(spark):
     return Warehouse.scratch(spark)
 
 
+@pytest.fixture
+def computed(spark, monkeypatch):
+    """The plans of all DataFrames that a test writes or checkpoints, which the plan of its result does not show."""
+    frame_type, plans = type(spark.range(0)), []
+    write, checkpoint = frame_type.write.fget, frame_type.checkpoint
+
+    def recorded(action):
+        def record(rows):
+            plans.append(plan_of(rows))
+            return action(rows)
+
+        return record
+
+    monkeypatch.setattr(frame_type, "write", property(recorded(write)))
+    monkeypatch.setattr(frame_type, "checkpoint", recorded(checkpoint))
+    return plans
+
+
+def _given_tables(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def term_dir():
     """A term of a few hundred students."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_term_dir():
     """A term of a few thousand students, enough to measure accuracy."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _given_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -1,9 +1,8 @@
 """Building small tables and comparing results."""
 
-import io
 import math
+import re
 from collections.abc import Iterable, Mapping
-from contextlib import redirect_stdout
 from datetime import date
 from pathlib import Path
 
@@ -103,13 +102,17 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
 
 def plan_of(rows: DataFrame) -> str:
     """The formatted physical plan."""
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
-def assert_scalable_plan(rows: DataFrame) -> None:
-    """The plan has no join without keys and sends no row through Python."""
-    plan = plan_of(rows)
-    for operator in ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas", "InArrow"):
-        assert operator not in plan, f"{operator} in\n{plan}"
+def shuffled_columns(plan: str) -> list[set[str]]:
+    """The columns that each shuffle of a formatted plan carries."""
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
+def assert_scalable_plans(*plans: str, python: bool = False) -> None:
+    """The plans have no join without keys and, unless ``python`` allows it, send no row through Python."""
+    for operator in ["CartesianProduct", "NestedLoopJoin", *([] if python else ["EvalPython", "InPandas", "InArrow"])]:
+        for plan in plans:
+            assert operator not in plan, f"{operator} in\n{plan}"

@@ -1,11 +1,12 @@
 """The command line, from CSV files to a refreshed mart."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 
 from termlens.cli import main
 from termlens.named_queries import named_queries, parse_options
+from termlens.schemas import LOOSE_LOGS
 from termlens.sources.jdbc import Database, store_table
 from termlens.sources.tables import table_path
 from tests import golden
@@ -81,6 +82,27 @@ def test_load_from_a_database_and_from_csv_then_backfill(spark, tmp_path):
     assert_same_rows(spark.read.parquet(answer), [(1, "Alpha", 1), (2, "Alpha", 2)])
 
 
+def test_migrate_a_database_log_and_keep_the_mart_in_the_database(spark, tmp_path):
+    url = "jdbc:derby:memory:migration;create=true"
+    # The impossible date is made up for the test.
+    loose = [{"userid": 1, "courseid": 10, "s_all": 5, "date_vatt": day} for day in (" 3.6.2024 ", "31.02.2024")]
+    store_table(frame(spark, loose, LOOSE_LOGS), Database(url), "loose")
+    directory = ["--departments", table_path(write_tables(tmp_path), "departments")]
+    warehouse = ["--warehouse", str(tmp_path / "warehouse"), "--namespace", "migrated"]
+
+    for _ in range(2):
+        main(["migrate-database", url, "loose", "--dates", "date_vatt", *warehouse])
+    assert_same_rows(spark.table("migrated.user_logs").select("date_vatt"), [(date(2024, 6, 3),)])
+    quarantined = spark.table("migrated.user_logs_quarantine").select("date_vatt", "bad_columns")
+    assert_same_rows(quarantined, [("31.02.2024", "date_vatt")])
+
+    mart, changes = str(tmp_path / "mart"), str(tmp_path / "changes")
+    main(["mart-database", url, "portal.mart", *directory, *warehouse, "--output", mart])
+    assert_same_rows(spark.read.jdbc(url, "portal.mart").select("student_id", "total_events"), [(1, 5)])
+    main(["mart-changes", "--states", mart, mart, *warehouse, "--output", changes])
+    assert_same_rows(spark.read.parquet(changes).drop("column_name"), [(0, 0, 1)] * 17)
+
+
 def test_a_stream_can_be_read_without_advancing_it(spark, tmp_path):
     landing, answer = str(tmp_path / "landing"), str(tmp_path / "answer")
     stream = ["stream", "weekly-activity", landing, "--warehouse", str(tmp_path), "--namespace", "streamed"]

@@ -1,12 +1,15 @@
 """Applying the feed to a stored log, once and twice."""
 
+import re
 from datetime import datetime
 
 import pytest
 
 from termlens.feed import merging
+from termlens.feed.summary import daily_summary
 from termlens.schemas import FEED, LOGS
-from tests.support import assert_same_rows, frame, log_row
+from termlens.sources.tables import read_feed, read_logs
+from tests.support import assert_same_rows, frame, log_row, plan_of
 
 SHOWN = ("userid", "num_week", "s_all", "namer_level")
 STORED = [(1, 6, 5, 4), (1, 6, 5, 4), (2, 6, 7, 4), (None, 6, 1, 4)]
@@ -47,3 +50,12 @@ def test_a_withdrawn_grade_reaches_every_row_of_its_enrolment(warehouse, feed):
     for _ in range(2):
         corrected = merging.correct_grades(warehouse, feed)
         assert_same_rows(corrected.select(*SHOWN), [(1, 6, 5, None), (1, 6, 5, None), *STORED[2:]])
+
+
+@pytest.mark.parametrize("job", [merging.new_weeks, daily_summary])
+def test_the_log_is_narrowed_and_then_shuffled_once(spark, term_dir, spread_out, job):
+    logs = read_logs(spark, term_dir)
+    plan = plan_of(job(logs, read_feed(spark, term_dir)))
+    student = re.search(r"userid#\d+", plan_of(logs))[0]
+    assert len(re.findall(rf"\) Exchange\nInput.*{student}L", plan)) == 1
+    assert "BroadcastHashJoin LeftSemi" in plan and "GreaterThanOrEqual(num_week" in plan

@@ -55,31 +55,26 @@ def test_unsupported_type_is_refused(spark):
 
 
 def read_fields(line):
-    """The fields of a CSV line, read one character at a time; None if its quoting is broken."""
-    fields, state = [None], "start"
+    """The fields of a CSV line, read one character at a time; None if a quote is not closed."""
+
+    def value(field):
+        enclosed = len(field) > 1 and field[0] == field[-1] == '"' and '"' not in field[1:-1].replace('""', "")
+        return field[1:-1].replace('""', '"') if enclosed else field or None
+
+    fields, quoted = [[]], False
     for character in line:
-        if state == "quoted":
-            if character == '"':
-                state = "closed"
-            else:
-                fields[-1] += character
-        elif character == ",":
-            fields.append(None)
-            state = "start"
-        elif character == '"' and state != "plain":
-            fields[-1] = "" if state == "start" else fields[-1] + '"'
-            state = "quoted"
-        elif character == '"' or state == "closed":
-            return None
+        quoted ^= character == '"'
+        if character == "," and not quoted:
+            fields.append([])
         else:
-            fields[-1] = (fields[-1] or "") + character
-            state = "plain"
-    return None if state == "quoted" else fields
+            fields[-1].append(character)
+    return None if quoted else [value("".join(field)) for field in fields]
 
 
 def test_every_short_csv_line_is_judged_and_split_as_by_hand(spark):
     lines = ["".join(line) for size in range(7) for line in itertools.product('", \\я', repeat=size)]
     lines += ["#1,NULL", '1,"a\rb"', "\x00,\t", '1,"' + 'long ""field"", ' * 20_000 + '"']
+    lines += ["a\uffffb,c", '1,Проект "Макет"', '1,' + 'a"b"' * 20_000]
     rows = frame(spark, [(line,) for line in lines], "line string")
     line = F.col("line")
     for text, problem, fields in rows.select(line, line_problem(line, 2), split_fields(line, DEPARTMENTS)).collect():
@@ -87,7 +82,7 @@ def test_every_short_csv_line_is_judged_and_split_as_by_hand(spark):
         if not text.strip(" "):
             assert problem == "blank line"
         elif expected is None:
-            assert problem == "unclosed or misplaced quote", text
+            assert problem == "unclosed quote", text
         elif len(expected) != 2:
             assert problem == "wrong field count", text
         else:

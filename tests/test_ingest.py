@@ -3,12 +3,16 @@
 import gzip
 from pathlib import Path
 
+import pytest
+
 from termlens import schemas
 from termlens.ingest.loading import load_csv, load_staged, stage_lines
 from termlens.ingest.repair import TypeRepair
 from termlens.schemas import CSV_LINES, DEPARTMENTS
+from termlens.sources import warehouse as warehouse_module
 from termlens.sources.csv_files import write_exports
-from tests.support import assert_same_rows, frame
+from termlens.sources.versions import Versions
+from tests.support import assert_same_rows, frame, shuffled_columns
 
 
 def test_files_load_whole_or_are_reported(warehouse, tmp_path):
@@ -31,13 +35,13 @@ def test_files_load_whole_or_are_reported(warehouse, tmp_path):
     assert {Path(row.export).name: (row.bad_lines, row.line_no, row.problem) for row in load.rejected.collect()} == {
         "blank.csv": (1, 3, "blank line"),
         "ragged.csv": (2, 4, "wrong field count"),
-        "unclosed.csv": (1, 2, "unclosed or misplaced quote"),
+        "unclosed.csv": (1, 2, "unclosed quote"),
         "invalid.csv": (1, 2, "invalid value in id,name"),
         "legacy.csv": (1, 2, "not UTF-8"),
     }
 
 
-def test_a_file_read_by_many_tasks_keeps_its_line_numbers(warehouse, tmp_path, configure, spread_out):
+def test_a_file_read_by_many_tasks_keeps_its_line_numbers(warehouse, tmp_path, configure, spread_out, computed):
     configure({"spark.sql.files.maxPartitionBytes": "1000"})
     lines = ["0,header"] + [f"{number},name" for number in range(2, 600)]
     (tmp_path / "sound.csv").write_text("\n".join(lines))
@@ -46,6 +50,9 @@ def test_a_file_read_by_many_tasks_keeps_its_line_numbers(warehouse, tmp_path, c
     load = load_csv(warehouse, str(tmp_path), "departments", DEPARTMENTS, replace=True)
     assert_same_rows(load.table, [(number, "name") for number in range(2, 600)])
     assert_same_rows(load.rejected.select("line_no", "line_text"), [(555, "x,name")])
+    (written,) = [plan for plan in computed if any("name" in columns for columns in shuffled_columns(plan))]
+    unshuffled_branch = written.partition("Scan parquet")[0]
+    assert "Union" in unshuffled_branch and "Exchange" not in unshuffled_branch
 
 
 def test_a_long_export_is_laid_out_in_parts_and_judged_as_one(spark, warehouse, tmp_path):
@@ -57,13 +64,46 @@ def test_a_long_export_is_laid_out_in_parts_and_judged_as_one(spark, warehouse,
     warehouse.table("departments", DEPARTMENTS).append(frame(spark, [(0, "earlier")], DEPARTMENTS))
     load = load_csv(warehouse, str(folder), "departments", DEPARTMENTS, multipart=True)
     assert_same_rows(load.table, [(0, "earlier")] + [(number, "f1") for number in range(16, 50)])
+    assert [(Path(row.file).name, row.line_no) for row in load.rejected.collect()] == [("file_id=2", 36)]
+
+
+def test_a_bad_line_keeps_its_number_in_a_file_of_several_parts(spark, warehouse, tmp_path):
+    lines = [(7, number, "x,a" if number == 10_005 else "1,a") for number in range(1, 10_010)]
+    write_exports(frame(spark, lines, CSV_LINES), str(tmp_path / "exports"), DEPARTMENTS.names)
+    load = load_csv(warehouse, str(tmp_path / "exports"), "departments", DEPARTMENTS, multipart=True)
+    assert_same_rows(load.rejected.select("line_no"), [(10_005,)])
+
+
+def test_the_same_files_load_once_unless_the_load_is_given_a_new_id(warehouse, tmp_path):
+    (tmp_path / "a.csv").write_text('id,name\n1,a\uffff "b"\n')
+    for load_id, copies in [(None, 1), (None, 1), ("again", 2)]:
+        load = load_csv(warehouse, str(tmp_path), "departments", DEPARTMENTS, load_id=load_id)
+        assert_same_rows(load.table, [(1, 'a\uffff "b"')] * copies)
+
+
+@pytest.mark.parametrize("step", [(Versions, "commit"), (warehouse_module, "rename")], ids=["commit", "move"])
+@pytest.mark.parametrize("done", [False, True], ids=["before", "after"])
+def test_a_stopped_load_and_one_retry_equal_an_undisturbed_one(spark, warehouse, monkeypatch, step, done):
+    staged, action = frame(spark, [("1", "a"), ("x", "b")], schemas.as_text(DEPARTMENTS)), getattr(*step)
+
+    def stop(*arguments):
+        if done:
+            action(*arguments)
+        raise OSError("power cut")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(*step, stop)
+        load_staged(warehouse, staged, "departments", DEPARTMENTS)
+    load = load_staged(warehouse, staged, "departments", DEPARTMENTS)
+    assert_same_rows(load.table, [(1, "a")])
+    assert_same_rows(load.rejected, [("x", "b", "id")])
 
 
 def test_staging_sets_malformed_lines_aside(spark, warehouse):
     lines = [(7, 1, '"'), (7, 2, "x, y "), (7, 3, ""), (7, 4, "id,name"), (7, 5, '1,"a')]
     load = stage_lines(warehouse, frame(spark, lines, CSV_LINES), "staged", DEPARTMENTS)
     assert_same_rows(load.table, [(7, 2, "x", " y "), (7, 4, "id", "name")])
-    assert_same_rows(load.rejected, [(7, 3, "", "blank line"), (7, 5, '1,"a', "unclosed or misplaced quote")])
+    assert_same_rows(load.rejected, [(7, 3, "", "blank line"), (7, 5, '1,"a', "unclosed quote")])
 
 
 def test_every_staged_row_is_loaded_or_quarantined_with_its_text(spark, warehouse):

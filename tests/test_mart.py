@@ -4,13 +4,16 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from termlens import enrolments
+from termlens.codebooks import LOW, MEDIUM
 from termlens.mart.contents import refresh_mart
+from termlens.mart.history import activity_history, column_changes
 from termlens.operators.keys import KeyViolation
 from termlens.plans import nightly
-from termlens.schemas import DEPARTMENTS, LOGS, MART
+from termlens.schemas import DEPARTMENTS, LOGS, MART, MART_OVERFLOW
 from termlens.sources.tables import read_logs
 from termlens.sources.warehouse import Warehouse
 from tests import golden
@@ -95,6 +98,63 @@ def test_a_failed_run_leaves_the_old_mart_and_a_rebuild_renews_it(first_mart, wa
     assert_same_rows(warehouse.table(nightly.QUARANTINE_TABLE, LOGS).read(), frame(warehouse.spark, logs[1:]))
 
 
+def test_a_write_that_dies_inside_a_task_is_resumed(first_mart, warehouse, monkeypatch):
+    def dying(*sources):
+        course = F.when(F.col("student_id") == 5, F.raise_error("executor lost")).otherwise(F.col("course_id"))
+        return refresh_mart(*sources).repartition(3).withColumn("course_id", course)
+
+    warehouse.publish(nightly.MART_TABLE, first_mart)
+    logs = [*golden.LOGS, log_row(5, 10, 1, 99)]
+    with monkeypatch.context() as patch, pytest.raises(PySparkException, match="executor lost"):
+        patch.setattr(nightly, "refresh_mart", dying)
+        run(warehouse, logs, NEXT_NIGHT)
+    assert_same_rows(warehouse.table(nightly.MART_TABLE, MART).read(), first_mart)
+    assert_same_rows(run(warehouse, logs, NEXT_NIGHT), refreshed(first_mart, logs, golden.DEPARTMENTS))
+
+
+def test_an_overflowing_average_is_kept_aside_and_reported_until_it_fits(warehouse, caplog):
+    def overflow():
+        return warehouse.table(nightly.OVERFLOW_TABLE, MART_OVERFLOW).read()
+
+    logs = [log_row(1, 10, 6, 10**8), log_row(2, 10, 6, 10**8 - 1), log_row(3, 10, None, 10**8)]
+    mart = run(warehouse, logs, FIRST_NIGHT)
+    assert_same_rows(mart.select("student_id", "avg_weekly_events"), [(1, None), (2, Decimal(10**8 - 1)), (3, None)])
+    assert "1 weekly averages overflow" in caplog.text
+    run(warehouse, logs[1:], NEXT_NIGHT)
+    assert_same_rows(overflow(), [(1, 10, 10**8, 1, Decimal(10**8))])
+    run(warehouse, [logs[0], log_row(1, 10, 7)], NEXT_NIGHT, rebuild=True)
+    assert overflow().isEmpty()
+
+
+def test_the_incremental_job_notices_a_changed_log(spark, warehouse, tmp_path):
+    log, departments = warehouse.table("user_logs", LOGS), frame(spark, golden.DEPARTMENTS, DEPARTMENTS)
+    for added in ([log_row(1, 10, 6, 5)], [log_row(1, 10, 7, 2), log_row(2, 10, 6, 1)]):
+        log.append(frame(spark, added))
+        mart = nightly.run_mart_incrementally(warehouse, log.read(), str(tmp_path), departments, FIRST_NIGHT)
+    assert_same_rows(mart.select("student_id", "total_events"), [(1, 7), (2, 1)])
+
+
+def test_changes_between_two_states_are_counted_per_column(first_mart):
+    later = refreshed(first_mart, [*golden.LOGS, log_row(3, 10, 1, 2), log_row(5, 10, 1, 15)], golden.DEPARTMENTS)
+    changes = {name: tuple(counts) for name, *counts in column_changes(first_mart, later).collect()}
+    changed = dict.fromkeys(["total_events", "avg_weekly_events", "consistency_score"], (1, 1, 4))
+    assert changes == dict.fromkeys(MART.names[2:], (1, 0, 5)) | changed
+
+
+def test_history_carries_an_enrolment_through_gaps_while_its_category_moves(spark):
+    logs = [log_row(1, 10, 6, 5), log_row(2, 10, 8, 0), log_row(2, 10, 9, 7), log_row(2, 10, 99, 50)]
+    assert_same_rows(
+        activity_history(frame(spark, logs)).drop("course_id"),
+        [
+            (6, 1, 5, 5, 6, 1, LOW, None),
+            (8, 1, 5, 5, 6, 1, MEDIUM, LOW),
+            (8, 2, 0, 0, 8, None, LOW, None),
+            (9, 1, 5, 5, 6, 1, LOW, MEDIUM),
+            (9, 2, 7, Decimal("3.50"), 9, Decimal("0.50"), MEDIUM, LOW),
+        ],
+    )
+
+
 def test_summaries_of_any_split_merge_into_those_of_the_whole(spark, awkward_dir):
     def comparable(summaries):
         sets = ("logged_weeks", "active_weeks")

@@ -10,8 +10,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from termlens.operators.components import component_roots
+from termlens.operators.key_filter import certain_misses, possible_matches, without_keys
 from termlens.operators.keys import KeyViolation, require_key
-from termlens.operators.overlap import set_overlaps, similar_sets
+from termlens.operators.overlap import set_overlaps, similarity_links
 from termlens.operators.quantiles import exact_quantiles
 from termlens.operators.ranking import with_running_totals, with_tiles
 from tests.support import assert_same_rows, frame
@@ -28,6 +29,14 @@ def test_tiles_equal_ntile(spark, size, tiles):
     assert_same_rows(with_tiles(rows, ["total", "id"], tiles, "tile"), expected)
 
 
+def test_tiles_within_groups_of_far_apart_values(spark):
+    random = Random(5)
+    values = [-(2**63), 2**63 - 1, None, *range(10**9, 10**9 + 5), *[random.getrandbits(40) for _ in range(5)]]
+    rows = frame(spark, [(int(n**0.5) // 3, random.choice(values), n) for n in range(226)], "g int, total long, id long")
+    expected = F.ntile(4).over(Window.partitionBy("g").orderBy(F.asc_nulls_last("total"), "id"))
+    assert_same_rows(with_tiles(rows, ["total", "id"], 4, "tile", by=["g"]), rows.withColumn("tile", expected))
+
+
 def test_running_totals_span_the_ranges_of_a_hot_group(spark):
     random = Random(1)
     rows = [(random.choice([1, 1, 1, 1, None, 2, 3]), value, random.randint(-3, 9)) for value in range(300)]
@@ -94,10 +103,35 @@ def test_overlaps_count_hubs_in_full(spark, sets):
     assert_same_rows(set_overlaps(memberships(spark, sets), hub_sets=4), overlaps_by_hand(sets))
 
 
+def blocks_of(links):
+    blocks = set()
+    for link in links:
+        met = {block for block in blocks if block & set(link)}
+        blocks = blocks - met | {frozenset(link).union(*met)}
+    return {block for block in blocks if len(block) > 1}
+
+
 @pytest.mark.parametrize("threshold", [0.25, 0.5])
-def test_similar_sets_are_exact_despite_hubs(spark, sets, threshold):
-    expected = [(a, b) for a, b, _, jaccard in overlaps_by_hand(sets) if jaccard >= threshold]
-    assert_same_rows(similar_sets(memberships(spark, sets), threshold, hub_sets=4), expected)
+def test_similarity_links_connect_exactly_despite_hubs(spark, sets, threshold):
+    expected = {(a, b) for a, b, _, jaccard in overlaps_by_hand(sets) if jaccard >= threshold}
+    links = similarity_links(memberships(spark, sets), threshold, hub_sets=4).collect()
+    assert blocks_of(links) == blocks_of(expected)
+
+
+@pytest.mark.parametrize(("own_members", "blocks"), [(3, set()), (1, {frozenset(range(20_000))})], ids=["none", "one"])
+def test_a_member_of_very_many_small_sets_costs_linear_work(spark, own_members, blocks):
+    sets = {key: [-1, *range(key * own_members, (key + 1) * own_members)] for key in range(20_000)}
+    links = similarity_links(memberships(spark, sets), 0.25).collect()
+    assert len(links) <= len(sets) and {frozenset(itertools.chain(*links))} - {frozenset()} == blocks
+    assert len({link.set_b for link in links}) == len(blocks)
+
+
+def test_the_key_filter_loses_no_match_and_lets_few_others_through(spark):
+    rows, wanted = spark.range(100_000), spark.range(0, 100_000, 10)
+    passed = possible_matches(rows, wanted, ["id"])
+    assert wanted.exceptAll(passed).isEmpty() and passed.count() < 10_100
+    assert passed.count() + certain_misses(rows, wanted, ["id"]).count() == 100_000
+    assert without_keys(rows, wanted, ["id"]).count() == 90_000
 
 
 def test_components_of_a_chain_a_star_and_a_clique(spark):

@@ -1,18 +1,22 @@
 """The warehouse's guarantees, scratch space and database access."""
 
 import math
-import uuid
-from datetime import date
+from dataclasses import replace
+from datetime import date, datetime
+from decimal import Decimal
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from termlens.schemas import AVERAGES, DEPARTMENTS, WEEK_KEY
-from termlens.sources.jdbc import Database, fetch_table, store_table
+from termlens.sources import jdbc
+from termlens.sources.filesystem import remove_temporary_folder
+from termlens.sources.jdbc import fetch_keyed_table, fetch_table, replace_table, scratch_database, store_table
 from termlens.sources.scratch import SHARED_FOLDER_SETTING, scratch_folder
 from termlens.sources.tables import read_logs
-from termlens.sources.warehouse import Warehouse
+from termlens.sources.versions import Versions
+from termlens.sources.warehouse import Table, Warehouse
 from tests.support import assert_same_rows, frame
 
 OLD, NEW = [(1, "old")], [(2, "new")]
@@ -65,6 +69,24 @@ def test_one_failure_keeps_a_whole_set_of_tables_as_it_was(spark, warehouse):
         assert_same_rows(table, NEW)
 
 
+@pytest.mark.parametrize(("step", "seen"), [((Versions, "commit"), OLD), ((Table, "_point_at"), NEW)])
+def test_a_stop_while_committing_a_set_never_leaves_a_mixture(spark, warehouse, monkeypatch, step, seen):
+    names, action = ["first", "second"], getattr(*step)
+    warehouse.publish_all(dict.fromkeys(names, frame(spark, OLD, DEPARTMENTS)))
+    tables = [warehouse.table(name, DEPARTMENTS) for name in names]
+    drafts = {table: table.write_draft(frame(spark, NEW, DEPARTMENTS)) for table in tables}
+
+    def act_and_stop(*arguments):
+        action(*arguments)
+        raise OSError("power cut")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(*step, act_and_stop)
+        warehouse.commit_all(drafts)
+    for rows in [*warehouse.read_all(names).values(), *[warehouse.table(name, DEPARTMENTS).read() for name in names]]:
+        assert_same_rows(rows, seen)
+
+
 def test_a_catalog_that_never_saw_the_folder_finds_its_tables(spark, tmp_path):
     folder = str(tmp_path / "it's a папка")
     table = Warehouse(spark, folder, "first_catalog").table("names", DEPARTMENTS)
@@ -90,10 +112,15 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert spark.conf.get(SHARED_FOLDER_SETTING, spark.sparkContext.getCheckpointDir()) in first
 
 
+def test_only_the_folders_made_for_scratch_can_be_removed(spark, tmp_path):
+    remove_temporary_folder(spark, str(tmp_path))
+    assert tmp_path.exists()
+
+
 @pytest.fixture
-def database():
-    """A database inside the test's own JVM."""
-    return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=5)
+def database(spark):
+    with scratch_database(spark) as database:
+        yield replace(database, connections=5)
 
 
 def test_database_round_trip_gives_each_row_once(spark, awkward_dir, database):
@@ -113,3 +140,23 @@ def test_dates_kept_as_text_are_fetched_as_dates(spark, database):
     store_table(frame(spark, [(1, "3.06.2024"), (None, None)], "id int, day string"), database, "days")
     fetched = fetch_table(spark, database, "days", split_on=["id"], text_dates=["day"])
     assert_same_rows(fetched, [(1, date(2024, 6, 3)), (None, None)])
+
+
+def test_a_keyed_table_is_replaced_whole_despite_repeated_and_lost_writes(spark, database, monkeypatch):
+    schema = "id bigint, name string, share decimal(5,2), seen timestamp_ntz"
+    old = [(2**63 - 1, "Я ", Decimal("0.50"), datetime(2024, 3, 31, 2, 30)), (1, "", None, None), (2, None, None, None)]
+    rows = frame(spark, old, schema)
+
+    def fetched():
+        return fetch_keyed_table(spark, database, "portal.names", rows.schema, ["id"])
+
+    assert fetched() is None
+    monkeypatch.setattr(jdbc, "store_table", lambda staged, *target: store_table(staged.union(staged), *target))
+    replace_table(rows, database, "portal.names", ["id"])
+    assert fetched().dtypes == rows.dtypes
+    assert_same_rows(fetched(), old)
+
+    monkeypatch.setattr(jdbc, "store_table", lambda staged, *target: store_table(staged.limit(1), *target))
+    with pytest.raises(ValueError, match="1 rows reached the database instead of 2"):
+        replace_table(rows.where("id < 3"), database, "portal.names", ["id"])
+    assert_same_rows(fetched(), old)

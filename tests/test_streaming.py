@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from termlens.schemas import DEPARTMENTS, FEED, LOGS
 from termlens.sources.tables import read_feed, table_path
 from termlens.sources.versions import Versions
-from termlens.streaming import intake, live
+from termlens.streaming import intake, live, sinks
 from termlens.streaming.replay import replay
 from termlens.streaming.sinks import UpsertSink
 from tests.support import assert_same_rows, frame, log_row
@@ -42,7 +42,7 @@ def crash(monkeypatch):
 
         def commit_and_fail(versions, draft):
             commit(versions, draft)
-            if Path(draft).parent.name == table:
+            if Path(draft).parents[1].name == table:
                 raise OSError("power cut")
 
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
@@ -124,14 +124,36 @@ def test_mart_totals_resume_without_the_log(spark, tmp_path, crash):
     assert_same_rows(live.row_quarantine(spark, str(tmp_path)).read().select("message_id"), [(None,), (2,)])
 
 
-def test_compaction_keeps_every_key_and_shortens_the_history(spark, tmp_path):
-    table, expected = UpsertSink(spark, str(tmp_path), DEPARTMENTS, ["id"], compact_every=3), {}
-    for batch_id, keys in enumerate([(1, 2, None), (2, 3), (None, 4), (3,)]):
+def test_a_changed_log_stops_the_stream_and_an_overflow_is_recorded(spark, tmp_path):
+    feed, logs = Landing(spark, tmp_path, FEED), Landing(spark, tmp_path / "log", LOGS)
+    feed.deliver()
+    logs.deliver(log_row(1, 10, 6, 10**8))
+    live.mart_totals(spark.read.parquet(logs.folder), feed.stream(), str(tmp_path))
+    assert_same_rows(live.overflow_record(spark, str(tmp_path)).read(), [(1, 10, 10**8, 1, Decimal(10**8))])
+    logs.deliver(log_row(2, 10, 6))
+    with pytest.raises(live.LogChanged):
+        live.mart_totals(spark.read.parquet(logs.folder), feed.stream(), str(tmp_path))
+
+
+def test_compaction_keeps_every_key_and_shortens_the_history(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "SHELF_SIZE", 2)
+    table, expected = UpsertSink(spark, str(tmp_path), DEPARTMENTS, ["id"], buckets=1, max_parts=2), {}
+    for batch_id, keys in enumerate([(1, 2, None), (2, 3), (), (None, 4), (3,)]):
         changes = {key: f"batch {batch_id}" for key in keys}
         table.write(frame(spark, changes.items(), DEPARTMENTS), batch_id)
         expected |= changes
     assert_same_rows(table.read(), expected.items())
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+    assert max(len(list(shelf.glob("[0-9]*"))) for shelf in tmp_path.glob("*/_committed")) == 2
+
+
+def test_a_batch_of_one_key_reads_one_bucket(spark, tmp_path):
+    rows = frame(spark, [(key, "a") for key in range(200)], DEPARTMENTS)
+    UpsertSink(spark, str(tmp_path), DEPARTMENTS, ["id"], buckets=16).write(rows, 0)
+    reopened = UpsertSink(spark, str(tmp_path), DEPARTMENTS, ["id"], buckets=3)
+    found = reopened.look_up(rows.where("id = 7"), before=1)
+    assert_same_rows(found, [(7, "a")])
+    assert (len(found.inputFiles()), len(reopened.read().inputFiles())) == (1, 16)
 
 
 @pytest.mark.parametrize("files", [1, 8])
