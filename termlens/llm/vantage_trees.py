@@ -65,7 +65,7 @@ class _Split(NamedTuple):
 def spanning_links(fingerprints: DataFrame, radius: int, shard_size: int = SHARD_SIZE) -> DataFrame:
     """Links (``fingerprint``, ``other``) that connect exactly what the pairs within ``radius`` bits connect.
 
-    ``fingerprints`` is a stored table of distinct bigints. A shard finds all its pairs but returns only a spanning
+    ``fingerprints`` holds distinct bigints. A shard finds all its pairs but returns only a spanning
     forest of them, so a dense cluster gives links in proportion to its size.
     """
     if not 0 <= radius <= MAX_RADIUS or shard_size < 2**radius:
@@ -95,7 +95,7 @@ def _shards(fingerprints: DataFrame, radius: int, shard_size: int) -> DataFrame:
     node_type = ", ".join(f"{name}: bigint" for name in _NODE_FIELDS)
     tree_schema = f"shard bigint, mask bigint, reach bigint, tree array<struct<{node_type}>>"
     root = [F.lit(value).cast("bigint").alias(name) for name, value in zip(_SHARD, (0, ~0, radius))]
-    points, finished = fingerprints.select(*root, "fingerprint"), []
+    points, finished = stored(fingerprints.select(*root, "fingerprint")), []
     while not (crowded := stored(points.groupBy(*_SHARD).count().where(F.col("count") > shard_size))).isEmpty():
         finished.append(points.join(crowded, _SHARD, "left_anti"))
         sample = points.join(crowded, _SHARD).where(F.pmod(F.xxhash64("fingerprint", "shard"), "count") < _SAMPLE_SIZE)
