@@ -1,74 +1,66 @@
-"""Running a public byte-level BPE tokenizer once per distinct word instead of once per text."""
+"""A public byte-level BPE tokenizer, read from a file of the ``tokenizers`` library.
+
+The merges are run by ``tiktoken``, which gives the same ids in a tenth of the time because it keeps no offsets.
+"""
 
 import json
-import sys
 from dataclasses import dataclass
 from functools import cached_property
 from pathlib import Path
-from string import ascii_letters, whitespace
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from tokenizers import Tokenizer
+import tiktoken
 
-from termlens.llm.batches import Words, cut_words, utf8_view, word_starts
 from termlens.llm.vocabulary import tokenizer_file
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_WORDS_PER_CALL = 4096
+# How the byte-level pre-tokenizer splits text. Taking white space by the thousand changes no match, and keeps a very
+# long run within the stack of the regex engine.
+_SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?:\s{1000})*\s+(?!\S)|\s+"
+
+# The bytes that tokenizer files spell as themselves; the others are numbered on from U+0100.
+_VISIBLE_BYTES = [byte for byte in range(0x21, 0x100) if chr(byte).isprintable()]
 
 
 @dataclass(frozen=True)
 class ByteBpe:
-    """The ``definition`` of a tokenizer of the ``tokenizers`` library, and where its input may be cut."""
+    """The ids of a tokenizer's ordinary tokens by their bytes, and of its added tokens by their text."""
 
-    definition: str
-    size: int
-    added_tokens: list[str]
-    cuts_between: np.ndarray
+    ids: dict[bytes, int]
+    added_ids: dict[str, int]
 
     @classmethod
     def load(cls, path: str | None = None) -> "ByteBpe":
-        """Read a tokenizer with the standard byte-level pre-tokenizer and no normaliser; by default a public one."""
-        definition = Path(path or tokenizer_file(DEFAULT_TOKENIZER)).read_text(encoding="utf-8")
-        parts = json.loads(definition)
-        splitter = {"use_regex": True, **(parts["pre_tokenizer"] or {})}
-        standard = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
-        if parts["normalizer"] or any(splitter.get(key) != value for key, value in standard.items()):
-            raise ValueError("the tokenizer must split by the byte-level pattern and leave the text unchanged")
+        """Read a standard byte-level tokenizer whose ids follow its merges; by default `DEFAULT_TOKENIZER`."""
+        parts = json.loads(Path(path or tokenizer_file(DEFAULT_TOKENIZER)).read_text(encoding="utf-8"))
+        if not _is_standard(parts):
+            raise ValueError("the tokenizer must split by the byte-level pattern and number tokens in merge order")
+        hidden = sorted(set(range(0x100)) - set(_VISIBLE_BYTES))
+        unspell = dict(enumerate(hidden, start=0x100))
         added = {token["content"]: token["id"] for token in parts["added_tokens"]}
-        return cls(definition, max((parts["model"]["vocab"] | added).values()) + 1, list(added), _certain_cuts())
-
-    def words(self, texts: pa.Array) -> Words:
-        """Cut texts where the tokenizer is certain to cut them. One that spells an added token stays whole."""
-        starts, (_, offsets) = word_starts(texts, self.cuts_between), utf8_view(texts)
-        for token in self.added_tokens:
-            for row in pc.indices_nonzero(pc.match_substring(texts, token)).to_pylist():
-                starts[offsets[row] + 1 : offsets[row + 1]] = False
-        return cut_words(texts, np.flatnonzero(starts))
-
-    def encode(self, words: pa.Array) -> pa.ListArray:
-        """The ids of each word, with no special tokens added."""
-        parts = [pa.array([], pa.list_(pa.int32()))]
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            batch = words[start : start + _WORDS_PER_CALL].to_pylist()
-            encodings = self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], parts[0].type))
-        return pa.concat_arrays(parts)
+        ordinary = [(token, id_) for token, id_ in parts["model"]["vocab"].items() if token not in added]
+        return cls({token.translate(unspell).encode("latin-1"): id_ for token, id_ in ordinary}, added)
+
+    def spellings(self) -> list[bytes]:
+        """The bytes of every id."""
+        by_id = {id_: spelling for spelling, id_ in self.ids.items()}
+        by_id |= {id_: text.encode() for text, id_ in self.added_ids.items()}
+        return [by_id.get(id_, b"") for id_ in range(max(by_id) + 1)]
+
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of a text. No token is added, but an added token that the text spells out gets its own id."""
+        return self._encoding.encode_to_numpy(text, allowed_special="all")
 
     @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self.definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-
-def _certain_cuts() -> np.ndarray:
-    """No pre-token goes on from a letter to anything else, or from anything but white space to white space."""
-    ends_of_spaces = {space.encode()[-1] for space in filter(str.isspace, map(chr, range(sys.maxunicode + 1)))}
-    byte = np.arange(256)
-    letter, space = np.isin(byte, list(ascii_letters.encode())), np.isin(byte, list(whitespace.encode()))
-    return np.outer(letter, ~letter & (byte < 0x80)) | np.outer(~np.isin(byte, list(ends_of_spaces)), space)
+    def _encoding(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding("bpe", pat_str=_SPLIT_PATTERN, mergeable_ranks=self.ids, special_tokens=self.added_ids)
+
+
+def _is_standard(parts: dict) -> bool:
+    splitter, model = parts["pre_tokenizer"] or {}, parts["model"]
+    splits_as_usual = splitter.get("use_regex", True) and not splitter.get("add_prefix_space")
+    if parts["normalizer"] or splitter.get("type") != "ByteLevel" or not splits_as_usual or "merges" not in model:
+        return False
+    merged_ids = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
+    return merged_ids == sorted(set(merged_ids))

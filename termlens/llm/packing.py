@@ -9,18 +9,17 @@ That costs at most one part-filled sequence per shard, and the plan does not dep
 Planning sees only lengths and sentence ends; tokens are computed once and shuffled once.
 """
 
+import re
 from collections import deque
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termlens.llm.batches import Words, per_text, utf8_view
+from termlens.llm.batches import per_text, utf8_view
 from termlens.llm.byte_bpe import ByteBpe
 from termlens.operators.ranking import with_running_totals
 from termlens.sources.scratch import stored
@@ -28,7 +27,8 @@ from termlens.sources.scratch import stored
 WINDOW = 2048
 SHARD_TOKENS = 1 << 20
 
-_CLOSES_SENTENCE = "[.!?…。！？][\"'”»)\\]]*$"
+# Tokens that start with a line break, that start with a space, that end a sentence before a space, and that always do.
+_MARKS = (r"^[\r\n]", r"^\s", r"[.!?…][\"'”»)\]]*\Z", r"[。！？]\Z")
 _PIECE_FIELDS = ("start", "length", "sequence_id", "offset")
 
 
@@ -63,7 +63,7 @@ def pack_documents(
     """
     if window < 1 or shard_tokens < 1:
         raise ValueError("a window and a shard must hold at least one token")
-    id_type = np.dtype("<u2" if max(tokenizer.size - 1, end_id) < 1 << 16 else "<u4")
+    id_type = np.dtype("<u2" if max(len(tokenizer.spellings()) - 1, end_id) < 1 << 16 else "<u4")
     tokens = stored(_tokenized(docs, tokenizer, end_id, id_type))
     placed = with_running_totals(tokens.drop("packed_ids"), [], ["doc_id", "text_hash", "row"], ["doc_tokens"])
 
@@ -127,36 +127,27 @@ def choose_cuts(places: Sequence[int], penalties: Sequence[int], window: int) ->
 
 
 def _tokenized(docs: DataFrame, tokenizer: ByteBpe, end_id: int, id_type: np.dtype) -> DataFrame:
+    spellings = [spelling.decode(errors="replace") for spelling in tokenizer.spellings()]
+    breaks, spaced, closes, ends = (np.array([bool(re.search(mark, text)) for text in spellings]) for mark in _MARKS)
+
+    def record(text: str) -> dict:
+        ids = tokenizer.encode(text)
+        before, after = ids[:-1], ids[1:]
+        at_end = breaks[after] | (closes[before] & spaced[after]) | ends[before]
+        return {
+            "packed_ids": np.append(ids, end_id).astype(id_type).tobytes(),
+            "doc_tokens": len(ids) + 1,
+            "sentence_ends": np.flatnonzero(at_end).astype(np.int32) + 1,
+        }
+
     def tokenize(texts: pa.Array) -> pa.Array:
-        words = tokenizer.words(texts)
-        word_ids = tokenizer.encode(words.distinct)
-        text_ids = words.joined(word_ids)
-        bounds = text_ids.offsets.to_numpy()
-        ids = np.insert(text_ids.values.to_numpy().astype(id_type), bounds[1:], end_id)
-        bounds = bounds + np.arange(len(bounds))
-        packed = pa.array([ids[start:stop].tobytes() for start, stop in pairwise(bounds)], pa.binary())
-        ends = _sentence_ends(words, word_ids.value_lengths().to_numpy())
-        return pa.StructArray.from_arrays([packed, np.diff(bounds), ends], ["packed_ids", "doc_tokens", "sentence_ends"])
+        return pa.array([record(text.as_py()) for text in texts])
 
     tokens = per_text(tokenize, "packed_ids binary, doc_tokens bigint, sentence_ends array<int>", "text")
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), tokens.alias("tokens"))
     return rows.select("doc_id", "text_hash", F.monotonically_increasing_id().alias("row"), "tokens.*")
 
 
-def _sentence_ends(words: Words, word_tokens: np.ndarray) -> pa.ListArray:
-    """For each text, the number of its tokens before every line break and every space after closing punctuation."""
-
-    def occurs(pattern: str) -> np.ndarray:
-        return pc.match_substring_regex(words.distinct, pattern).to_numpy(zero_copy_only=False)[words.occurrences]
-
-    opens = np.append(occurs(r"^\s*\n") | (occurs(r"^\s") & np.roll(occurs(_CLOSES_SENTENCE), 1)), False)
-    opens[words.offsets] = False
-    openers = np.flatnonzero(opens)
-    before = np.cumulative_sum(word_tokens[words.occurrences], dtype=np.int32, include_initial=True)
-    bounds = np.searchsorted(openers, words.offsets).astype(np.int32)
-    return pa.ListArray.from_arrays(bounds, before[openers] - np.repeat(before[words.offsets[:-1]], np.diff(bounds)))
-
-
 def _plan_shard(docs: pa.Table, window: int, penalties: Penalties) -> pa.Table:
     """The ``pieces`` of each ``row`` of consecutive documents."""
     starts, sentences = docs["doc_tokens_before"].to_numpy(), docs["sentence_ends"].combine_chunks()

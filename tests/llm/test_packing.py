@@ -5,14 +5,15 @@ from itertools import accumulate, groupby, pairwise
 from random import Random
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from termlens.llm import queries
+from termlens.llm.byte_bpe import DEFAULT_TOKENIZER
 from termlens.llm.packing import assemble_sequences, choose_cuts, pack_documents
+from termlens.llm.vocabulary import tokenizer_file
 from tests.llm.corpus import documents, odd_rows
 from tests.support import assert_same_rows
 
@@ -21,16 +22,21 @@ FRAGMENTS = [" ", "  ", "\n", "\t", " ", " ", "\x85", "\x1c", "'s", "'", "a",
 
 
 @pytest.fixture(scope="module")
-def ids_of(byte_bpe):
-    library = Tokenizer.from_str(byte_bpe.definition)
+def ids_of():
+    library = Tokenizer.from_file(tokenizer_file(DEFAULT_TOKENIZER))
     return lambda text: library.encode(text or "", add_special_tokens=False).ids
 
 
 @settings(deadline=None, database=None, derandomize=True, max_examples=300)
-@given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1))
-def test_encoding_word_by_word_changes_no_id(byte_bpe, ids_of, texts):
-    words = byte_bpe.words(pa.array(texts))
-    assert words.joined(byte_bpe.encode(words.distinct)).to_pylist() == list(map(ids_of, texts))
+@given(text=st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2)).map("".join))
+def test_ids_are_those_of_the_tokenizers_library(byte_bpe, ids_of, text):
+    assert byte_bpe.encode(text).tolist() == ids_of(text)
+
+
+@pytest.mark.parametrize("run", ["a", "\n", " \n"])
+def test_a_run_of_over_a_million_characters_is_encoded_alike(byte_bpe, ids_of, run):
+    text = "x " + run * (1_100_001 // len(run)) + "y"
+    assert byte_bpe.encode(text).tolist() == ids_of(text)
 
 
 @pytest.mark.parametrize("seed", range(10))
