@@ -21,7 +21,8 @@ SLICE_BYTES = 8 << 20
 
 def utf8_view(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of an array of strings or binaries end to end, and the offsets that bound each value in them."""
-    _, offsets, data = texts.cast(pa.binary()).buffers()
+    texts = texts.cast(pa.binary())
+    _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int32)[texts.offset : texts.offset + len(texts) + 1]
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 

@@ -139,7 +139,7 @@ def _segment_bands(templates: DataFrame, min_containment: float, miss_probabilit
 
     shared = F.ceil(F.size("shingles") * min_containment)
     least_jaccard = shared / (WINDOW + F.size("shingles") - shared)
-    safe = [F.when((1 - least_jaccard**width) ** (hashes // width) <= miss_probability, width) for width in _BAND_WIDTHS]
+    safe = [F.when((1 - least_jaccard**rows) ** (hashes // rows) <= miss_probability, rows) for rows in _BAND_WIDTHS]
     return _bands(segments, F.array(F.greatest(*safe)), hashes).select("band", "template").distinct()
 
 

@@ -17,7 +17,10 @@ _DISTINCTIVE = {
         *("W[at]W.T", "W (at) W.W.T", "W at W dot T", "W## at W dot W dot T", "W@W[.]T"),
     ),
     "ip": ("O.O.O.O", "O[.]O[.]O[.]O", "O.O.O[.]O", "2###:H:H:H:H:H:H:H", "2a0#:H::H", "2###:H:H::H:H", "fe80::H:H"),
-    "card": ("4##############L", "4### #### #### ###L", "5###-####-####-###L", "4###.####.####.###L", "37## ###### ####L"),
+    "card": (
+        *("4##############L", "4### #### #### ###L", "5###-####-####-###L"),
+        *("4###.####.####.###L", "37## ###### ####L"),
+    ),
     "phone": (
         *("(N##) N##-####", "(N##)N##-####", "N##-N##-####", "N##.N##.####", "1-N##-N##-####", "+1 (###) N##-####"),
         *("+N# ## ### ####", "+N# ### #######", "+N##########", "(+N#) ### ### ###", "0N ## ## ## ##"),

@@ -52,7 +52,7 @@ class SpanModel(NamedTuple):
         while spans := list(islice(proposed, _SCORED_AT_ONCE)):
             margins = self.trees.margins(np.array([describe(text, span) for span in spans], np.int16))
             scored = zip(spans, np.interp(margins, *self.calibration).tolist())
-            yield from ((span, probability) for span, probability in scored if probability >= self.thresholds[span.kind])
+            yield from ((span, chance) for span, chance in scored if chance >= self.thresholds[span.kind])
 
 
 @cache

@@ -36,7 +36,8 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which document stays of those that are equal but for white space."""
     docs = read_documents(spark, data_dir).withColumn("text_sha256", F.sha2(content_of("text"), 256))
-    return group_exact_duplicates(docs).select("document.doc_id", "keep_id", "group_size", "kept", "document.text_sha256")
+    groups = group_exact_duplicates(docs)
+    return groups.select("document.doc_id", "keep_id", "group_size", "kept", "document.text_sha256")
 
 
 def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,7 +65,8 @@ def write_archives(records: DataFrame, folder: str, records_per_file: int = RECO
         header_line("Content-Length", F.length("block").cast("string")),
         F.lit("\r\n"),
     )
-    rows = records.withColumn("block", block).select(compress(F.concat(head.cast("binary"), "block", end)).cast("string"))
+    record = F.concat(head.cast("binary"), "block", end)
+    rows = records.withColumn("block", block).select(compress(record).cast("string"))
     rows.write.option("maxRecordsPerFile", records_per_file).text(folder, compression="none", lineSep=ROW_SEPARATOR)
     for name in list_names(records.sparkSession, folder):
         if name.endswith(".txt"):

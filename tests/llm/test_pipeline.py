@@ -1,8 +1,7 @@
-"""The pipeline, stage by stage, on a corpus with one planted case for each."""
-
-from tokenizers import Tokenizer
+"""The pipeline, stage by stage, on a corpus with one planted case for each, and the command line."""
 
 import corpus_pipeline
+from termlens.llm.__main__ import main
 from termlens.sources.scratch import stored
 from tests.llm.corpus import prose
 from tests.support import frame
@@ -32,10 +31,15 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, byte_bpe):
 
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, "").sort("sequence_id", "offset").collect()
     kept = [texts[3], "ka lo <EMAIL> mi", long_text, "ren tu", "sha ve on"]
-    encodings = Tokenizer.from_str(byte_bpe.definition).encode_batch(kept, add_special_tokens=False)
-    assert [id_ for piece in pieces for id_ in piece.ids] == [id_ for each in encodings for id_ in [*each.ids, 1]]
+    assert [id_ for piece in pieces for id_ in piece.ids] == [id_ for t in kept for id_ in [*byte_bpe.encode(t), 1]]
 
 
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     frame(spark, [], COLUMNS).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_a_command_writes_its_result(spark, tmp_path):
+    frame(spark, [(1, "the cat")], COLUMNS).write.parquet(str(tmp_path / "documents.parquet"))
+    main(["token_counts", "--data", str(tmp_path), "--output", str(tmp_path / "counts")])
+    assert spark.read.parquet(str(tmp_path / "counts")).collect() == [(1, 2, 2)]

@@ -8,7 +8,6 @@ from random import Random
 import numpy as np
 import pytest
 import xxhash
-from pyspark.sql import functions as F
 
 from termlens.llm import queries, vantage_trees
 from termlens.llm.fingerprints import close_pairs, fingerprint_of, likeness, neighbourhoods
@@ -114,7 +113,7 @@ def test_block_tables_find_each_close_pair_once_even_in_crowded_buckets(spark):
     links, classes = copies.copy(), classes_of(values, pairs)
     for a, b in pairs:
         links.update({a: copies[b], b: copies[a]})
-    expected = [(value.to_bytes(16, "big"), links[value] - 1, min(map(values.index, classes[value]))) for value in copies]
+    expected = [(a.to_bytes(16, "big"), links[a] - 1, min(map(values.index, classes[a]))) for a in copies]
     assert_same_rows(neighbourhoods(rows, strip_size=40), expected)
 
 
@@ -122,7 +121,8 @@ def test_likeness_falls_with_the_share_of_text_replaced(spark):
     text, other = prose(1, 20_000), prose(2, 20_000, "ba de fi go hu")
     variants = [text.upper().replace(",", ";"), text[:-300], text[: len(text) // 2] + other[: len(text) // 2], other]
     pairs = frame(spark, [*[(text, variant) for variant in variants], (None, " ")], "a string, b string")
-    same, near, half, unrelated, empty = (row[0] for row in pairs.select(likeness(*map(fingerprint_of, "ab"))).collect())
+    alike = pairs.select(likeness(fingerprint_of("a"), fingerprint_of("b")))
+    same, near, half, unrelated, empty = (row[0] for row in alike.collect())
     assert same == empty == 1 and near > 0.95 and 0.6 < half < 0.85 and 0.35 < unrelated < 0.6
 
 

@@ -43,7 +43,7 @@ def test_fetches_come_back_as_captures_with_large_copies_as_revisits(spark, tmp_
         F.size("requests"),
     )
     revisits = [(page_id, "revisit", 0, 7, large, 1) for page_id in (1, 3, None)]
-    whole = [(page_id, "response", len(body), None, body, 1) for page_id, *_, body in fetches if page_id in (4, 5, 6, 7)]
+    whole = [(page, "response", len(body), None, body, 1) for page, *_, body in fetches if page in (4, 5, 6, 7)]
     assert_same_rows(shown, [*revisits, *whole, (8, "response", 0, None, b"", 0)])
     response = captures.where("response.target_uri = 'http://example.com/1'").first().response
     assert (response.date, response.http_head) == ("2024-03-31T12:30:00Z", "HTTP/1.1 200 OK\r\nServer: x")
@@ -83,8 +83,9 @@ def test_links_are_followed_both_ways_and_through_other_records(spark):
         ("r3", "resource", ["r1"]),
     ]
     captures = assemble_captures(frame(spark, records, LINKED))
+    record_ids = [f"{part}.record_id" for part in ("response", "requests", "metadata", "others")]
     assert_same_rows(
-        captures.select("capture_id", *[f"{part}.record_id" for part in ("response", "requests", "metadata", "others")]),
+        captures.select("capture_id", *record_ids),
         [
             ("r1", "r1", ["q1"], ["both", "m1"], ["c1"]),
             ("r2", "r2", ["q2"], [None], []),
