@@ -59,8 +59,9 @@ def write_tables(folder: Path, **tables: Iterable[Mapping | tuple]) -> str:
 def duckdb_result(sql: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with Spark's type names, and the rows of a statement over a folder of portal tables."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.execute(f"CREATE TABLE {name} AS SELECT * FROM '{table_path(data_dir, name)}'")
+        for table in Path(data_dir).glob("*.parquet"):
+            if table.stem in sql:
+                connection.execute(f"CREATE TABLE {table.stem} AS SELECT * FROM '{table}'")
         described = connection.sql(f"DESCRIBE {sql}").fetchall()
         columns = [(name, _SPARK_TYPES.get(kind.lower(), kind.lower())) for name, kind, *_ in described]
         return columns, connection.sql(sql).fetchall()

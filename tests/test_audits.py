@@ -48,19 +48,21 @@ def test_latin_letters_and_spaces_make_lookalike_names(spark):
 
 
 def test_a_clash_needs_two_courses_on_one_day(spark):
-    rows = [log_row(1, 10, 6), log_row(1, 20, 6), log_row(2, 10, 6), log_row(2, 10, 7), log_row(2, 20, 6, date_vatt=None)]
+    rows = [log_row(1, 10, 6), log_row(1, 20, 6), log_row(2, 10, 6), log_row(2, 10, 7)]
+    rows.append(log_row(2, 20, 6, date_vatt=None))
     assert_same_rows(assessment_clashes(frame(spark, rows)), [(date(2024, 6, 14), 2, 1, 2)])
 
 
 def test_a_day_of_messages_is_split_by_what_they_would_do(spark):
     sent = [(1, 1, 6), (1, 1, 6), (2, 1, 7), (3, 2, 6), (4, None, 6)]
-    feed = [{"message_id": n, "sent_at": datetime(2024, 7, 1), **log_row(student, 10, week)} for n, student, week in sent]
+    feed = [{"message_id": n, "sent_at": datetime(2024, 7, 1), **log_row(who, 10, week)} for n, who, week in sent]
     summary = daily_summary(frame(spark, [log_row(1, 10, 6)] * 2), frame(spark, feed, FEED))
     assert_same_rows(summary, [(date(2024, 7, 1), 4, 1, 1, 1, 2)])
 
 
 def test_groups_of_equal_values_have_no_t_statistic(spark):
-    rows = [log_row(n, 10, 6, name_osno=1 + n % 2, s_all_avg=(0.1, 0.7)[n % 2]) for n in range(12) for _ in range(n + 1)]
+    students = [log_row(n, 10, 6, name_osno=1 + n % 2, s_all_avg=(0.1, 0.7)[n % 2]) for n in range(12)]
+    rows = [row for copies, row in enumerate(students, start=1) for _ in range(copies)]
     result = funding_activity_test(frame(spark, rows).coalesce(1)).where("metric = 's_all_avg'")
     assert_same_rows(result, [("s_all_avg", 6, 6, 0.1, 0.7, None, None)])
 

@@ -2,6 +2,7 @@
 
 import itertools
 from collections import Counter, defaultdict
+from math import isqrt
 from random import Random
 
 import numpy as np
@@ -32,7 +33,7 @@ def test_tiles_equal_ntile(spark, size, tiles):
 def test_tiles_within_groups_of_far_apart_values(spark):
     random = Random(5)
     values = [-(2**63), 2**63 - 1, None, *range(10**9, 10**9 + 5), *[random.getrandbits(40) for _ in range(5)]]
-    rows = frame(spark, [(int(n**0.5) // 3, random.choice(values), n) for n in range(226)], "g int, total long, id long")
+    rows = frame(spark, [(isqrt(n) // 3, random.choice(values), n) for n in range(226)], "g int, total long, id long")
     expected = F.ntile(4).over(Window.partitionBy("g").orderBy(F.asc_nulls_last("total"), "id"))
     assert_same_rows(with_tiles(rows, ["total", "id"], 4, "tile", by=["g"]), rows.withColumn("tile", expected))
 
