@@ -67,10 +67,11 @@ class Versions:
 
 def commit_together(spark: SparkSession, parent: str, drafts: Mapping[Versions, str]) -> None:
     """Finish drafts under several roots in ``parent`` in one step."""
-    seal = uuid.uuid4().hex
+    seal = uuid.uuid4().hex if len(drafts) > 1 else None
     for versions, draft in drafts.items():
         versions.commit(draft, seal)
-    touch(spark, f"{parent}/{_SEALS}/{seal}")
+    if seal:
+        touch(spark, f"{parent}/{_SEALS}/{seal}")
 
 
 def seals_in(spark: SparkSession, parent: str) -> set[str]:

@@ -2,6 +2,7 @@
 
 import atexit
 import hashlib
+import logging
 import re
 import uuid
 from collections.abc import Callable, Iterable, Mapping
@@ -17,6 +18,8 @@ from termlens.sources.versions import Versions, commit_together, seals_in
 
 _ROOT_PROPERTY = "termlens.root"
 
+logger = logging.getLogger(__name__)
+
 
 def _identifier(name: str) -> str:
     if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", name):
@@ -194,7 +197,9 @@ class Warehouse:
         """
         key = hashlib.sha256(repr([load_id, *[table._root for table in additions]]).encode()).hexdigest()
         attempts = Versions(self.spark, f"{self.folder}/_loads/{key}")
-        if not attempts.committed():
+        if attempts.committed():
+            logger.warning("load %s was committed before and adds nothing again", load_id)
+        else:
             draft = attempts.draft(1)
             folders = {table: f"{draft}/{place}" for place, table in enumerate(additions)}
             writes = [partial(table._conform(rows).write.parquet, folders[table]) for table, rows in additions.items()]

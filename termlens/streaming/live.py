@@ -13,7 +13,7 @@ from termlens.functions.numeric import sum_or_zero
 from termlens.functions.timestamps import hour_start
 from termlens.mart.contents import TOTALS, enrolment_fields, overflowing_averages
 from termlens.schemas import ENROLMENT_KEY, FEED, MART, MART_KEY, MART_OVERFLOW
-from termlens.sources.digests import files_digest
+from termlens.sources.digests import source_digest
 from termlens.sources.filesystem import list_names, touch
 from termlens.sources.scratch import persisted
 from termlens.streaming.firsts import first_sightings, on_new_messages
@@ -143,7 +143,7 @@ def enrolment_summaries(
 
 def _require_same_log(logs: DataFrame, folder: str) -> None:
     spark = logs.sparkSession
-    version, recorded = files_digest(spark, logs.inputFiles()), list_names(spark, folder)
+    version, recorded = source_digest(logs), list_names(spark, folder)
     if not recorded:
         touch(spark, f"{folder}/{version}")
     elif recorded != [version]:

@@ -47,7 +47,10 @@ class _Sink:
         """The newest version, or the one that the batch ahead of ``before`` wrote."""
         if before is None:
             return next(self._newest_first(), None)
-        return self._shelf(before - 1).committed().get(before - 1 - STARTING_STATE)
+        version = self._shelf(before - 1).committed().get(before - 1 - STARTING_STATE)
+        if version is None and before > 0:
+            raise RuntimeError(f"{self._folder} lacks batch {before - 1}, on which batch {before} builds")
+        return version
 
     def _load(self, folders: Iterable[str | None]) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(*filter(None, folders))

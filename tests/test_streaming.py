@@ -125,7 +125,7 @@ def test_mart_totals_resume_without_the_log(spark, tmp_path, crash):
 
 
 def test_a_changed_log_stops_the_stream_and_an_overflow_is_recorded(spark, tmp_path):
-    feed, logs = Landing(spark, tmp_path, FEED), Landing(spark, tmp_path / "log", LOGS)
+    feed, logs = Landing(spark, tmp_path, FEED), Landing(spark, tmp_path / "the log, 100%", LOGS)
     feed.deliver()
     logs.deliver(log_row(1, 10, 6, 10**8))
     live.mart_totals(spark.read.parquet(logs.folder), feed.stream(), str(tmp_path))
@@ -154,6 +154,8 @@ def test_a_batch_of_one_key_reads_one_bucket(spark, tmp_path):
     found = reopened.look_up(rows.where("id = 7"), before=1)
     assert_same_rows(found, [(7, "a")])
     assert (len(found.inputFiles()), len(reopened.read().inputFiles())) == (1, 16)
+    with pytest.raises(RuntimeError, match="lacks batch 4"):
+        reopened.look_up(rows, before=5)
 
 
 @pytest.mark.parametrize("files", [1, 8])
