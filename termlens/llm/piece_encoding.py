@@ -3,33 +3,62 @@
 Every distinct word of the corpus is segmented once, by Spark: its substrings are joined to the piece table, the
 matches are grouped by word as the edges of its lattice, and a higher-order aggregate folds Viterbi over them.
 Documents are then spelt from that lexicon. The frequent words, up to a fixed number of bytes, travel with the
-tasks; the rest reach the documents that use them through a join.
+tasks; the rest reach the documents that use them through one join, for which the texts are compressed.
 
 With a unigram model this is SentencePiece's own segmentation. With a BPE model the ids decode to the same text,
 but they are the most probable pieces (see `Vocabulary.load`) and not always those that the merges would give.
 """
 
-from typing import NamedTuple
+import json
+from base64 import b64encode
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termlens.llm.batches import per_text, slices, utf8_view
+from termlens.llm.batches import Words, per_text, slices
 from termlens.llm.documents import whole_text
 from termlens.llm.vocabulary import PreTokenizer, Vocabulary
 from termlens.session import session_settings
-from termlens.sources.scratch import PROMPT_CLEANUP, stored
+from termlens.sources.scratch import PROMPT_CLEANUP, staged, stored
 
 CARRIED_BYTES = 32 << 20
 
 
-class _Entries(NamedTuple):
+@dataclass(frozen=True)
+class _Speller:
+    """The frequent ``words`` of the lexicon with their ``ids``."""
+
+    pre_tokenize: PreTokenizer
     words: pa.Array
     ids: pa.ListArray
 
+    def rare_words(self, texts: pa.Array) -> pa.ListArray:
+        """Each text's other words, in order."""
+        words = self.pre_tokenize(texts)
+        places = np.flatnonzero(self._entries(words) < 0)
+        offsets = np.searchsorted(places, words.offsets).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, words.distinct.take(words.occurrences[places]))
+
+    def spell(self, texts: pa.Array, rare_ids: pa.ListArray) -> pa.ListArray:
+        """Each text's ids, given those of its `rare_words`."""
+        words, given = self.pre_tokenize(texts), rare_ids.flatten().cast(self.ids.type)
+        entries = self._entries(words)
+        entries[entries < 0] = len(self.ids) + np.arange(len(given))
+        return words._replace(occurrences=entries).joined(pa.concat_arrays([self.ids, given]))
+
+    def _entries(self, words: Words) -> np.ndarray:
+        """For each occurrence, the place of its word here, or -1."""
+        found = pc.index_in(self.words, words.distinct)
+        places = np.full(len(words.distinct), -1, np.int32)
+        places[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
+        return places[words.occurrences]
+
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, carried_bytes: int = CARRIED_BYTES) -> DataFrame:
     """``doc_id`` and ``ids`` of every row, repeated or not; a null or empty text has no ids.
@@ -37,22 +66,23 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, carried_bytes: int = CARRIED
     Of equally good segmentations the one with the longer last piece wins. ``carried_bytes`` bounds the part of the
     lexicon that is broadcast and has no effect on the result. Other columns are ignored.
     """
-    texts = docs.select("doc_id", whole_text().alias("text")).withColumn("text_hash", F.xxhash64("text"))
+    digest = F.unhex(F.left(F.sha2("text", 256), F.lit(32)))
+    texts = docs.select("doc_id", whole_text().alias("text")).withColumn("digest", digest)
     pre_tokenize = vocabulary.pre_tokenizer()
-    with session_settings(docs.sparkSession, PROMPT_CLEANUP):
-        lexicon = stored(segment_words(_word_counts(texts, pre_tokenize), vocabulary))
+    segmented = segment_words(_word_counts(texts, pre_tokenize), vocabulary)
+    with session_settings(docs.sparkSession, PROMPT_CLEANUP), staged(segmented) as lexicon:
         is_frequent = F.col("count") >= _least_carried_count(lexicon, carried_bytes)
         carried = lexicon.where(is_frequent).select("word", "ids").toArrow()
-        frequent = _Entries(carried["word"].combine_chunks(), carried["ids"].combine_chunks())
-        glossaries = stored(_glossaries(texts, lexicon.where(~is_frequent), frequent.words, pre_tokenize))
+        speller = _Speller(pre_tokenize, *[column.combine_chunks() for column in carried.columns])
+        rare = stored(_rare_ids(texts, lexicon.where(~is_frequent), speller))
 
-    def spell(slice_of_texts: pa.Array, own_glossaries: pa.ListArray) -> pa.Array:
-        words, rare = pre_tokenize(slice_of_texts), own_glossaries.flatten().flatten()
-        known = _Entries(*[pa.concat_arrays([ours, theirs.cast(ours.type)]) for ours, theirs in zip(frequent, rare)])
-        return words.joined(known.ids.take(pc.index_in(words.distinct, known.words)))
+    @F.arrow_udf("array<int>")
+    def spell(packed: pa.Array, rare_ids: pa.Array) -> pa.Array:
+        whole = _decompress(packed)
+        return pa.concat_arrays([speller.spell(whole[rows], rare_ids[rows]) for rows in slices(whole)])
 
-    ids = per_text(spell, "array<int>", "text", F.col("glossary"))
-    return texts.join(glossaries, "text_hash", "left").select("doc_id", ids.alias("ids"))
+    travelling = texts.withColumn("packed", per_text(_compress, "binary", "text"))
+    return travelling.join(rare, "digest", "left").select("doc_id", spell("packed", "rare_ids").alias("ids"))
 
 
 def segment_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -93,7 +123,7 @@ def _viterbi(edges: Column) -> Column:
 
 
 def _word_counts(texts: DataFrame, pre_tokenize: PreTokenizer) -> DataFrame:
-    def count(batches):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch["text"]):
                 words = pre_tokenize(batch["text"][rows])
@@ -114,18 +144,19 @@ def _least_carried_count(lexicon: DataFrame, carried_bytes: int) -> int:
     return 1
 
 
-def _glossaries(texts: DataFrame, rare: DataFrame, frequent: pa.Array, pre_tokenize: PreTokenizer) -> DataFrame:
-    """For each ``text_hash``, the entries of its rare words. Texts whose hashes collide merely share a glossary."""
+def _rare_ids(texts: DataFrame, lexicon: DataFrame, speller: _Speller) -> DataFrame:
+    """For each ``digest``, the ids of the text's rare words in order. Being rare, they make no hot key."""
+    words = per_text(speller.rare_words, "array<string>", "text")
+    uses = texts.select("digest", F.posexplode_outer(words).alias("place", "word")).join(lexicon, "word")
+    return uses.groupBy("digest").agg(F.sort_array(F.collect_set(F.struct("place", "ids")))["ids"].alias("rare_ids"))
+
+
+def _compress(texts: pa.Array) -> pa.Array:
+    return pa.array(map(zstandard.ZstdCompressor().compress, texts.cast(pa.binary()).to_pylist()), pa.binary())
 
-    def rare_words(slice_of_texts: pa.Array) -> pa.Array:
-        words = pre_tokenize(slice_of_texts)
-        is_rare = ~pc.is_in(words.distinct, frequent).to_numpy(zero_copy_only=False)
-        places = np.flatnonzero(is_rare[words.occurrences])
-        offsets = np.searchsorted(places, words.offsets).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, words.distinct.take(words.occurrences[places]))
 
-    uses = texts.select("text_hash", F.explode_outer(per_text(rare_words, "array<string>", "text")).alias("word"))
-    return uses.join(rare, "word").groupBy("text_hash").agg(F.collect_set(F.struct("word", "ids")).alias("glossary"))
+def _decompress(packed: pa.Array) -> pa.Array:
+    return pa.array(map(zstandard.ZstdDecompressor().decompress, packed.to_pylist()), pa.string(), size=len(packed))
 
 
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -134,15 +165,7 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
     Null gives null. Control ids, null ids and ids outside the vocabulary spell nothing, and bytes that are not
     UTF-8 become U+FFFD.
     """
-    spellings = pa.array([*vocabulary.spellings, b""])
-    nothing = len(spellings) - 1
-
-    @F.arrow_udf("binary")
-    def spell(lists: pa.Array) -> pa.Array:
-        flat = lists.flatten().fill_null(nothing).to_numpy()
-        data, offsets = utf8_view(spellings.take(np.where((flat >= 0) & (flat < nothing), flat, nothing)))
-        bounds = offsets[np.cumsum([0, *lists.value_lengths().fill_null(0).to_pylist()])]
-        spelt = pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(bounds), pa.py_buffer(data)])
-        return pc.if_else(lists.is_valid(), spelt, None)
-
-    return F.regexp_replace(F.make_valid_utf8(spell(ids).cast("string")), r"\A ", "")
+    listed = json.dumps([b64encode(spelling).decode() for spelling in vocabulary.spellings])
+    spellings = F.from_json(F.lit(listed), "array<binary>")
+    spelt = F.array_join(F.transform(ids, lambda id_: F.get(spellings, id_).cast("string")), "")
+    return F.regexp_replace(F.make_valid_utf8(spelt), r"\A ", "")
