@@ -27,10 +27,10 @@ def utf8_view(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def slices(texts: pa.Array) -> Iterator[slice]:
-    """Ranges of rows that cover ``texts`` and hold about `SLICE_BYTES` each. Arrow frees memory after each."""
+def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
+    """Ranges of rows that cover ``texts`` and hold about ``size`` bytes each. Arrow frees memory after each."""
     _, offsets = utf8_view(texts)
-    starts = np.flatnonzero(np.diff(offsets[:-1] // SLICE_BYTES, prepend=-1))
+    starts = np.flatnonzero(np.diff(offsets[:-1] // size, prepend=-1))
     for start, stop in pairwise([*starts.tolist(), len(texts)]):
         yield slice(start, stop)
         pa.default_memory_pool().release_unused()

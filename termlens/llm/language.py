@@ -77,7 +77,8 @@ def fit_language_model(
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     no_counts = np.zeros((len(sizes), len(vocabulary.scores)))
-    model = LanguageModel(list(sizes), _smoothed(no_counts), vocabulary.pre_tokenizer(), PieceMatcher.of(vocabulary))
+    matcher = PieceMatcher.of(vocabulary.ids)
+    model = LanguageModel(list(sizes), _smoothed(no_counts), vocabulary.pre_tokenizer(), matcher)
     if not sizes:
         return model
 

@@ -5,13 +5,14 @@ matches are grouped by word as the edges of its lattice, and a higher-order aggr
 Documents are then spelt from that lexicon. The frequent words, up to a fixed number of bytes, travel with the
 tasks; the rest reach the documents that use them through one join, for which the texts are compressed.
 
-With a unigram model this is SentencePiece's own segmentation. With a BPE model the ids decode to the same text,
-but they are the most probable pieces (see `Vocabulary.load`) and not always those that the merges would give.
+A path costs the negated scores of its pieces or, in a BPE model, their merges (see `termlens.llm.merge_costs`), so
+either way the ids are SentencePiece's own. They differ in two cases: a literal U+2581 is spelt in bytes rather than
+turned into a space, which keeps decoding exact, and a run beyond `termlens.llm.vocabulary.LONGEST_WORD` is cut.
 """
 
 import json
 from base64 import b64encode
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,12 +24,16 @@ from pyspark.sql import functions as F
 
 from termlens.llm.batches import Words, per_text, slices
 from termlens.llm.documents import whole_text
+from termlens.llm.merge_costs import NO_MERGE, ONE_BYTE
 from termlens.llm.vocabulary import PreTokenizer, Vocabulary
 from termlens.session import session_settings
 from termlens.sources.scratch import PROMPT_CLEANUP, staged, stored
 
 CARRIED_BYTES = 32 << 20
 
+# The edges of a word arrive together, so a streaming aggregate groups them without buffering whole lattices.
+_SETTINGS = {**PROMPT_CLEANUP, "spark.sql.execution.useObjectHashAggregateExec": "false"}
+
 
 @dataclass(frozen=True)
 class _Speller:
@@ -70,7 +75,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, carried_bytes: int = CARRIED
     texts = docs.select("doc_id", whole_text().alias("text")).withColumn("digest", digest)
     pre_tokenize = vocabulary.pre_tokenizer()
     segmented = segment_words(_word_counts(texts, pre_tokenize), vocabulary)
-    with session_settings(docs.sparkSession, PROMPT_CLEANUP), staged(segmented) as lexicon:
+    with session_settings(docs.sparkSession, _SETTINGS), staged(segmented) as lexicon:
         is_frequent = F.col("count") >= _least_carried_count(lexicon, carried_bytes)
         carried = lexicon.where(is_frequent).select("word", "ids").toArrow()
         speller = _Speller(pre_tokenize, *[column.combine_chunks() for column in carried.columns])
@@ -87,8 +92,12 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, carried_bytes: int = CARRIED
 
 def segment_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add the ``ids`` of the best segmentation to rows with a distinct, non-empty ``word`` and its ``count``."""
-    ids = np.array(list(vocabulary.ids.values()), np.int32)
-    table = pa.table({"piece": list(vocabulary.ids), "id": ids, "score": vocabulary.scores[ids]})
+    if vocabulary.merges is None:
+        costs, nothing, add = {id_: -vocabulary.scores[id_] for id_ in vocabulary.ids.values()}, F.lit(0.0), _add_score
+    else:
+        costs, nothing, add = vocabulary.merges, F.array(F.lit(NO_MERGE)), _add_merges
+    spellings = [vocabulary.spellings[id_] for id_ in costs]
+    table = pa.table({"piece": spellings, "id": pa.array(costs, pa.int32()), "cost": list(costs.values())})
     pieces = words.sparkSession.createDataFrame(table)
     start, stop = F.col("start"), F.col("stop")
     first_start = F.greatest(stop - max(map(len, vocabulary.ids)), F.lit(0))
@@ -100,26 +109,33 @@ def segment_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         .withColumn("piece", F.col("word").cast("binary").substr(start + 1, stop - start))
         .join(F.broadcast(pieces), "piece")
         .groupBy("word", "count")
-        .agg(F.sort_array(F.collect_list(F.struct("stop", "start", "id", "score"))).alias("edges"))
-        .select("word", "count", _viterbi(F.col("edges")).alias("ids"))
+        .agg(F.sort_array(F.collect_list(F.struct("stop", "start", "id", "cost"))).alias("edges"))
+        .select("word", "count", _viterbi(F.col("edges"), nothing, add).alias("ids"))
     )
 
 
-def _viterbi(edges: Column) -> Column:
-    """Fold edges, ordered by where they stop, into the best path to each position, and give the last one's ids."""
+def _viterbi(edges: Column, nothing: Column, add: Callable[[Column, Column], Column]) -> Column:
+    """Fold edges, ordered by where they stop, into the cheapest path to each position, and give the last one's ids."""
 
-    def path(score: Column, ids: Column) -> Column:
-        return F.array(F.struct(score.alias("score"), ids.alias("ids")))
+    def path(cost: Column, last_start: Column, ids: Column) -> Column:
+        return F.struct(cost.alias("cost"), last_start.alias("last_start"), ids.alias("ids"))
 
     def relax(best: Column, edge: Column) -> Column:
         origin = best[edge["start"]]
-        score = origin["score"] + edge["score"]
-        extended = path(score, F.concat(origin["ids"], F.array(edge["id"])))
-        no_better = score <= F.get(best, edge["stop"])["score"]
-        return F.when(no_better, best).otherwise(F.concat(F.slice(best, 1, edge["stop"]), extended))
+        offer = path(add(origin["cost"], edge), edge["start"], F.array_append(origin["ids"], edge["id"]))
+        return F.array_append(F.slice(best, 1, edge["stop"]), F.least(F.get(best, edge["stop"]), offer))
+
+    empty = path(nothing, F.lit(0), F.array().cast("array<int>"))
+    return F.aggregate(edges, F.array(empty), relax, lambda best: F.element_at(best, -1)["ids"])
+
+
+def _add_score(cost: Column, edge: Column) -> Column:
+    return cost + edge["cost"]
+
 
-    empty = path(F.lit(0.0), F.array().cast("array<int>"))
-    return F.aggregate(edges, empty, relax, lambda best: F.element_at(best, -1)["ids"])
+def _add_merges(cost: Column, edge: Column) -> Column:
+    placed = F.transform(edge["cost"], lambda merge: merge + edge["start"] * ONE_BYTE)
+    return F.when(F.size(edge["cost"]) == 0, cost).otherwise(F.sort_array(F.flatten(F.array(cost, placed))))
 
 
 def _word_counts(texts: DataFrame, pre_tokenize: PreTokenizer) -> DataFrame:

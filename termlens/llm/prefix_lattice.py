@@ -5,6 +5,8 @@ edges computes the score of each prefix once, however many words share it. The t
 at a time, so that every step is an array operation over all words.
 """
 
+from collections import deque
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -12,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 from termlens.llm.batches import utf8_view
-from termlens.llm.vocabulary import Vocabulary
+from termlens.llm.merge_costs import NO_MERGE, ONE_BYTE
 
 _ROOT = 0
 _NONE = -1
@@ -26,12 +28,12 @@ class PieceMatcher:
     pieces: np.ndarray
 
     @classmethod
-    def of(cls, vocabulary: Vocabulary) -> "PieceMatcher":
+    def of(cls, ids: Mapping[bytes, int]) -> "PieceMatcher":
         """Number the prefixes of all pieces breadth first, which leaves ``moves`` sorted."""
-        prefixes = {spelling[:length] for spelling in vocabulary.ids for length in range(len(spelling) + 1)}
+        prefixes = {spelling[:length] for spelling in ids for length in range(len(spelling) + 1)}
         states = {prefix: state for state, prefix in enumerate(sorted(sorted(prefixes), key=len))}
         moves = [states[prefix[:-1]] << 8 | prefix[-1] if prefix else _NONE for prefix in states]
-        return cls(np.array(moves), np.array([vocabulary.ids.get(prefix, _NONE) for prefix in states], np.int32))
+        return cls(np.array(moves), np.array([ids.get(prefix, _NONE) for prefix in states], np.int32))
 
     def step(self, states: np.ndarray, labels: np.ndarray) -> np.ndarray:
         """The states after one more byte; negative where no piece goes on that way."""
@@ -97,6 +99,25 @@ class PrefixLattice:
             lengths[level.nodes] = lengths[level.origins[np.maximum.reduceat(winning, level.first_edges)]] + 1
         return lengths[self.terminals]
 
+    def merged_lengths(self, merges: np.ndarray) -> np.ndarray:
+        """As `best_lengths`, where a piece costs its row of ``merges``, padded with `NO_MERGE` to the longest piece."""
+        lengths = np.zeros(self.size, np.int64)
+        recent = deque([(slice(0, 1), np.zeros((1, 0), np.int64))], merges.shape[1])
+        for depth, level in enumerate(self._levels, start=1):
+            best = np.full((level.nodes.stop - level.nodes.start, depth), NO_MERGE + 1)
+            for size, (sources, costs) in enumerate(recent, start=1):
+                edges = np.flatnonzero((level.origins >= sources.start) & (level.origins < sources.stop))
+                if not len(edges):
+                    continue
+                origins, targets = level.origins[edges], level.targets[edges]
+                added = np.minimum(merges[level.pieces[edges], :size] + (depth - size) * ONE_BYTE, NO_MERGE)
+                offers = np.sort(np.hstack([costs[origins - sources.start], added]))
+                wins = _sorts_first(offers, best[targets - level.nodes.start])
+                best[targets[wins] - level.nodes.start] = offers[wins]
+                lengths[targets[wins]] = lengths[origins[wins]] + 1
+            recent.appendleft((level.nodes, best))
+        return lengths[self.terminals]
+
     def log_likelihoods(self, scores: np.ndarray) -> np.ndarray:
         """The log of each word's probability, summed over all its segmentations."""
         return self._forward(scores)[self.terminals]
@@ -121,6 +142,12 @@ class PrefixLattice:
         return forward
 
 
+def _sorts_first(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Whether each row is lexicographically less than the other."""
+    deciding = np.arange(len(rows)), (rows != others).argmax(axis=1)
+    return rows[deciding] < others[deciding]
+
+
 def _equal_pairs(keys: np.ndarray, ascending: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All positions ``i`` and ``j`` with ``keys[i] == ascending[j]``, in order."""
     firsts = np.searchsorted(ascending, keys)

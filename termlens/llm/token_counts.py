@@ -1,29 +1,37 @@
-"""Counting unigram tokens without producing them.
+"""Counting SentencePiece tokens without producing them.
 
 Each task inserts the distinct pre-tokens of a slice of documents into a trie, computes the best forward score once
 per shared prefix, and keeps the number of pieces at each terminal. A document's count is the sum over its
 pre-tokens. Nothing is shuffled, and the counts equal the lengths of `termlens.llm.piece_encoding.encode`.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termlens.llm.batches import per_text
+from termlens.llm.batches import per_text, slices
+from termlens.llm.merge_costs import NO_MERGE
 from termlens.llm.prefix_lattice import PieceMatcher, PrefixLattice
 from termlens.llm.vocabulary import Vocabulary
 
+# Sorted pre-tokens go into one trie up to this many bytes, which bounds the scores that it holds at a time.
+_TRIE_BYTES = 1 << 19
+
 
 def token_count(text: Column | str, vocabulary: Vocabulary) -> Column:
     """A struct of the text's ``n_pre_tokens`` and ``n_tokens``; both are 0 for a null or empty text."""
-    pre_tokenize, matcher, scores = vocabulary.pre_tokenizer(), PieceMatcher.of(vocabulary), vocabulary.scores
+    pre_tokenize, measure = vocabulary.pre_tokenizer(), _word_lengths(vocabulary)
 
     def count(texts: pa.Array) -> pa.Array:
         words = pre_tokenize(texts)
-        lengths = PrefixLattice(words.distinct, matcher).best_lengths(scores)
+        order = pc.sort_indices(words.distinct).to_numpy()
+        ordered, lengths = words.distinct.take(order), np.zeros(len(order), np.int64)
+        for part in slices(ordered, _TRIE_BYTES):
+            lengths[order[part]] = measure(ordered[part])
         return pa.StructArray.from_arrays([np.diff(words.offsets), words.sums(lengths)], ["n_pre_tokens", "n_tokens"])
 
     return per_text(count, "n_pre_tokens bigint, n_tokens bigint", text)
@@ -39,3 +47,15 @@ def token_totals(docs: DataFrame, vocabulary: Vocabulary, by: Sequence[str]) ->
     counted = docs.select(F.struct(*by).alias("group"), token_count("text", vocabulary)["n_tokens"].alias("tokens"))
     totals = counted.groupBy("group").agg(F.count("*").alias("documents"), F.sum("tokens").alias("tokens"))
     return totals.select("group.*", "documents", "tokens")
+
+
+def _word_lengths(vocabulary: Vocabulary) -> Callable[[pa.Array], np.ndarray]:
+    """The function from distinct words to their numbers of tokens."""
+    if vocabulary.merges is None:
+        matcher, scores = PieceMatcher.of(vocabulary.ids), vocabulary.scores
+        return lambda words: PrefixLattice(words, matcher).best_lengths(scores)
+    matcher = PieceMatcher.of({vocabulary.spellings[id_]: id_ for id_ in vocabulary.merges})
+    costs = np.full((len(vocabulary.spellings), max(map(len, vocabulary.spellings))), NO_MERGE)
+    for id_, merges in vocabulary.merges.items():
+        costs[id_, : len(merges)] = merges
+    return lambda words: PrefixLattice(words, matcher).merged_lengths(costs)

@@ -1,7 +1,8 @@
-"""A public SentencePiece vocabulary, read as a unigram model over bytes."""
+"""A public SentencePiece vocabulary, read as pieces of bytes that each have a cost of their own."""
 
 import os
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -10,6 +11,7 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
 from termlens.llm.batches import Words, cut_words, utf8_view, word_starts
+from termlens.llm.merge_costs import MAX_RANK, merges_of
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
@@ -30,22 +32,20 @@ def tokenizer_file(name: str) -> str:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """``spellings`` and log-probability ``scores`` by id, and the ``ids`` that encoding may use by spelling.
+    """``spellings`` and ``scores`` by id, and the ``ids`` that encoding may use by spelling.
 
-    Every single byte has an id, so every text has an encoding. Control ids are spelt as nothing.
+    Every single byte has an id, so every text has an encoding. Control ids are spelt as nothing. The scores of a
+    unigram model are log-probabilities, and those of a BPE model whole numbers that order its ``pieces``.
     """
 
     spellings: list[bytes]
     scores: np.ndarray
     ids: dict[bytes, int]
+    pieces: dict[str, int]
 
     @classmethod
     def load(cls, path: str | None = None) -> "Vocabulary":
-        """Read a model file that has byte fallback and leaves text unnormalised; by default `DEFAULT_MODEL`.
-
-        A unigram model brings its log-probabilities. A BPE model has only merge ranks, which become probabilities
-        by Zipf's law.
-        """
+        """Read a model file that has byte fallback and leaves text unnormalised; by default `DEFAULT_MODEL`."""
         model = SentencePieceProcessor(model_file=path or tokenizer_file(DEFAULT_MODEL))
         every = range(model.get_piece_size())
         byte_ids = [id_ for id_ in every if model.is_byte(id_)]
@@ -55,11 +55,21 @@ class Vocabulary:
         piece_ids = [id_ for id_ in every if spellings[id_] and not model.is_byte(id_)]
 
         scores = np.array([model.get_score(id_) for id_ in every])
-        if np.all(scores == np.round(scores)):
-            weights = 1 / np.arange(1, len(piece_ids) + 1)
-            scores[piece_ids] = np.log(weights / weights.sum()).astype(np.float32)
         scores[byte_ids] = scores[piece_ids].min() - _BYTE_PENALTY
-        return cls(spellings, scores, {spellings[id_]: id_ for id_ in byte_ids + piece_ids})
+        ids = {spellings[id_]: id_ for id_ in byte_ids + piece_ids}
+        return cls(spellings, scores, ids, {spellings[id_].decode(): id_ for id_ in piece_ids})
+
+    @cached_property
+    def merges(self) -> dict[int, list[int]] | None:
+        """For a BPE model, the cost of every id that it can give (see `termlens.llm.merge_costs`); else none."""
+        if (self.scores != np.round(self.scores)).any():
+            return None
+        levels, ranks = np.unique(-self.scores[list(self.pieces.values())], return_inverse=True)
+        if len(levels) > MAX_RANK:
+            raise ValueError(f"a BPE model may have at most {MAX_RANK} pieces")
+        ranks = dict(zip(self.pieces, (ranks + 1).tolist()))
+        built = {id_: merges_of(piece, ranks) for piece, id_ in self.pieces.items()}
+        return {id_: merges for id_ in self.ids.values() if (merges := built.get(id_, [])) is not None}
 
     def pre_tokenizer(self) -> "PreTokenizer":
         """The cutter for this vocabulary."""

@@ -4,13 +4,14 @@ import math
 import struct
 from collections import Counter
 from pathlib import Path
+from random import Random
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from termlens.llm import batches
+from termlens.llm.batches import slices
 from termlens.llm.piece_encoding import decode, encode
 from termlens.llm.prefix_lattice import PieceMatcher, PrefixLattice
 from termlens.llm.token_counts import count_tokens, token_totals
@@ -29,8 +30,9 @@ def segmentations(word, ids):
             yield from ([ids[word[:length]], *rest] for rest in segmentations(word[length:], ids))
 
 
-def test_lattice_equals_enumerating_every_segmentation(vocabulary):
-    lattice, scores = PrefixLattice(pa.array(WORDS), PieceMatcher.of(vocabulary)), vocabulary.scores
+def test_lattice_equals_enumerating_every_segmentation(unigram_file):
+    vocabulary = Vocabulary.load(unigram_file)
+    lattice, scores = PrefixLattice(pa.array(WORDS), PieceMatcher.of(vocabulary.ids)), vocabulary.scores
     ways = [list(segmentations(word.encode(), vocabulary.ids)) for word in WORDS]
     totals = [sum(math.exp(scores[way].sum()) for way in own) for own in ways]
     expected = Counter()
@@ -54,9 +56,8 @@ def test_words_cover_their_texts_and_overlong_runs_are_cut_between_characters(vo
     assert max(len(word.encode()) for word in spelt) <= LONGEST_WORD + 3
 
 
-def test_slices_cover_every_row_once(monkeypatch):
-    monkeypatch.setattr(batches, "SLICE_BYTES", 4)
-    assert list(batches.slices(pa.array(["", "abc", "defghijklm", "", "n"]))) == [slice(0, 3), slice(3, 5)]
+def test_slices_cover_every_row_once():
+    assert list(slices(pa.array(["", "abc", "defghijklm", "", "n"]), 4)) == [slice(0, 3), slice(3, 5)]
 
 
 def test_round_trip_is_exact_and_counts_equal_the_encoded_lengths(spark, vocabulary):
@@ -87,10 +88,16 @@ def unigram_file(tmp_path):
     return str(tmp_path / "unigram.model")
 
 
-def test_a_unigram_model_gives_the_ids_of_the_library(spark, unigram_file):
-    texts = [prose(seed, 60) for seed in range(20)] + ["Größe\tпривет 漢字 🙂 naïve, (x+1)=2;", "a  b ", ""]
-    expected = enumerate(SentencePieceProcessor(model_file=unigram_file).encode(texts))
-    assert_same_rows(encode(documents(spark, enumerate(texts)), Vocabulary.load(unigram_file)), expected)
+@pytest.mark.parametrize("kind", ["bpe", "unigram"])
+def test_ids_and_counts_are_those_of_the_library(spark, unigram_file, kind):
+    path = unigram_file if kind == "unigram" else tokenizer_file(DEFAULT_MODEL)
+    vocabulary, random = Vocabulary.load(path), Random(0)
+    texts = [prose(seed, 60) for seed in range(20)] + ["Größe\tпривет 漢字 🙂 naïve, (x+1)=2;", ""]
+    texts += [f"b{run * size}a" for run in (" ", "a", "-", "ab", "о") for size in range(40)]
+    texts += ["".join(random.choices(list(vocabulary.pieces), k=50)) for _ in range(100)]
+    docs, expected = documents(spark, enumerate(texts)), SentencePieceProcessor(model_file=path).encode(texts)
+    assert_same_rows(encode(docs, vocabulary), enumerate(expected))
+    assert_same_rows(count_tokens(docs, vocabulary).drop("n_pre_tokens"), enumerate(map(len, expected)))
 
 
 def test_decoding_passes_over_what_spells_nothing(spark, vocabulary):
