@@ -26,11 +26,16 @@ from termlens.llm.batches import Words, per_text, slices
 from termlens.llm.documents import whole_text
 from termlens.llm.merge_costs import NO_MERGE, ONE_BYTE
 from termlens.llm.vocabulary import PreTokenizer, Vocabulary
-from termlens.session import session_settings
+from termlens.session import session_settings, shuffle_partitions
 from termlens.sources.scratch import PROMPT_CLEANUP, staged, stored
 
 CARRIED_BYTES = 32 << 20
 
+_PACKED_SLICE_BYTES = 3 << 20
+
+# A word's lattice is far larger than the word, so words are dealt over this many times the usual partitions.
+_LATTICE_SPREAD = 4
+
 # The edges of a word arrive together, so a streaming aggregate groups them without buffering whole lattices.
 _SETTINGS = {**PROMPT_CLEANUP, "spark.sql.execution.useObjectHashAggregateExec": "false"}
 
@@ -81,13 +86,15 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, carried_bytes: int = CARRIED
         speller = _Speller(pre_tokenize, *[column.combine_chunks() for column in carried.columns])
         rare = stored(_rare_ids(texts, lexicon.where(~is_frequent), speller))
 
-    @F.arrow_udf("array<int>")
-    def spell(packed: pa.Array, rare_ids: pa.Array) -> pa.Array:
-        whole = _decompress(packed)
-        return pa.concat_arrays([speller.spell(whole[rows], rare_ids[rows]) for rows in slices(whole)])
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in slices(batch["packed"], _PACKED_SLICE_BYTES):
+                ids = speller.spell(_decompress(batch["packed"][rows]), batch["rare_ids"][rows])
+                yield pa.record_batch({"doc_id": batch["doc_id"][rows], "ids": ids})
 
-    travelling = texts.withColumn("packed", per_text(_compress, "binary", "text"))
-    return travelling.join(rare, "digest", "left").select("doc_id", spell("packed", "rare_ids").alias("ids"))
+    travelling = texts.select("doc_id", "digest", per_text(_compress, "binary", "text").alias("packed"))
+    schema = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, ids array<int>"
+    return travelling.join(rare, "digest", "left").drop("digest").mapInArrow(spell, schema)
 
 
 def segment_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -102,11 +109,12 @@ def segment_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     start, stop = F.col("start"), F.col("stop")
     first_start = F.greatest(stop - max(map(len, vocabulary.ids)), F.lit(0))
     return (
+        words.withColumn("bytes", F.coalesce(F.col("word").cast("binary"), F.lit(b"")))
         # Edges then arrive in the order in which they are grouped and folded, which makes sorting them linear.
-        words.sortWithinPartitions("word")
-        .withColumn("stop", F.explode(F.sequence(F.lit(1), F.octet_length("word"))))
+        .sortWithinPartitions("word")
+        .withColumn("stop", F.explode(F.sequence(F.lit(1), F.length("bytes"))))
         .withColumn("start", F.explode(F.sequence(first_start, stop - 1)))
-        .withColumn("piece", F.col("word").cast("binary").substr(start + 1, stop - start))
+        .withColumn("piece", F.col("bytes").substr(start + 1, stop - start))
         .join(F.broadcast(pieces), "piece")
         .groupBy("word", "count")
         .agg(F.sort_array(F.collect_list(F.struct("stop", "start", "id", "cost"))).alias("edges"))
@@ -146,7 +154,8 @@ def _word_counts(texts: DataFrame, pre_tokenize: PreTokenizer) -> DataFrame:
                 yield pa.record_batch({"word": words.distinct, "count": words.counts()})
 
     partial = texts.select("text").mapInArrow(count, "word string, count bigint")
-    return partial.groupBy("word").agg(F.sum("count").alias("count"))
+    tasks = _LATTICE_SPREAD * shuffle_partitions(texts.sparkSession)
+    return partial.repartition(tasks, "word").groupBy("word").agg(F.sum("count").alias("count"))
 
 
 def _least_carried_count(lexicon: DataFrame, carried_bytes: int) -> int:
