@@ -41,19 +41,21 @@ _HARMLESS = (
     *("W[#::#]", "W at W dot W", "W @ W.W", "W@#.#.#", "## @ #.##", "###############X ###############X"),
 )
 
+_OPENINGS = ("", "W ", "W W. ", "U W, W ", "W\n", "W | ", "W at ")
+_GAPS = (" ", " ", " W ", ". W W ", ", U W W ", "\n", "! ", " at W ")
+
 
 def made_up_examples(count: int, seed: int = 0) -> Iterator[tuple[str, list[Span]]]:
-    """Snippets of one or two values among random words, with the spans of those that are personal data."""
+    """Snippets of a few values, in words or side by side, with the spans of those that are personal data."""
     random = Random(seed)
     for _ in range(count):
-        text, spans = "", []
-        for _ in range(random.choice((1, 1, 2))):
+        text, spans = _fill(random.choice(_OPENINGS), random), []
+        for _ in range(random.choice((1, 1, 2, 3))):
             before, layout, kind, after = _case(random)
-            text += _fill(random.choice(("", "W ", "W W. ", "U W, W ", "W\n", "W | ", "W at ")), random) + before
-            value = _fill(layout, random)
+            text, value = text + before, _fill(layout, random)
             if kind:
                 spans.append(Span(kind, len(text), len(text) + len(value)))
-            text += value + after + _fill(random.choice((" W ", ". W ", ", U ", "\n", "! ", " at W ")), random)
+            text += value + after + _fill(random.choice(_GAPS), random)
         yield text, spans
 
 

@@ -24,6 +24,7 @@ PLAIN_PATTERNS = {
 REDACTIONS = {
     "Write to ann.lee@example.com or 192.0.2.7.": "Write to <EMAIL> or <IP>.",
     "🙂 4111 1111 1111 1111, +1 (202) 555-0143": "🙂 <CARD>, <PHONE>",
+    "so +1 (202) 555-0143 4111111111111111 192.0.2.7 then": "so <PHONE> <CARD> <IP> then",
     "ask ann [at] example [dot] org today": "ask <EMAIL> today",
     "écrire à rené.17@example.com vite": "écrire à <EMAIL> vite",
     "ring (202) 555-0143 or tel: 2025550199": "ring <PHONE> or tel: <PHONE>",
