@@ -26,6 +26,9 @@ _STRETCH_BITS = 14
 _BANDS_PER_E_FOLD = 64
 _NULL_BAND = 1 << 20
 
+# Ranks below this are found by a top-k, which needs no sort across the cluster.
+_TOP_ROWS = 10_000
+
 
 def _sorted_with_serials(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add each row's ``_range`` and a ``_serial`` that rises with the order, by one within a range."""
@@ -53,10 +56,8 @@ def with_tiles(rows: DataFrame, order: Sequence[str], tiles: int, name: str, by:
         return rows.withColumn(name, F.lit(1))
 
     wanted = [F.struct(*map(F.lit, cell)).cast(keys.schema["_cell"].dataType) for cell in cells]
-    ranked = _sorted_with_serials(keys.where(F.col("_cell").isin(wanted)), ["_cell", *order])
-    ranges = ranked.groupBy("_range").agg(F.min("_serial"), F.count("*")).drop("_range").collect()
     starts = defaultdict(list)
-    for cell, *key in ranked.where(F.col("_serial").isin(_serials_at(sorted(ranges), ranks))).collect():
+    for cell, *key in _rows_at(keys.where(F.col("_cell").isin(wanted)), ranks):
         starts[cell[:-1]].append(_at_or_after(dict(zip(order, key))).cast("int"))
 
     def tile_in(group: tuple) -> Column:
@@ -81,15 +82,21 @@ def _starting_cells(histogram: Sequence[tuple[Row, int]], tiles: int) -> tuple[l
     return cells, ranks
 
 
-def _serials_at(ranges: Sequence[tuple[int, int]], ranks: Sequence[int]) -> list[int]:
-    """The serials of the rows at ``ranks``, given every range's first serial and number of rows."""
+def _rows_at(rows: DataFrame, ranks: Sequence[int]) -> list[Row]:
+    """The rows at some ascending ranks, from 0, in the order of all columns."""
+    if ranks[-1] < _TOP_ROWS:
+        first_rows = rows.orderBy(*map(F.asc_nulls_last, rows.columns)).take(ranks[-1] + 1)
+        return [first_rows[rank] for rank in ranks]
+    ranked = _sorted_with_serials(rows, rows.columns)
+    ranges = sorted(ranked.groupBy("_range").agg(F.min("_serial"), F.count("*")).drop("_range").collect())
     rows_before = accumulate((count for _, count in ranges), initial=0)
-    return [
+    serials = [
         first_serial + rank - before
         for (first_serial, count), before in zip(ranges, rows_before)
         for rank in ranks
         if before <= rank < before + count
     ]
+    return ranked.where(F.col("_serial").isin(serials)).select(*rows.columns).collect()
 
 
 def _at_or_after(key: dict) -> Column:

@@ -21,8 +21,13 @@ from tests.support import assert_same_rows, frame
 pytestmark = pytest.mark.usefixtures("spread_out")
 
 
+@pytest.fixture(params=[0, 10_000], ids=["sort", "top-k"])
+def either_selection(request, monkeypatch):
+    monkeypatch.setattr("termlens.operators.ranking._TOP_ROWS", request.param)
+
+
 @pytest.mark.parametrize(("size", "tiles"), [(0, 4), (2, 4), (5, 4), (403, 4), (403, 10)])
-def test_tiles_equal_ntile(spark, size, tiles):
+def test_tiles_equal_ntile(spark, either_selection, size, tiles):
     random = Random(size)
     totals = [random.choice([0, 0, None, random.randint(-5, 50)]) for _ in range(size)]
     rows = frame(spark, zip(totals, random.sample(range(size), size)), "total long, id long")
@@ -30,7 +35,7 @@ def test_tiles_equal_ntile(spark, size, tiles):
     assert_same_rows(with_tiles(rows, ["total", "id"], tiles, "tile"), expected)
 
 
-def test_tiles_within_groups_of_far_apart_values(spark):
+def test_tiles_within_groups_of_far_apart_values(spark, either_selection):
     random = Random(5)
     values = [-(2**63), 2**63 - 1, None, *range(10**9, 10**9 + 5), *[random.getrandbits(40) for _ in range(5)]]
     rows = frame(spark, [(isqrt(n) // 3, random.choice(values), n) for n in range(226)], "g int, total long, id long")
