@@ -56,8 +56,10 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group of `group_near_duplicates`, one with the smallest id, with all its columns."""
     _, leaders = _groups(docs, shingle_words, max_distance, shard_size)
-    once = first_per_key(docs.select(document_key().alias("key"), whole_row()), ["key"], [tie_breaker("document")])
-    return once.join(leaders.select(F.col("leader").alias("key")).distinct(), "key", "left_semi").select("document.*")
+    # As text the key has one type on both sides, so the join reuses the shuffle that removes repeated rows.
+    rows = docs.select(F.to_json(document_key()).alias("key"), whole_row())
+    kept = leaders.select(F.to_json("leader").alias("key")).distinct()
+    return first_per_key(rows, ["key"], [tie_breaker("document")]).join(kept, "key", "left_semi").select("document.*")
 
 
 def _groups(docs: DataFrame, shingle_words: int, max_distance: int, shard_size: int) -> tuple[DataFrame, DataFrame]:

@@ -13,7 +13,7 @@ from termlens.llm import queries, vantage_trees
 from termlens.llm.fingerprints import close_pairs, fingerprint_of, likeness, neighbourhoods
 from termlens.llm.near_dedup import drop_near_duplicates, group_near_duplicates
 from tests.llm.corpus import documents, odd_rows, prose
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, plan_of, shuffled_columns
 
 
 def simhash_by_hand(text):
@@ -95,6 +95,11 @@ def test_groups_of_odd_rows_and_edited_copies(spark):
     assert_same_rows(remaining.select("doc_id"), [(leader(value),) for value in set(map(min, classes.values()))])
 
 
+def test_dropping_near_copies_shuffles_the_texts_once(spark, term_dir, spread_out):
+    plan = plan_of(drop_near_duplicates(queries.read_documents(spark, term_dir)))
+    assert sum("document" in columns or len(columns) > 5 for columns in shuffled_columns(plan)) == 1
+
+
 def test_query_spells_fingerprints_as_unsigned_hex(spark, tmp_path):
     rows = [(number, prose(number, number)) for number in range(20)]
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
