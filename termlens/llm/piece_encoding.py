@@ -6,8 +6,8 @@ Documents are then spelt from that lexicon. The frequent words, up to a fixed nu
 tasks; the rest reach the documents that use them through one join, for which the texts are compressed.
 
 A path costs the negated scores of its pieces or, in a BPE model, their merges (see `termlens.llm.merge_costs`), so
-either way the ids are SentencePiece's own. They differ in two cases: a literal U+2581 is spelt in bytes rather than
-turned into a space, which keeps decoding exact, and a run beyond `termlens.llm.vocabulary.LONGEST_WORD` is cut.
+either way the ids are SentencePiece's own. They differ in one case: a literal U+2581 is spelt in bytes rather than
+turned into a space, which keeps decoding exact.
 """
 
 import json

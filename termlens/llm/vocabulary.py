@@ -16,9 +16,10 @@ from termlens.llm.merge_costs import MAX_RANK, merges_of
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 # A run that pieces could cross everywhere, such as one letter repeated, is cut into words of about this many bytes.
-LONGEST_WORD = 1024
+LONGEST_WORD = 256
 
 _SPACE_MARK = "▁"
+_IN_NO_PIECE = "\uffff"
 _BYTE_PENALTY = 10.0
 _CONTINUATION_BYTES = slice(0x80, 0xC0)
 
@@ -42,6 +43,7 @@ class Vocabulary:
     scores: np.ndarray
     ids: dict[bytes, int]
     pieces: dict[str, int]
+    model_file: bytes
 
     @classmethod
     def load(cls, path: str | None = None) -> "Vocabulary":
@@ -57,7 +59,8 @@ class Vocabulary:
         scores = np.array([model.get_score(id_) for id_ in every])
         scores[byte_ids] = scores[piece_ids].min() - _BYTE_PENALTY
         ids = {spellings[id_]: id_ for id_ in byte_ids + piece_ids}
-        return cls(spellings, scores, ids, {spellings[id_].decode(): id_ for id_ in piece_ids})
+        pieces = {spellings[id_].decode(): id_ for id_ in piece_ids}
+        return cls(spellings, scores, ids, pieces, model.serialized_model_proto())
 
     @cached_property
     def merges(self) -> dict[int, list[int]] | None:
@@ -77,7 +80,7 @@ class Vocabulary:
         cuts[:, _CONTINUATION_BYTES] = False
         for pair in {pair for spelling in self.ids for pair in pairwise(spelling)}:
             cuts[pair] = False
-        return PreTokenizer(cuts)
+        return PreTokenizer(cuts, np.array([*map(len, self.spellings)], np.int16), self.model_file)
 
 
 def _spelling(model: SentencePieceProcessor, id_: int) -> bytes:
@@ -93,10 +96,14 @@ def _spelling(model: SentencePieceProcessor, id_: int) -> bytes:
 class PreTokenizer:
     """Cuts text between two characters whose facing bytes are adjacent in no piece.
 
-    No segmentation crosses such a cut, so words can be segmented on their own without changing the result.
+    No segmentation crosses such a cut, so words can be segmented on their own without changing the result. A run of
+    over `LONGEST_WORD` bytes without one is cut where SentencePiece itself ends a piece. That changes no best
+    segmentation either, because every stretch of its pieces is the best segmentation of what it spells.
     """
 
     cuts_between: np.ndarray
+    piece_sizes: np.ndarray
+    model_file: bytes
 
     def __call__(self, texts: pa.Array) -> Words:
         """The words of each text, after the space that SentencePiece puts before a non-empty one."""
@@ -104,12 +111,20 @@ class PreTokenizer:
         bounds = np.flatnonzero(word_starts(texts, self.cuts_between))
         overlong = np.flatnonzero(np.diff(bounds) > LONGEST_WORD)
         if len(overlong):
-            forced = np.concatenate([np.arange(bounds[word], bounds[word + 1], LONGEST_WORD) for word in overlong])
-            bounds = np.union1d(bounds, _character_starts(utf8_view(texts)[0], forced))
+            data = utf8_view(texts)[0]
+            inner = [bounds[word] + self._cuts_in(data[bounds[word] : bounds[word + 1]]) for word in overlong]
+            bounds = np.sort(np.concatenate([bounds, *inner]))
         return cut_words(texts, bounds)
 
+    def _cuts_in(self, run: np.ndarray) -> np.ndarray:
+        """In every `LONGEST_WORD` bytes of a run, the first place where both a piece and a character start."""
+        shielded = _IN_NO_PIECE + run.tobytes().decode().replace(_SPACE_MARK, _IN_NO_PIECE)
+        sizes = self.piece_sizes[self._model.encode(shielded)]
+        starts = len(run) - np.cumsum(sizes[::-1])[::-1]
+        starts = starts[starts >= 0]
+        starts = starts[run[starts] >> 6 != 0b10]
+        return starts[np.diff(starts // LONGEST_WORD, prepend=0) > 0]
 
-def _character_starts(data: np.ndarray, places: np.ndarray) -> np.ndarray:
-    while (inside := data[places] >> 6 == 0b10).any():
-        places = places - inside
-    return places
+    @cached_property
+    def _model(self) -> SentencePieceProcessor:
+        return SentencePieceProcessor(model_proto=self.model_file)

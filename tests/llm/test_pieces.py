@@ -95,6 +95,7 @@ def test_ids_and_counts_are_those_of_the_library(spark, unigram_file, kind):
     texts = [prose(seed, 60) for seed in range(20)] + ["Größe\tпривет 漢字 🙂 naïve, (x+1)=2;", ""]
     texts += [f"b{run * size}a" for run in (" ", "a", "-", "ab", "о") for size in range(40)]
     texts += ["".join(random.choices(list(vocabulary.pieces), k=50)) for _ in range(100)]
+    texts += [f"{before}{run * LONGEST_WORD * 2}" for before in ("", "1", "a b") for run in ("-", " ", "the", "при")]
     docs, expected = documents(spark, enumerate(texts)), SentencePieceProcessor(model_file=path).encode(texts)
     assert_same_rows(encode(docs, vocabulary), enumerate(expected))
     assert_same_rows(count_tokens(docs, vocabulary).drop("n_pre_tokens"), enumerate(map(len, expected)))
