@@ -4,6 +4,10 @@ All languages share one fixed public vocabulary and differ in the probabilities
 algorithm gives the probability of a text as the sum over all its segmentations, so that no language is judged by
 another's way of cutting words. The probabilities are fitted by expectation maximisation (Kudo, "Subword
 Regularization", 2018). Texts are lower-cased, and words without a letter carry no evidence.
+
+A background model, under which all pieces are equally likely, stands for every language that was not learned. A
+text's *familiarity* is the probability that a learned language wrote it rather than the background. Each language also
+draws a small share of its words from there, so that one long name or key does not make a text unfamiliar.
 """
 
 from collections.abc import Iterator
@@ -32,6 +36,9 @@ _LOTS = 1 << 40
 # The share of each language's probability that is spread over all pieces, so that unseen ones cost all the same.
 _SMOOTHING = 0.01
 
+# The share of each language's words that come from the background model.
+_FOREIGN_WORDS = 0.05
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -43,21 +50,31 @@ class LanguageModel:
     matcher: PieceMatcher
 
     def predict(self, texts: pa.Array) -> pa.Array:
-        """Each text's most likely language and its posterior probability, all languages being equally likely."""
+        """Each text's most likely language, its posterior among the learned ones, and the text's familiarity."""
         words, lettered, lattice = self._read(texts)
-        labels, posteriors = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+        labels, (posteriors, familiarity) = np.full(len(texts), UNDETERMINED, object), np.zeros((2, len(texts)))
         if self.languages:
             judged = words.sums(lettered) > 0
-            fits = np.stack([words.sums(lattice.log_likelihoods(row) * lettered)[judged] for row in self.scores])
-            labels[judged] = np.array(self.languages, object)[fits.argmax(axis=0)]
-            posteriors[judged] = 1 / np.exp(fits - fits.max(axis=0)).sum(axis=0)
-        return pa.StructArray.from_arrays([pa.array(labels, pa.string()), posteriors], ["lang", "score"])
+            odds = np.stack([words.sums(per_word * lettered)[judged] for per_word in self._log_odds(lattice)])
+            labels[judged] = np.array(self.languages, object)[odds.argmax(axis=0)]
+            posteriors[judged] = 1 / np.exp(odds - odds.max(axis=0)).sum(axis=0)
+            familiarity[judged] = (1 + np.tanh(np.logaddexp.reduce(odds, axis=0) / 2)) / 2
+        fields = [pa.array(labels, pa.string()), posteriors, familiarity]
+        return pa.StructArray.from_arrays(fields, ["lang", "score", "familiarity"])
 
     def expected_counts(self, texts: pa.Array, language: int) -> np.ndarray:
         """How often each piece is expected to occur in texts of one language."""
         words, lettered, lattice = self._read(texts)
         return lattice.expected_counts(self.scores[language], words.counts() * lettered)
 
+    def _log_odds(self, lattice: PrefixLattice) -> Iterator[np.ndarray]:
+        """For each language, how much likelier it makes each word than the background does."""
+        pieces = self.scores.shape[1]
+        background = lattice.log_likelihoods(np.full(pieces, -np.log(pieces)))
+        for row in self.scores:
+            native = np.log1p(-_FOREIGN_WORDS) + lattice.log_likelihoods(row) - background
+            yield np.logaddexp(native, np.log(_FOREIGN_WORDS))
+
     def _read(self, texts: pa.Array) -> tuple[Words, np.ndarray, PrefixLattice]:
         words = self.pre_tokenize(pc.utf8_lower(texts))
         lettered = pc.match_substring_regex(words.distinct, _LETTER).cast(pa.int32()).to_numpy()
@@ -118,14 +135,22 @@ def language_of(text: Column | str, model: LanguageModel) -> Column:
     It is `UNDETERMINED` with score 0 if the text is null or has no letter, or if the model knows no language.
     Languages that tie go by alphabet.
     """
-    return per_text(model.predict, "lang string, score double", text)
+    return _judged(text, model).dropFields("familiarity")
 
 
-def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
+def drop_unidentified(
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.5, min_familiarity: float = 0
+) -> DataFrame:
     """The rows, unchanged, whose language is identified with at least ``min_score``, which is above 0.
 
+    The score only compares the learned languages. A ``min_familiarity`` also rejects texts that are in none of them.
     A model that knows no language can only reject the texts without a letter.
     """
     if not model.languages:
         return docs.where(whole_text().rlike(_LETTER))
-    return docs.where(language_of("text", model)["score"] >= min_score)
+    judged = _judged("text", model)
+    return docs.where((judged["score"] >= min_score) & (judged["familiarity"] >= min_familiarity))
+
+
+def _judged(text: Column | str, model: LanguageModel) -> Column:
+    return per_text(model.predict, "lang string, score double, familiarity double", text)

@@ -36,6 +36,17 @@ def test_whole_texts_decide_and_those_without_letters_are_undetermined(spark, vo
     assert_same_rows(kept.select("doc_id", "text"), [row for row in rows if row[0] not in (0, 1, 2, 5)])
 
 
+def test_an_unlearned_language_is_rejected_but_a_few_foreign_words_are_not(spark, vocabulary):
+    syllables = {"first": "ka lo mi ren tu", "second": "sha ve on ith ul"}
+    examples = [(prose(seed, 40, parts), lang) for lang, parts in syllables.items() for seed in range(30)]
+    model = fit_language_model(frame(spark, examples, LABELLED), vocabulary, iterations=2)
+
+    own, foreign = prose(99, 10, syllables["first"]), prose(98, 5, "ка ло ми рен ту")
+    rows = [(1, own), (2, foreign), (3, own + foreign), (4, own + "abba" * 60), (5, "漢字の文章")]
+    kept = drop_unidentified(documents(spark, rows), model, min_familiarity=0.5)
+    assert_same_rows(kept.select("doc_id", language_of("text", model)["lang"]), [(id_, "first") for id_ in (1, 3, 4)])
+
+
 def test_languages_that_tie_go_by_alphabet(spark, vocabulary):
     model = fit_language_model(frame(spark, [("same", "b"), ("same", "a")], LABELLED), vocabulary, iterations=1)
     assert documents(spark, [(1, "same")]).select(language_of("text", model)).first()[0] == ("a", 0.5)
