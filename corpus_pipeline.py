@@ -20,8 +20,8 @@ from termlens.sources.scratch import stored
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the rows that have a ``lang``; drop texts without a letter or a likely language."""
-    return drop_unidentified(docs, fit_language_model(docs, Vocabulary.load()))
+    """Learn the languages from the rows that have a ``lang``; drop texts without a letter or a learned language."""
+    return drop_unidentified(docs, fit_language_model(docs, Vocabulary.load()), min_familiarity=0.5)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
