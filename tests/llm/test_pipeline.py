@@ -14,7 +14,8 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, byte_bpe):
     # The address is made up for the test.
     texts = [None, "12 34", base, base + "\n", base.upper() + "end", "ka lo ann@example.com mi", long_text, "ren tu"]
     rows = [(doc_id, text, "xx" if doc_id % 2 else None, len(text or "")) for doc_id, text in enumerate(texts)]
-    docs = first = frame(spark, [*rows, rows[-1], (None, "sha ve on", None, None)], COLUMNS)
+    unlabelled = [(None, "sha ve on", None, None), (8, prose(3, 30, "ка ло ми рен ту"), None, None)]
+    docs = first = frame(spark, [*rows, rows[-1], *unlabelled], COLUMNS)
 
     survivors = {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
