@@ -5,13 +5,15 @@ points within ``reach`` of each other differ by at most ``reach``. If the inner
 much, every close pair lies wholly in one of them, and the two children never have to meet again.
 
 Distances in 64 bits crowd around 32, so an overlap of 3 would copy a quarter of the points at every level. Where
-a split would gain that little, the node forks into two trees instead, each measuring distance on half of the
-bits: a close pair is within half the reach on one of the halves. Forks also break up dense clusters.
+the overlaps down to the leaves would more than double the points, the node forks into two trees instead, each
+measuring distance on half of the bits: a close pair is within half the reach on one of the halves. Forks also break
+up dense clusters.
 
 Spark grows the top of the trees until every leaf, a *shard*, fits into a task, and tasks grow the rest. The top
 is grown from samples, which decide how even the shards are but never which pairs are found.
 """
 
+import math
 from collections.abc import Iterator
 from functools import reduce
 from typing import NamedTuple
@@ -87,7 +89,7 @@ def _shards(fingerprints: DataFrame, radius: int, shard_size: int) -> DataFrame:
 
     def grow(sample: pa.Table) -> pa.Table:
         points, view = _read_shard(sample)
-        leaf_size = len(points) * shard_size // (2 * sample["count"][0].as_py())
+        leaf_size = len(points) * shard_size / (2 * sample["count"][0].as_py())
         nodes = np.array(_grow_tree(points, view, radius, leaf_size), np.uint64).view(np.int64)
         tree = pa.ListArray.from_arrays([0, len(nodes)], pa.StructArray.from_arrays(list(nodes.T), _NODE_FIELDS))
         return sample.select(_SHARD).slice(0, 1).append_column("tree", tree)
@@ -127,11 +129,11 @@ def _read_shard(rows: pa.Table) -> tuple[np.ndarray, _View]:
     return np.sort(rows["fingerprint"].to_numpy().view(np.uint64)), view
 
 
-def _grow_tree(sample: np.ndarray, view: _View, radius: int, leaf_size: int) -> list[tuple[int, ...]]:
+def _grow_tree(sample: np.ndarray, view: _View, radius: int, leaf_size: float) -> list[tuple[int, ...]]:
     """Rows of `_NODE_FIELDS`, breadth first. A leaf is its own inner child and takes every distance."""
     nodes, queue = [], [(sample, view, 0)]
     for index, (points, view, depth) in enumerate(queue):
-        split = _choose_split(points, view, radius) if len(points) > leaf_size and depth < _LEVELS_PER_PASS else None
+        split = _choose_split(points, view, radius, leaf_size) if depth < _LEVELS_PER_PASS else None
         if split is None:
             nodes.append((*view, 0, _BITS, _BITS, index, index))
         else:
@@ -145,7 +147,7 @@ def _leaves(points: np.ndarray, view: _View, radius: int) -> Iterator[np.ndarray
     pending = [(points, view)]
     while pending:
         points, view = pending.pop()
-        if len(points) > _LEAF_SIZE and (split := _choose_split(points, view, radius)):
+        if split := _choose_split(points, view, radius, _LEAF_SIZE):
             pending.extend(split.children(points))
         else:
             yield points
@@ -156,8 +158,10 @@ def _leaf_links(points: np.ndarray, radius: int) -> np.ndarray:
     return np.stack([points, roots])[:, roots != points]
 
 
-def _choose_split(points: np.ndarray, view: _View, radius: int) -> _Split | None:
-    """The best of a few vantage points, or else a fork; none if all the points are close to each other."""
+def _choose_split(points: np.ndarray, view: _View, radius: int, leaf_size: float) -> _Split | None:
+    """The best of a few vantage points, or else a fork; none if the points fit a leaf or are all close."""
+    if len(points) <= leaf_size:
+        return None
     varying = int(np.bitwise_or.reduce(points ^ points[0]))
     if varying.bit_count() <= radius:
         return None
@@ -168,12 +172,17 @@ def _choose_split(points: np.ndarray, view: _View, radius: int) -> _Split | None
 
     vantages = points[np.random.default_rng(len(points)).integers(len(points), size=_VANTAGE_TRIES)].tolist()
     larger_child, boundary, vantage = min((*_best_boundary(points, vantage, view), vantage) for vantage in vantages)
-    if view.reach == 0 or larger_child <= _USEFUL_SHARE * len(points):
+    if view.reach == 0 or _beats_a_fork(larger_child / len(points), leaf_size / len(points)):
         return _Split(view.mask, vantage, boundary + view.reach, boundary, view, view)
     half = sum([1 << bit for bit in range(_BITS) if view.mask >> bit & 1][::2])
     return _Split(0, 0, 0, -1, _View(half, view.reach // 2), _View(view.mask - half, (view.reach - 1) // 2))
 
 
+def _beats_a_fork(child_share: float, leaf_share: float) -> bool:
+    """Whether splits with such children, repeated down to the leaves, at most double the points as a fork does."""
+    return child_share <= _USEFUL_SHARE and (2 * child_share) ** math.log(leaf_share, child_share) <= 2
+
+
 def _best_boundary(points: np.ndarray, vantage: int, view: _View) -> tuple[int, int]:
     """The size of the larger child at the distance where that is smallest, and this distance."""
     distances = np.bitwise_count((points ^ vantage) & view.mask)

@@ -69,6 +69,13 @@ def test_trees_prune_nearly_all_comparisons():
     assert sum(len(leaf) ** 2 for leaf in leaves) < 0.03 * len(points) ** 2
 
 
+@pytest.mark.parametrize("size", [20_000, 400_000])
+def test_the_copies_of_a_point_do_not_grow_with_the_corpus(size):
+    points = np.random.default_rng(0).integers(1 << 64, size=size, dtype=np.uint64)
+    leaves = vantage_trees._leaves(points, vantage_trees._View((1 << 64) - 1, 3), 3)
+    assert sum(map(len, leaves)) <= 4 * size
+
+
 def test_small_overlapping_shards_lose_no_link(spark):
     values = set(clustered(64, 3, 2400))
     rows = frame(spark, [(signed(value),) for value in values], "fingerprint bigint")
