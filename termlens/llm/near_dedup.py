@@ -15,6 +15,7 @@ from termlens.llm.hamming import majority_bits, shingle_hashes
 from termlens.llm.vantage_trees import SHARD_SIZE, spanning_links
 from termlens.operators.components import component_roots
 from termlens.operators.joins import join_lookup
+from termlens.operators.key_filter import certain_misses, possible_matches
 from termlens.operators.keys import first_per_key
 from termlens.sources.scratch import stored
 
@@ -54,12 +55,18 @@ def group_near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE, shard_size: int = SHARD_SIZE
 ) -> DataFrame:
-    """Exactly one row of each group of `group_near_duplicates`, one with the smallest id, with all its columns."""
-    _, leaders = _groups(docs, shingle_words, max_distance, shard_size)
+    """Exactly one row of each group of `group_near_duplicates`, one with the smallest id, with all its columns.
+
+    A Bloom filter of the keys that lose or repeat lets the other rows pass without a shuffle of their texts.
+    """
+    members = join_lookup(*_groups(docs, shingle_words, max_distance, shard_size), ["fingerprint"])
     # As text the key has one type on both sides, so the join reuses the shuffle that removes repeated rows.
+    verdicts = members.groupBy(F.to_json("key").alias("key"), (F.col("key") != F.col("leader")).alias("loses")).count()
+    contested = stored(verdicts.where(F.col("loses") | (F.col("count") > 1)))
     rows = docs.select(F.to_json(document_key()).alias("key"), whole_row())
-    kept = leaders.select(F.to_json("leader").alias("key")).distinct()
-    return first_per_key(rows, ["key"], [tie_breaker("document")]).join(kept, "key", "left_semi").select("document.*")
+    unique = first_per_key(possible_matches(rows, contested, ["key"]), ["key"], [tie_breaker("document")])
+    winners = unique.join(contested.where("loses"), "key", "left_anti")
+    return certain_misses(rows, contested, ["key"]).unionByName(winners).select("document.*")
 
 
 def _groups(docs: DataFrame, shingle_words: int, max_distance: int, shard_size: int) -> tuple[DataFrame, DataFrame]:
