@@ -118,23 +118,50 @@ def segment_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         .join(F.broadcast(pieces), "piece")
         .groupBy("word", "count")
         .agg(F.sort_array(F.collect_list(F.struct("stop", "start", "id", "cost"))).alias("edges"))
-        .select("word", "count", _viterbi(F.col("edges"), nothing, add).alias("ids"))
+        .withColumn("bounds", _stop_bounds(F.col("edges")))
+        .select("word", "count", _viterbi(F.col("edges"), F.col("bounds"), nothing, add).alias("ids"))
     )
 
 
-def _viterbi(edges: Column, nothing: Column, add: Callable[[Column, Column], Column]) -> Column:
-    """Fold edges, ordered by where they stop, into the cheapest path to each position, and give the last one's ids."""
+def _stop_bounds(edges: Column) -> Column:
+    """For each position from 0, how many of the ordered edges stop by then. A position's last edge is a single byte."""
 
-    def path(cost: Column, last_start: Column, ids: Column) -> Column:
-        return F.struct(cost.alias("cost"), last_start.alias("last_start"), ids.alias("ids"))
+    def ends_a_position(count: Column) -> Column:
+        last = F.get(edges, count - 1)
+        return F.coalesce(last["stop"] - last["start"] == 1, F.lit(True))
 
-    def relax(best: Column, edge: Column) -> Column:
-        origin = best[edge["start"]]
-        offer = path(add(origin["cost"], edge), edge["start"], F.array_append(origin["ids"], edge["id"]))
-        return F.array_append(F.slice(best, 1, edge["stop"]), F.least(F.get(best, edge["stop"]), offer))
+    return F.filter(F.sequence(F.lit(0), F.size(edges)), ends_a_position)
 
-    empty = path(nothing, F.lit(0), F.array().cast("array<int>"))
-    return F.aggregate(edges, F.array(empty), relax, lambda best: F.element_at(best, -1)["ids"])
+
+def _viterbi(edges: Column, bounds: Column, nothing: Column, add: Callable[[Column, Column], Column]) -> Column:
+    """Fold ordered edges into the cheapest path to each position, and give the last one's ids.
+
+    Spark copies the whole state at every step of a fold. So a step takes all edges that stop at one position, and a
+    path is kept as its cost and last edge only.
+    """
+
+    def path(cost: Column, start: Column, id_: Column) -> Column:
+        return F.struct(cost.alias("cost"), start.alias("start"), id_.alias("id"))
+
+    def advance(best: Column, stop: Column) -> Column:
+        def offer(place: Column) -> Column:
+            edge = edges[place]
+            return path(add(best[edge["start"]]["cost"], edge), edge["start"], edge["id"])
+
+        return F.array_append(best, F.array_min(F.transform(F.sequence(bounds[stop - 1], bounds[stop] - 1), offer)))
+
+    stops = F.sequence(F.lit(1), F.size(bounds) - 1)
+    return F.aggregate(stops, F.array(path(nothing, F.lit(0), F.lit(0))), advance, _traced_ids)
+
+
+def _traced_ids(best: Column) -> Column:
+    """The ids of the last edges that lead back from the final position, in reading order."""
+
+    def step_back(stops: Column, _: Column) -> Column:
+        start = best[stops[0]]["start"]
+        return F.when(start > 0, F.array_prepend(stops, start)).otherwise(stops)
+
+    return F.transform(F.aggregate(best, F.array(F.size(best) - 1), step_back), lambda stop: best[stop]["id"])
 
 
 def _add_score(cost: Column, edge: Column) -> Column:
