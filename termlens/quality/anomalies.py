@@ -1,5 +1,7 @@
 """Values that are well formed but not to be believed."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,18 +16,24 @@ from termlens.sources.scratch import checkpointed
 # The portal rounds its averages to four decimals.
 _ROUNDING = 1e-4
 
+# A history is the rows that are judged together: an enrolment's calendar weeks, or one of its other week numbers.
+_HISTORY_KEY = (*ENROLMENT_KEY, "stretch")
+_PROBES_PER_TASK = 100
+
 
-def audit_portal_averages(logs: DataFrame) -> DataFrame:
+def audit_portal_averages(logs: DataFrame, rows_per_task: int = 250_000) -> DataFrame:
     """For each of the portal's running averages, in how many enrolment-weeks it contradicts its counter.
 
     Rows that agree on a value count once. An average that equals the mean of the counts logged so far stands.
     Another is contradicted if every week since the enrolment's first is there with one count or, failing that, if it
     does not lie between last week's average and this week's count, as any running mean does. The other weeks are
     ``undecided_weeks``, and so are those with several counts or averages, with none, or outside the calendar.
+
+    A task groups and sorts about ``rows_per_task`` rows, however long the log is.
     """
     week = F.col("num_week")
     in_calendar = F.coalesce(is_calendar_week(week), F.lit(False))
-    so_far = Window.partitionBy(*ENROLMENT_KEY, F.when(in_calendar, FIRST_WEEK).otherwise(week)).orderBy(week)
+    so_far = Window.partitionBy(*_HISTORY_KEY).orderBy(week)
 
     def agreed(value: Column) -> Column:
         return F.when(F.min(value) == F.max(value), F.min(value))
@@ -52,17 +60,41 @@ def audit_portal_averages(logs: DataFrame) -> DataFrame:
         for average in AVERAGES
     )
     return (
-        identified(logs)
-        .groupBy(*WEEK_KEY)
-        .agg(
-            *[agreed(F.col(counter)).alias(counter) for counter in COUNTERS],
-            *[agreed(finite(F.col(average))).alias(average) for average in AVERAGES],
-        )
+        spread_histories(logs, rows_per_task)
+        .groupBy(*_HISTORY_KEY, week)
+        .agg(*[agreed(F.col(name)).alias(name) for name in (*COUNTERS, *AVERAGES)])
         .select(*map(contradicts, COUNTERS, AVERAGES))
         .select(counts)
     )
 
 
+def spread_histories(logs: DataFrame, rows_per_task: int) -> DataFrame:
+    """The enrolments' weekly counters and finite averages, in partitions of whole histories and about equal size.
+
+    Most weeks are logged once, so grouping them before the shuffle would hold a whole input split in memory and save
+    nothing. Only the weeks of a history that would crowd its task are first reduced to two rows, of their least and
+    their greatest values, which agree exactly if all their rows do.
+    """
+    week = F.col("num_week")
+    stretch = F.when(is_calendar_week(week), FIRST_WEEK).otherwise(week).alias("stretch")
+    averages = [finite(F.col(name)).alias(name) for name in AVERAGES]
+    rows = identified(logs).select(*WEEK_KEY, stretch, *COUNTERS, *averages)
+    history = F.xxhash64(*_HISTORY_KEY)
+    if crowded := _crowded(rows, history, rows_per_task):
+        extremes = as_rows({name: extreme(name) for name in (*COUNTERS, *AVERAGES)} for extreme in (F.min, F.max))
+        reduced = rows.where(history.isin(crowded)).groupBy(*_HISTORY_KEY, week).agg(extremes)
+        rows = rows.where(~history.isin(crowded)).unionByName(reduced)
+    tasks = max(math.ceil(logs.count() / rows_per_task), logs.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, *_HISTORY_KEY)
+
+
+def _crowded(rows: DataFrame, key: Column, rows_per_task: int) -> list[int]:
+    """The keys with about a task's worth of rows or more. They are estimated, which affects balance only."""
+    share = min(_PROBES_PER_TASK / rows_per_task, 1.0)
+    probes = rows.select(key.alias("key")).sample(share, seed=0).groupBy("key").count()
+    return [row.key for row in probes.where(F.col("count") > share * rows_per_task).collect()]
+
+
 def unusually_active_students(logs: DataFrame, fence_ranges: float = 3.0) -> DataFrame:
     """The students whose mean events per log row lie ``fence_ranges`` interquartile ranges above the box.
 

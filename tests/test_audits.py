@@ -1,15 +1,19 @@
 """Audits and statistics on cases worked out by hand. The broken lines are made up for the tests."""
 
+import re
 from datetime import date, datetime
 
+import pytest
+from pyspark.sql import functions as F
+
 from termlens.analysis.curriculum import assessment_clashes
 from termlens.analysis.statistics import activity_mix_test, funding_activity_test
 from termlens.feed.summary import daily_summary
 from termlens.ingest.loading import audit_exports
-from termlens.quality.anomalies import audit_portal_averages, unusually_active_students
+from termlens.quality.anomalies import audit_portal_averages, spread_histories, unusually_active_students
 from termlens.quality.directory_checks import edition_changes, lookalike_names
-from termlens.schemas import CSV_LINES, DEPARTMENTS, FEED
-from tests.support import assert_same_rows, frame, log_row
+from termlens.schemas import CSV_LINES, DEPARTMENTS, FEED, LOGS
+from tests.support import assert_same_rows, frame, log_row, plan_of, shuffled_columns
 
 
 def test_every_export_is_audited_even_one_with_only_a_header(spark):
@@ -28,6 +32,29 @@ def test_every_enrolment_week_is_confirmed_contradicted_or_undecided(spark):
     assert_same_rows(audit_portal_averages(frame(spark, rows)).where("metric = 's_all_avg'"), [("s_all_avg", 6, 4, 4)])
 
 
+@pytest.mark.parametrize("size", [5_000_000, 50_000_000])
+def test_a_longer_log_is_audited_by_more_tasks_and_not_grouped_where_it_is_read(spark, size):
+    logs = spark.range(size).selectExpr(
+        "id div 64 AS userid", "id div 16 % 4 AS courseid", "int(id % 16 + 6) AS num_week", "int(id % 5) AS s_all"
+    )
+    plan = plan_of(audit_portal_averages(logs.to(LOGS)))
+    assert not any("min" in columns for columns in shuffled_columns(plan))
+    (tasks,) = re.findall(r"hashpartitioning\(.*, (\d+)\)", plan)
+    assert size / int(tasks) <= 250_000
+
+
+def test_a_much_repeated_enrolment_crowds_no_task_and_keeps_its_one_dissenting_row(spark):
+    repeated = [(1, 6, 4, 4), (1, 7, 2, 9), (1, 8, 3, 3), (1, None, 1, 1)] * 1000
+    rare = [(1, 6, None, float("nan")), (1, 8, 5, 3)]
+    others = [(student, 6, 1, 1) for student in range(2, 1002)]
+    logs = frame(spark, [log_row(s, 10, week, n, s_all_avg=mean) for s, week, n, mean in repeated + rare + others])
+    sizes = spread_histories(logs, rows_per_task=200).groupBy(F.spark_partition_id()).count()
+    assert sizes.agg(F.max("count")).first()[0] < 300
+    audit = audit_portal_averages(logs, rows_per_task=200)
+    assert_same_rows(audit.where("metric = 's_all_avg'"), [("s_all_avg", 1002, 1, 2)])
+    assert_same_rows(audit, audit_portal_averages(logs))
+
+
 def test_only_a_student_beyond_the_outer_fence_is_unusual(spark):
     logs = frame(spark, [log_row(student, 10, 6, events) for student, events in enumerate([1, 2, 3, 4, 5, 6, 20, 99])])
     assert_same_rows(unusually_active_students(logs), [(7, 99, 99.0, 13 + 3 * (13 - 2.5))])
