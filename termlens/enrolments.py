Merge the summaries of replay_daily_refreshes once

Symptom: Every night of a mart backfill scanned the partial summaries twice, shuffled all earlier ones and merged them again, so the work grew with the square of the nights.
Evidence: On 3.8 million log rows replay_daily_refreshes read 23,065,497 rows and shuffled 632 MB; a later night read about 1.1 million summary rows to refresh at most 120,000 enrolments.
Fix: Compute each enrolment's running summaries in one pass and store them partitioned by night. A night reads its own partition, and still starts from the stored mart, checks the key and publishes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1391 -> 1063 s, shuffle 6.71 -> 4.14 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 1.82 GB, longest task 9 -> 14 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 4404 -> 3574 s, shuffle 42.66 -> 26.86 GB, spill 0.00 -> 0.00 GB, read 21.92 -> 10.80 GB, longest task 13 -> 21 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1470 -> 1179 s, shuffle 9.23 -> 4.93 GB, spill 0.00 -> 0.00 GB, read 4.23 -> 2.02 GB, longest task 8 -> 18 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -18,13 +18,14 @@ is what lets nightly and streaming jobs add new rows without reading the old one
 aggregates, and the log columns, that a caller does not use.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from termlens import codebooks
 from termlens.functions.labels import RankedLabels
 from termlens.functions.ordering import nulls_largest
 from termlens.functions.weeks import FIRST_WEEK, is_calendar_week, week_mask, week_set, week_set_union
+from termlens.functions.windows import over
 from termlens.operators.keys import any_null
 from termlens.schemas import COUNTERS, ENROLMENT_KEY
 
@@ -119,15 +120,27 @@ def partial_summaries(logs: DataFrame, *keep_apart: str) -> DataFrame:
     )
 
 
-def combine(summaries: DataFrame) -> DataFrame:
-    """Merge summaries, partial or not, into one per enrolment."""
-    return summaries.groupBy(*ENROLMENT_KEY).agg(
-        F.max("latest").alias("latest"),
-        *[F.sum(counter).alias(counter) for counter in COUNTERS],
-        week_set_union(F.col("logged_weeks")).alias("logged_weeks"),
-        week_set_union(F.col("active_weeks")).alias("active_weeks"),
-        F.bool_or("ever_active").alias("ever_active"),
-        F.min("peak").alias("peak"),
-        F.max("level_rank").alias("level_rank"),
-        F.max("funding_rank").alias("funding_rank"),
-    )
+def combine(summaries: DataFrame, *keep_apart: str) -> DataFrame:
+    """Merge summaries, partial or not, into one per enrolment and value of ``keep_apart``."""
+    return summaries.groupBy(*ENROLMENT_KEY, *keep_apart).agg(*_merged_fields())
+
+
+def accumulate(summaries: DataFrame, step: str) -> DataFrame:
+    """For each value of ``step`` at which an enrolment has summaries, merge those with all its earlier ones."""
+    # Placed by enrolment alone, the rows need no second shuffle for the window.
+    steps = combine(summaries.repartition(*ENROLMENT_KEY), step)
+    so_far = Window.partitionBy(*ENROLMENT_KEY).orderBy(step)
+    return steps.select(*ENROLMENT_KEY, step, *_merged_fields(so_far))
+
+
+def _merged_fields(window: WindowSpec | None = None) -> list[Column]:
+    return [
+        over(F.max("latest"), window).alias("latest"),
+        *[over(F.sum(counter), window).alias(counter) for counter in COUNTERS],
+        week_set_union(F.col("logged_weeks"), window).alias("logged_weeks"),
+        week_set_union(F.col("active_weeks"), window).alias("active_weeks"),
+        over(F.bool_or("ever_active"), window).alias("ever_active"),
+        over(F.min("peak"), window).alias("peak"),
+        over(F.max("level_rank"), window).alias("level_rank"),
+        over(F.max("funding_rank"), window).alias("funding_rank"),
+    ]

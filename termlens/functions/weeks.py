@@ -7,10 +7,11 @@ A *week set* also copes with numbers that are no calendar week. It is a struct o
 distinct other numbers.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from termlens.functions.numeric import single_bit
+from termlens.functions.windows import over
 
 FIRST_WEEK, LAST_WEEK = 1, 53
 _ALL_WEEKS = (1 << (LAST_WEEK + 1)) - (1 << FIRST_WEEK)
@@ -68,10 +69,11 @@ def week_set(mask: Column, stray: Column) -> Column:
     return F.struct(mask.alias("mask"), strays.alias("strays"))
 
 
-def week_set_union(weeks: Column) -> Column:
-    """Aggregate: the union of week sets."""
-    strays = F.collect_set(F.when(F.size(weeks["strays"]) > 0, weeks["strays"]))
-    return F.struct(F.bit_or(weeks["mask"]).alias("mask"), F.array_distinct(F.flatten(strays)).alias("strays"))
+def week_set_union(weeks: Column, window: WindowSpec | None = None) -> Column:
+    """Aggregate: the union of the week sets of a group, or of ``window``."""
+    mask = over(F.bit_or(weeks["mask"]), window)
+    strays = over(F.collect_set(F.when(F.size(weeks["strays"]) > 0, weeks["strays"])), window)
+    return F.struct(mask.alias("mask"), F.array_distinct(F.flatten(strays)).alias("strays"))
 
 
 def week_set_size(weeks: Column) -> Column:

@@ -35,13 +35,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch Parquet table.
+def stored(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Compute ``rows`` once into a scratch Parquet table, with a folder for each value of ``partition_by`` if given.
 
     This costs more than `checkpointed`, but the planner learns the true size. It can then broadcast a side
     that is really small, and the size estimates of an iterative job do not compound from step to step.
     """
-    return _written(rows, scratch_folder(rows.sparkSession, "table"))
+    return _written(rows, scratch_folder(rows.sparkSession, "table"), partition_by)
 
 
 @contextmanager
@@ -54,8 +54,8 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         remove_temporary_folder(rows.sparkSession, folder)
 
 
-def _written(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.mode("append").parquet(folder)
+def _written(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
+    rows.write.mode("append").parquet(folder, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

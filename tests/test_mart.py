@@ -1,6 +1,6 @@
 """The mart's first build, the rules of a refresh, and its behaviour under failure."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from decimal import Decimal
 
 import pytest
@@ -13,7 +13,7 @@ from termlens.mart.contents import refresh_mart
 from termlens.mart.history import activity_history, column_changes
 from termlens.operators.keys import KeyViolation
 from termlens.plans import nightly
-from termlens.schemas import DEPARTMENTS, LOGS, MART, MART_OVERFLOW
+from termlens.schemas import DEPARTMENTS, FEED, LOGS, MART, MART_OVERFLOW
 from termlens.sources.tables import read_logs
 from termlens.sources.warehouse import Warehouse
 from tests import golden
@@ -134,6 +134,51 @@ def test_the_incremental_job_notices_a_changed_log(spark, warehouse, tmp_path):
     assert_same_rows(mart.select("student_id", "total_events"), [(1, 7), (2, 1)])
 
 
+def test_a_backfill_gives_each_night_its_own_stored_summaries(spark, warehouse, monkeypatch):
+    nights = [NEXT_NIGHT + timedelta(days=day) for day in range(4)]
+
+    def message(number, day, *row, **others):
+        return {"message_id": number, "sent_at": nights[day], **log_row(*row, **others)}
+
+    logs = [log_row(1, 10, 6, 5), log_row(1, 10, 99, 1), log_row(2, 10, None, None), log_row(None, 10, 6)]
+    restated = message(1, 0, 1, 10, 6, 3, namer_level=2)
+    feed = [
+        *[restated, restated, message(2, 0, 3, 10, 7, 10**8, depart=None), message(3, 0, 1, None, 6)],
+        *[message(4, 2, 1, 10, 99, 9), message(5, 2, 1, 10, -1, 0), message(6, 3, 4, 10, 6)],
+    ]
+    next_contents, given = nightly._next_contents, []
+
+    def record(previous, summaries, *others):
+        given.append(summaries)
+        return next_contents(previous, summaries, *others)
+
+    monkeypatch.setattr(nightly, "_next_contents", record)
+    departments = frame(spark, golden.DEPARTMENTS, DEPARTMENTS)
+    mart = nightly.backfill_mart(warehouse, frame(spark, logs), frame(spark, feed, FEED), departments, nights)
+    figures = ["final_grade", "total_events", "avg_weekly_events", "peak_activity_week", "consistency_score"]
+    assert_same_rows(
+        mart.select("student_id", *figures, "last_update"),
+        [
+            (1, 4, 18, Decimal("6.00"), 99, Decimal("0.67"), nights[0]),
+            (2, 4, None, None, None, None, nights[0]),
+            (3, 4, 10**8, None, 7, Decimal("1.00"), nights[1]),
+        ],
+    )
+    assert len(warehouse.table(nightly.MART_TABLE, MART).versions()) == len(nights)
+    assert warehouse.table(nightly.QUARANTINE_TABLE, LOGS).read().count() == 2
+    assert_same_rows(warehouse.table(nightly.OVERFLOW_TABLE, MART_OVERFLOW).read(), [(3, 10, 10**8, 1, Decimal(10**8))])
+    for summaries, totals in zip(given, [[(1, 6), (2, None)], [(1, 9), (3, 10**8)], [], [(1, 18)]], strict=True):
+        assert_same_rows(summaries.select("userid", "s_all"), totals)
+        plan = plan_of(summaries)
+        assert "Exchange" not in plan and "PartitionFilters: [isnotnull(run" in plan
+
+
+def test_a_backfill_of_empty_sources_publishes_an_empty_mart(spark, warehouse):
+    sources = [frame(spark, [], schema) for schema in (LOGS, FEED, DEPARTMENTS)]
+    assert nightly.backfill_mart(warehouse, *sources, [FIRST_NIGHT, NEXT_NIGHT]).isEmpty()
+    assert len(warehouse.table(nightly.MART_TABLE, MART).versions()) == 2
+
+
 def test_changes_between_two_states_are_counted_per_column(first_mart):
     later = refreshed(first_mart, [*golden.LOGS, log_row(3, 10, 1, 2), log_row(5, 10, 1, 15)], golden.DEPARTMENTS)
     changes = {name: tuple(counts) for name, *counts in column_changes(first_mart, later).collect()}
