Build backfill_activity_history from one shuffle of the log

Symptom: The weekly history shuffled about five times the size of the log that it read.
Evidence: On 3.8 million log rows backfill_activity_history shuffled 62 MB to group weeks that are mostly logged once, 82 MB to regroup them by enrolment, and 83 MB of snapshots only to look up the previous category.
Fix: Shuffle four columns by enrolment once, reducing only crowded enrolments first. The previous category comes from the previous total and the previous snapshot's quarter starts, so snapshots are labelled in place.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 984 -> 690 s, shuffle 2.48 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.46 GB, longest task 18 -> 6 s, peak JVM execution memory of a task 470 -> 42 MB; at 6 GB of input CPU 4372 -> 2640 s, shuffle 14.96 -> 3.09 GB, spill 0.00 -> 0.00 GB, read 2.73 -> 2.73 GB, longest task 34 -> 24 s, peak JVM execution memory of a task 705 -> 168 MB; with hot keys, at 1 GB of input CPU 1011 -> 720 s, shuffle 2.13 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.67 GB, longest task 28 -> 7 s, peak JVM execution memory of a task 503 -> 42 MB.

@@ -1,5 +1,7 @@
 """How the mart moves: week by week over the term, and from one stored state to another."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,10 +11,14 @@ from termlens.functions.weeks import LAST_WEEK, week_mask
 from termlens.mart.contents import KEY_FIELDS, with_activity_category
 from termlens.operators.reshape import as_rows
 from termlens.schemas import MART, MART_KEY
+from termlens.session import shuffle_partitions
 from termlens.sources.warehouse import Warehouse
 
 HISTORY_TABLE = "activity_history"
 
+# An enrolment with more than one in so many rows of the log would crowd its task, so there are at most so many.
+_MAX_CROWDED = 1000
+
 
 def publish_activity_history(warehouse: Warehouse, logs: DataFrame, table: str = HISTORY_TABLE) -> DataFrame:
     """Replace ``table`` by the `activity_history` of the log, and return it as stored."""
@@ -22,41 +28,84 @@ def publish_activity_history(warehouse: Warehouse, logs: DataFrame, table: str =
 def activity_history(logs: DataFrame) -> DataFrame:
     """The mart's activity measures and category of every enrolment as of each calendar week that the log has.
 
-    An enrolment appears from its first week on, through gaps and after its last row. The log is reduced to one row
-    per enrolment and week; running aggregates over those, at most a year's worth each, then give all snapshots.
+    An enrolment appears from its first week on, through gaps and after its last row. The log is shuffled once, by
+    enrolment, and running aggregates give all snapshots. The previous category is found from the previous total and
+    the quarters of the previous snapshot, so the snapshots are labelled where they lie.
     """
-    week = F.col("num_week")
+    week, as_of_week = F.col("num_week"), F.col("as_of_week")
     rows = calendar_rows(logs).withColumnsRenamed({source: name for name, source in KEY_FIELDS.items()})
-    snapshots = F.lit(rows.agg(week_mask(week)).first()[0]).cast("bigint")
-    weekly = rows.groupBy(*MART_KEY, "num_week").agg(
-        F.sum("s_all").alias("events"),
-        F.bool_or(has_events()).alias("active"),
-        F.bool_or(F.isnull("s_all")).alias("has_null"),
-        F.max("s_all").alias("largest"),
-    )
+    snapshots, crowded = _weeks_and_crowded_enrolments(rows)
 
     in_order = Window.partitionBy(*MART_KEY).orderBy("num_week")
     # A null count is the largest, and the earlier week wins a tie.
-    peak_rank = F.struct("has_null", F.when(~F.col("has_null"), F.col("largest")), -week)
-    holds_until = F.lead(week - 1, default=LAST_WEEK).over(in_order)
-    standing = weekly.select(
+    peak_rank = F.struct(F.isnull("s_all"), "s_all", -week)
+    standing = _by_enrolment(rows, crowded).select(
         *MART_KEY,
+        week,
         F.sum("events").over(in_order).alias("total_events"),
-        F.count("*").over(in_order).alias("weeks"),
-        F.nullif(F.count_if("active").over(in_order), F.lit(0)).alias("active_weeks"),
+        F.sum("events").over(in_order.rangeBetween(Window.unboundedPreceding, -1)).alias("total_before"),
+        F.dense_rank().over(in_order).alias("weeks"),
+        F.nullif(F.bit_count(week_mask(week, has_events()).over(in_order)), F.lit(0)).alias("active_weeks"),
         F.max_by(week, peak_rank).over(in_order).alias("peak_activity_week"),
-        F.sequence(week, holds_until).alias("holds_in"),
+        F.lead(week, default=LAST_WEEK + 1).over(in_order).alias("next_week"),
+    )
+    # All rows of a week have the same standing; the last one carries it until the enrolment's next week.
+    carried = standing.where(week < F.col("next_week")).withColumn(
+        "as_of_week", F.explode(F.sequence(week, F.col("next_week") - 1))
     )
-    measures = standing.select(
-        F.explode("holds_in").alias("as_of_week"),
+    is_carried = as_of_week > week
+    measures = carried.where(as_of_week.isin(snapshots)).select(
+        as_of_week,
         *MART_KEY,
         "total_events",
         _per_week("total_events", "avg_weekly_events"),
         "peak_activity_week",
         _per_week("active_weeks", "consistency_score"),
-    ).where(F.bit_get(snapshots, F.col("as_of_week")) == 1)
-    previous = F.lag("activity_category").over(Window.partitionBy(*MART_KEY).orderBy("as_of_week"))
-    return with_activity_category(measures, by=["as_of_week"]).withColumn("previous_category", previous)
+        F.when(is_carried | (F.col("weeks") > 1), _preceding(as_of_week, snapshots)).alias("previous_week"),
+        F.when(is_carried, F.col("total_events")).otherwise(F.col("total_before")).alias("previous_total"),
+    )
+    previous = {"as_of_week": "previous_week", "total_events": "previous_total"}
+    return (
+        with_activity_category(measures, by=["as_of_week"], also={"previous_category": previous})
+        .withColumn("previous_category", F.when(F.isnotnull("previous_week"), F.col("previous_category")))
+        .drop(*previous.values())
+    )
+
+
+def _weeks_and_crowded_enrolments(rows: DataFrame) -> tuple[list[int], list[int]]:
+    """From one scan, the weeks that occur and the hashes of crowded enrolments. The hashes affect balance only."""
+    most_frequent = F.call_function("approx_top_k", F.xxhash64(*MART_KEY), F.lit(_MAX_CROWDED))
+    mask, row_count, frequent = rows.agg(week_mask(F.col("num_week")), F.count("*"), most_frequent).first()
+    if not row_count:
+        return [], []
+    weeks = [week for week in range(LAST_WEEK + 1) if mask >> week & 1]
+    return weeks, [code for code, count in frequent if count > max(row_count / _MAX_CROWDED, 2 * LAST_WEEK)]
+
+
+def _by_enrolment(rows: DataFrame, crowded: Sequence[int]) -> DataFrame:
+    """Each row's week, ``s_all`` and the ``events`` that it adds to the total, in partitions of whole enrolments.
+
+    Most weeks are logged once, so grouping them first would cost a shuffle and save nothing. Only ``crowded``
+    enrolments are reduced, to at most two rows a week: one for its null counts, one with the others' maximum and sum.
+    """
+    counts = rows.select(*MART_KEY, "num_week", "s_all")
+    # These narrow rows grow into wide snapshots, so Spark must not merge the partitions for being small.
+    partitions = shuffle_partitions(rows.sparkSession)
+    if not crowded:
+        return counts.repartition(partitions, *MART_KEY).withColumn("events", F.col("s_all"))
+    is_crowded = F.xxhash64(*MART_KEY).isin(crowded)
+    others = counts.where(~is_crowded).withColumn("events", F.col("s_all"))
+    reduced = (
+        counts.where(is_crowded)
+        .groupBy(*MART_KEY, "num_week", F.isnull("s_all"))
+        .agg(F.max("s_all").alias("s_all"), F.sum("s_all").alias("events"))
+    )
+    return others.unionByName(reduced.select(*others.columns)).repartition(partitions, *MART_KEY)
+
+
+def _preceding(week: Column, snapshots: Sequence[int]) -> Column:
+    later, earlier = (F.lit(weeks).cast("array<int>") for weeks in (snapshots[1:], snapshots[:-1]))
+    return F.map_from_arrays(later, earlier)[week]
 
 
 def _per_week(amount: str, name: str) -> Column:

@@ -9,13 +9,12 @@ one row or followed by a tie-breaker.
 """
 
 from collections import defaultdict
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
 from itertools import accumulate, groupby
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from termlens.sources.scratch import checkpointed
 
@@ -40,31 +39,51 @@ def _sorted_with_serials(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     )
 
 
-def with_tiles(rows: DataFrame, order: Sequence[str], tiles: int, name: str, by: Sequence[str] = ()) -> DataFrame:
+def with_tiles(
+    rows: DataFrame,
+    order: Sequence[str],
+    tiles: int,
+    name: str,
+    by: Sequence[str] = (),
+    also: Mapping[str, Mapping[str, str]] | None = None,
+) -> DataFrame:
     """Add ``name``: the row's equal-count tile, 1 to ``tiles``, as ``ntile`` gives it within a few groups ``by``.
 
     The order is ascending with null last and starts with an integer column; earlier tiles take the remainder. A
     histogram of that column, in a bounded number of bands, shows in which bands the tiles start. Only the keys in
     those are sorted to find the exact starts, and the rows are labelled where they lie. Groups must not be null.
+
+    ``also`` names further columns to add from the same starts. Each maps some of ``by`` and ``order`` to columns of
+    the same type that stand in for them, and gets the tile in which those values fall; 1 if there is no such group.
     """
+    labels = {name: {}, **(also or {})}
     rows = checkpointed(rows)
     leading = F.col(order[0]).cast("double")
     band = F.floor(F.signum(leading) * F.log1p(F.abs(leading)) * _BANDS_PER_E_FOLD)
     keys = rows.select(F.struct(*by, F.coalesce(band, F.lit(_NULL_BAND))).alias("_cell"), *order)
     cells, ranks = _starting_cells(sorted(keys.groupBy("_cell").count().collect()), tiles)
     if not cells:
-        return rows.withColumn(name, F.lit(1))
+        return rows.withColumns(dict.fromkeys(labels, F.lit(1)))
 
-    wanted = [F.struct(*map(F.lit, cell)).cast(keys.schema["_cell"].dataType) for cell in cells]
+    wanted = [_literal(cell, keys.schema["_cell"].dataType) for cell in cells]
+    group_type, key_type = (rows.select(*columns).schema for columns in (by, order))
     starts = defaultdict(list)
     for cell, *key in _rows_at(keys.where(F.col("_cell").isin(wanted)), ranks):
-        starts[cell[:-1]].append(_at_or_after(dict(zip(order, key))).cast("int"))
+        starts[cell[:-1]].append(_literal(key, key_type))
+    groups = F.array(*[_literal(group, group_type) for group in starts])
+    starts_by_group = F.map_from_arrays(groups, F.array(*map(F.array, starts.values())))
+
+    def tile(stand_ins: Mapping[str, str]) -> Column:
+        group = F.struct(*[F.col(stand_ins.get(column, column)).alias(column) for column in by])
+        key = {column: F.col(stand_ins.get(column, column)) for column in order}
+        own_starts = [F.get(starts_by_group[group], place) for place in range(tiles - 1)]
+        return sum(((start.isNotNull() & _at_or_after(key, start)).cast("int") for start in own_starts), F.lit(1))
+
+    return rows.withColumns({label: tile(stand_ins) for label, stand_ins in labels.items()})
 
-    def tile_in(group: tuple) -> Column:
-        belongs = reduce(and_, [F.col(column) == value for column, value in zip(by, group)], F.lit(True))
-        return F.when(belongs, sum(starts[group], F.lit(1)))
 
-    return rows.withColumn(name, F.coalesce(*map(tile_in, starts), F.lit(1)))
+def _literal(values: Sequence, struct_type: StructType) -> Column:
+    return F.struct(*map(F.lit, values)).cast(struct_type)
 
 
 def _starting_cells(histogram: Sequence[tuple[Row, int]], tiles: int) -> tuple[list[Row], list[int]]:
@@ -99,15 +118,12 @@ def _rows_at(rows: DataFrame, ranks: Sequence[int]) -> list[Row]:
     return ranked.where(F.col("_serial").isin(serials)).select(*rows.columns).collect()
 
 
-def _at_or_after(key: dict) -> Column:
-    """Whether a row's columns of the same names sort at or after ``key``, with null last."""
+def _at_or_after(key: dict[str, Column], start: Column) -> Column:
+    """Whether ``key`` sorts at or after the fields of the same names in ``start``, with null last."""
     rest = F.lit(True)
-    for name, value in reversed(key.items()):
-        column = F.col(name)
-        if value is None:
-            rest = column.isNull() & rest
-        else:
-            rest = column.isNull() | (column > value) | ((column == value) & rest)
+    for name, column in reversed(key.items()):
+        is_after = F.coalesce(column > start[name], column.isNull())
+        rest = F.when(column.eqNullSafe(start[name]), rest).otherwise(is_after)
     return rest
 
 

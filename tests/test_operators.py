@@ -43,6 +43,14 @@ def test_tiles_within_groups_of_far_apart_values(spark, either_selection):
     assert_same_rows(with_tiles(rows, ["total", "id"], 4, "tile", by=["g"]), rows.withColumn("tile", expected))
 
 
+def test_other_values_are_tiled_by_the_same_starts(spark, either_selection):
+    # Group 1 has tiles from totals 10, 20, 30 and null on; group 2 has one row, and there is no group 3.
+    places = [(1, 10, 1, 1, 25), (1, 20, 2, 1, 30), (1, 30, 3, 1, None), (1, None, 4, 3, 99), (2, 0, 5, 1, None)]
+    rows = frame(spark, places, "g int, total long, id long, other_g int, other_total long")
+    tiled = with_tiles(rows, ["total", "id"], 4, "tile", ["g"], {"other": {"g": "other_g", "total": "other_total"}})
+    assert_same_rows(tiled.select("id", "tile", "other"), [(1, 1, 2), (2, 2, 2), (3, 3, 3), (4, 4, 1), (5, 1, 4)])
+
+
 def test_running_totals_span_the_ranges_of_a_hot_group(spark):
     random = Random(1)
     rows = [(random.choice([1, 1, 1, 1, None, 2, 3]), value, random.randint(-3, 9)) for value in range(300)]
