@@ -29,6 +29,8 @@ def on_new_messages(feed: DataFrame, handle: Callable[[DataFrame, int], None]) -
 
     def without_redeliveries(batch: DataFrame, batch_id: int) -> None:
         with persisted(batch) as rows:
+            # Fill the cache first: the sides of the join start together, and each would read the batch for itself.
+            rows.count()
             messages = first_per_key(rows.where(F.isnull("is_first")), ["message_id"], [F.asc("sent_at")])
             handle(messages.join(rows.where("is_first"), "message_id", "left_semi").drop("is_first"), batch_id)
 

@@ -138,7 +138,8 @@ class UpsertSink(_Sink):
         stored = self._load_parts(parts.get(bucket, []) for bucket in self._touched(keys, buckets))
         key = F.struct(*self._keys).alias("_key")
         wanted = stored.select("*", key).join(keys.select(key).distinct(), "_key", "left_semi")
-        return self._newest(wanted).drop("_key", "batch_id")
+        # The join has placed the rows by ``_key``; ranking them by its separate columns would shuffle them again.
+        return self._newest(wanted, ["_key"]).drop("_key", "batch_id")
 
     def _bucket(self, buckets: int) -> Column:
         return F.pmod(F.xxhash64(*self._keys), F.lit(buckets))
@@ -153,5 +154,5 @@ class UpsertSink(_Sink):
     def _load_parts(self, parts_by_bucket: Iterable[Sequence[str]]) -> DataFrame:
         return self._load(f"{self._folder}/{part}" for parts in parts_by_bucket for part in parts)
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        return first_per_key(rows, self._keys, [F.desc("batch_id")])
+    def _newest(self, rows: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
+        return first_per_key(rows, keys or self._keys, [F.desc("batch_id")])

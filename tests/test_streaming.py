@@ -11,9 +11,11 @@ from termlens.schemas import DEPARTMENTS, FEED, LOGS
 from termlens.sources.tables import read_feed, table_path
 from termlens.sources.versions import Versions
 from termlens.streaming import intake, live, sinks
+from termlens.streaming.firsts import on_new_messages
+from termlens.streaming.job import StreamJob
 from termlens.streaming.replay import replay
 from termlens.streaming.sinks import UpsertSink
-from tests.support import assert_same_rows, frame, log_row
+from tests.support import assert_same_rows, frame, log_row, plan_of, shuffled_columns
 
 
 class Landing:
@@ -80,6 +82,23 @@ def test_feed_is_stored_once_across_a_restart(spark, tmp_path):
     assert_same_rows(table, frame(spark, [first, twin, late], FEED))
 
 
+def test_a_batch_is_computed_whole_before_its_messages_are_picked(spark, tmp_path):
+    def cached():
+        storage = spark.sparkContext._jsc.sc().getRDDStorageInfo()
+        return {rdd.id() for rdd in storage if rdd.numCachedPartitions() == rdd.numPartitions()}
+
+    def handle(messages, _):
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        batches.append((len(cached() - earlier), sorted(row.message_id for row in messages.collect())))
+
+    feed, earlier, batches = Landing(spark, tmp_path, FEED), cached(), []
+    first, unnumbered = message(1, 1, 10, 6), message(2, 1, 10, 6) | {"message_id": None}
+    for delivery in ([first, first, unnumbered], [], [first, message(3, None, None, None, None)]):
+        feed.deliver(*delivery)
+    StreamJob(spark, str(tmp_path), on_new_messages(feed.stream(), handle), lambda: None).catch_up(2)
+    assert batches == [(1, [1]), (1, []), (1, [3])]
+
+
 def test_weekly_report_counts_a_repeated_batch_once(spark, tmp_path, crash):
     logs = Landing(spark, tmp_path, LOGS)
     logs.deliver(log_row(1, 10, 6, 4), log_row(1, 20, 6, 2), log_row(2, 10, None, None))
@@ -158,6 +177,19 @@ def test_a_batch_of_one_key_reads_one_bucket(spark, tmp_path):
         reopened.look_up(rows, before=5)
 
 
+def test_a_look_up_shuffles_stored_rows_once(spark, tmp_path, spread_out):
+    def rows(*values):
+        return frame(spark, values, "a long, b long, name string")
+
+    table = UpsertSink(spark, str(tmp_path), rows().schema, ["a", "b"], buckets=2)
+    table.write(rows((1, 1, "old"), (1, None, "old"), (None, 1, "old"), (2, 2, "old")), 0)
+    table.write(rows((1, 1, None), (1, None, "new")), 1)
+    found = table.look_up(rows((1, 1), (1, 1), (1, None), (None, 1), (None, None)), before=2)
+    assert sum("name" in columns for columns in shuffled_columns(plan_of(found))) == 1
+    assert_same_rows(found, [(1, 1, None), (1, None, "new"), (None, 1, "old")])
+    assert table.look_up(rows(), before=2).isEmpty()
+
+
 @pytest.mark.parametrize("files", [1, 8])
 def test_a_table_is_replayed_whole_and_in_several_batches(spark, awkward_dir, tmp_path, files):
     feed, settings = read_feed(spark, awkward_dir), spark.conf.getAll
